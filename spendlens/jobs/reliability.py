@@ -8,24 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.jobs.common import FEB_2019, JAN_2020, YEAR_2019, YEAR_2020
+from spendlens.jobs.common import (F_2019, F_2020, F_FEB_2019, F_JAN_2020, FEB_2019, JAN_2020, YEAR_2019,
+                                   YEAR_2020, pct_sql, week_sql)
 from spendlens.plans import reliability as plan
 from spendlens.sources.wallet import WalletTables
 
-# The fact without re-delivered rows, sliced to one year or month, for the SQL statements below.
-_F = "(SELECT DISTINCT * FROM fact_transaction WHERE transaction_time >= TIMESTAMP '{a}' AND transaction_time < TIMESTAMP '{b}')"
-F_JAN_2020 = _F.format(a="2020-01-01", b="2020-02-01")
-F_FEB_2019 = _F.format(a="2019-02-01", b="2019-03-01")
-F_2019 = _F.format(a="2019-01-01", b="2020-01-01")
-F_2020 = _F.format(a="2020-01-01", b="2021-01-01")
-CI = "lower(rtrim({}))"
-
-
-def pct_sql(n: str, d: str) -> str:
-    """DuckDB form of the percent text: hundredths from integers, rounded half up."""
-    h = f"((20000 * ({n}) + ({d})) // (2 * ({d})))"
-    return f"CASE WHEN ({d}) > 0 THEN CAST({h} // 100 AS VARCHAR) || '.' || lpad(CAST({h} % 100 AS VARCHAR), 2, '0') || '%' END"
-
 
 def success_rate(spark: SparkSession, base: str) -> DataFrame:
     """Total, successful and ratio per transaction type in January 2020, keeping every row."""
@@ -185,11 +172,9 @@ def fraud_transactions(spark: SparkSession, base: str) -> DataFrame:
     return plan.fraud_transactions(w.fact([YEAR_2019]), w.scenario, w.status, unique=w.unique)
 
 
-WEEK_SQL = "CAST((dayofyear({t}) + dayofweek(date_trunc('year', {t})) - 1) // 7 + 1 AS INTEGER)"
-
 FRAUD_TRANSACTIONS_SQL = f"""
 SELECT f.transaction_id, f.customer_id, f.charged_amount,
-       {WEEK_SQL.format(t='f.transaction_time')} AS weeks, st.status_description
+       {week_sql('f.transaction_time')} AS weeks, st.status_description
 FROM {F_2019} f
 JOIN dim_scenario s ON lower(rtrim(f.scenario_id)) = lower(rtrim(s.scenario_id))
 LEFT JOIN dim_status st ON f.status_id = st.status_id

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.jobs.common import BOTH_YEARS, YEAR_2019
-from spendlens.jobs.reliability import F_2019, pct_sql
+from spendlens.jobs.common import F_2019, pct_sql
 from spendlens.plans import cohorts, rfm
 from spendlens.sources.wallet import WalletTables
 

@@ -5,10 +5,10 @@ whole table with bounded per-task work instead:
 
 1. Collapse the table to one row per distinct sort value with its row count (a partial
    aggregate, so heavy ties such as a frequency of 1 shrink before the shuffle).
-2. Cut the distinct values into ordered buckets at approximate quantiles. The cut points come
-   back to the driver as a short list (``n_buckets`` numbers) and become a literal binary-search
-   expression, so every evaluation of the plan assigns the same buckets. Cuts affect balance only,
-   never the answer.
+2. Cut the value range into ordered buckets at approximate quantiles of the rows (one pass for
+   every sort column at once). The cut points come back to the driver as a short list
+   (``n_buckets`` numbers per column) and become a literal binary-search expression, so every
+   evaluation of the plan assigns the same buckets. Cuts affect balance only, never the answer.
 3. Sum the counts per bucket (a table of ``n_buckets`` rows) and prefix-sum it.
 4. Inside each bucket, a window partitioned by bucket adds the counts of the smaller values.
 5. Join the positions back on the sort value, NULL-safely.
@@ -30,14 +30,19 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 64
 
 
-def _cut_points(df: DataFrame, column: str, n_buckets: int) -> list[float]:
-    """Sorted distinct approximate quantiles of a numeric column (NULLs ignored)."""
-    if n_buckets <= 1:
-        return []
+def cut_points(df: DataFrame, columns: Sequence[str], n_buckets: int = DEFAULT_BUCKETS) -> dict[str, list[float]]:
+    """Sorted distinct approximate quantiles of numeric columns (NULLs ignored), in one pass.
+
+    Cutting by rows also bounds the distinct values per bucket by the rows per bucket, so the
+    same cuts balance both the row-level and the distinct-value work.
+    """
+    if n_buckets <= 1 or not columns:
+        return {c: [] for c in columns}
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = df.select(F.col(column).cast("double").alias(column)).approxQuantile(
-        column, probs, 1.0 / (4 * n_buckets))
-    return sorted(set(c for c in cuts if c is not None))
+    names = [f"_q{i}" for i in range(len(columns))]
+    numeric = df.select(*[F.col(c).cast("double").alias(n) for c, n in zip(columns, names)])
+    found = numeric.approxQuantile(names, probs, 1.0 / (4 * n_buckets))
+    return {c: sorted(set(v for v in cuts if v is not None)) for c, cuts in zip(columns, found)}
 
 
 def bucket_of(c: Column, cuts: Sequence[float]) -> Column:
@@ -61,11 +66,12 @@ def _ordered_bucket(c: Column, cuts: Sequence[float], descending: bool) -> Colum
 
 
 def value_positions(df: DataFrame, column: str, descending: bool = False,
-                    n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    n_buckets: int = DEFAULT_BUCKETS, cuts: Sequence[float] | None = None) -> DataFrame:
     """One row per distinct value of ``column`` with ``_before``, the number of rows of ``df``
     ordered strictly before it (NULLs sort last), and ``_ties``, the rows holding it."""
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_ties"))
-    cuts = _cut_points(counts, column, n_buckets)
+    if cuts is None:
+        cuts = cut_points(df, [column], n_buckets)[column]
     counts = counts.withColumn("_bucket", _ordered_bucket(F.col(column), cuts, descending))
     order = F.col(column).desc() if descending else F.col(column).asc()
     earlier_in_bucket = F.sum("_ties").over(
@@ -84,27 +90,39 @@ def _join_on_value(df: DataFrame, positions: DataFrame, column: str) -> DataFram
     return df.join(renamed, df[column].eqNullSafe(renamed["_value"]), "inner").drop("_value")
 
 
-def percent_rank(df: DataFrame, column: str, out: str, descending: bool = False,
-                 n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """``PERCENT_RANK()`` over the whole table: (rank - 1) / (n - 1), 0 when n = 1.
+def percent_ranks(df: DataFrame, specs: Sequence[tuple[str, str, bool]],
+                  n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``PERCENT_RANK()`` over the whole table for several columns: (rank - 1) / (n - 1), 0 when n = 1.
 
-    Ties share a rank; NULLs sort after every value in either direction.
+    ``specs`` holds ``(column, output, descending)``. Ties share a rank; NULLs sort after every
+    value in either direction. Every position table is derived from ``df`` itself and joined
+    back once, so the ranks do not nest; one quantile pass serves all columns.
     """
-    positions = value_positions(df, column, descending, n_buckets)
-    total = positions.agg(F.sum("_ties").alias("_n"))
-    ranked = _join_on_value(df, positions, column).crossJoin(F.broadcast(total))
-    value = F.when(F.col("_n") > 1, F.col("_before") / (F.col("_n") - 1)).otherwise(F.lit(0.0))
-    return ranked.withColumn(out, value.cast("double")).drop("_before", "_ties", "_n")
+    cuts = cut_points(df, [c for c, _, _ in specs], n_buckets)
+    total = df.agg(F.count(F.lit(1)).alias("_n"))
+    out = df.crossJoin(F.broadcast(total))
+    for column, name, descending in specs:
+        positions = value_positions(df, column, descending, n_buckets, cuts[column]).drop("_ties")
+        value = F.when(F.col("_n") > 1, F.col("_before") / (F.col("_n") - 1)).otherwise(F.lit(0.0))
+        out = _join_on_value(out, positions, column).withColumn(name, value.cast("double")).drop("_before")
+    return out.drop("_n")
+
+
+def percent_rank(df: DataFrame, column: str, out: str, descending: bool = False,
+                 n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``PERCENT_RANK()`` of one column over the whole table; see :func:`percent_ranks`."""
+    return percent_ranks(df, [(column, out, descending)], n_buckets)
 
 
 def group_row_number(df: DataFrame, groups: Sequence[str], order: str, out: str = "row_number",
-                     n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                     n_buckets: int = DEFAULT_BUCKETS, cuts: Sequence[float] | None = None) -> DataFrame:
     """1-based row number within each group by ascending ``order`` (unique within a group).
 
     Equivalent to ``row_number() OVER (PARTITION BY groups ORDER BY order)``, but a hot group is
     split into order-preserving sub-buckets so that no task holds a whole group.
     """
-    cuts = _cut_points(df, order, n_buckets)
+    if cuts is None:
+        cuts = cut_points(df, [order], n_buckets)[order]
     bucketed = df.withColumn("_sub", bucket_of(F.col(order), cuts))
     keys = list(groups) + ["_sub"]
     sizes = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_subsize"))
@@ -126,8 +144,9 @@ def row_positions(df: DataFrame, value: str, tiebreak: str, descending: bool = T
                   out: str = "_pos", n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """0-based position of each row in the total order (value, NULLs last; then ascending
     ``tiebreak``), computed without a global window."""
-    positions = value_positions(df, value, descending, n_buckets)
-    numbered = group_row_number(df, [value], tiebreak, "_in_tie", n_buckets)
+    cuts = cut_points(df, [value, tiebreak], n_buckets)
+    positions = value_positions(df, value, descending, n_buckets, cuts[value])
+    numbered = group_row_number(df, [value], tiebreak, "_in_tie", n_buckets, cuts[tiebreak])
     joined = _join_on_value(numbered, positions.drop("_ties"), value)
     return joined.withColumn(out, F.col("_before") + F.col("_in_tie") - 1).drop("_before", "_in_tie")
 

@@ -1,8 +1,8 @@
 """RFM: recency, frequency and monetary metrics, percent-rank tiers, segments and their summary.
 
-Ranking every customer three times is the expensive step. ``percent_rank`` here is the distributed
-form from :mod:`spendlens.operators.ranking`; the metrics table is checkpointed first so that the
-quantile pass and the three rankings read it instead of recomputing the aggregate.
+Ranking every customer three times is the expensive step. The ranks come from the distributed
+``percent_ranks`` of :mod:`spendlens.operators.ranking`; the metrics table is checkpointed first so
+that the quantile pass and the three position tables read it instead of recomputing the aggregate.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.dates import format_pattern, ts
 from spendlens.functions.numbers import percent_text
 from spendlens.functions.text import ci_equals
-from spendlens.operators.ranking import percent_rank
+from spendlens.operators.ranking import percent_ranks
 from spendlens.operators.star import restrict
 from spendlens.session import checkpoint_dir
 from spendlens.sources.wallet import distinct_rows
@@ -83,9 +83,8 @@ def rfm_scores(metrics: DataFrame, checkpoint: bool = True) -> DataFrame:
     if checkpoint:
         checkpoint_dir(metrics.sparkSession)
         metrics = metrics.checkpoint(eager=True)
-    ranked = percent_rank(metrics, "recency", "r_rank")
-    ranked = percent_rank(ranked, "frequency", "f_rank", descending=True)
-    ranked = percent_rank(ranked, "monetary", "m_rank", descending=True)
+    ranked = percent_ranks(metrics, [("recency", "r_rank", False), ("frequency", "f_rank", True),
+                                     ("monetary", "m_rank", True)])
     ranked = ranked.select("customer_id", "recency", "frequency", "monetary", "r_rank", "f_rank", "m_rank")
     tiers = ranked.withColumns({"r_tier": tier("r_rank"), "f_tier": tier("f_rank"), "m_tier": tier("m_rank")})
     return tiers.withColumn("rfm_score", F.concat_ws("", "r_tier", "f_tier", "m_tier"))

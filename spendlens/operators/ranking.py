@@ -5,11 +5,11 @@ whole table with bounded per-task work instead:
 
 1. Collapse the table to one row per distinct sort value with its row count (a partial
    aggregate, so heavy ties such as a frequency of 1 shrink before the shuffle).
-2. Cut the value range into ordered buckets at approximate quantiles of the rows (one pass for
-   every sort column at once). The cut points come back to the driver as a short list
-   (``n_buckets`` numbers per column) and become a literal binary-search expression, so every
-   evaluation of the plan assigns the same buckets. Cuts affect balance only, never the answer.
-3. Sum the counts per bucket (a table of ``n_buckets`` rows) and prefix-sum it.
+2. Cut the value range into ordered buckets at approximate quantiles of the rows. The cut points
+   are a one-row ``percentile_approx`` aggregate inside the same plan, broadcast to every task, so
+   the report stays one job and the input is computed once (its exchange is reused). A value's
+   bucket is the number of cut points at or below it. Cuts affect balance only, never the answer.
+3. Sum the counts per bucket (a table of at most ``n_buckets + 1`` rows) and prefix-sum it.
 4. Inside each bucket, a window partitioned by bucket adds the counts of the smaller values.
 5. Join the positions back on the sort value, NULL-safely.
 
@@ -30,53 +30,50 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 64
 
 
-def cut_points(df: DataFrame, columns: Sequence[str], n_buckets: int = DEFAULT_BUCKETS) -> dict[str, list[float]]:
-    """Sorted distinct approximate quantiles of numeric columns (NULLs ignored), in one pass.
+def cut_points(df: DataFrame, columns: Sequence[str], n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """One row with an ``array<double>`` of approximate quantile cut points per column, named
+    ``_cuts_<column>`` (NULLs ignored; an empty input gives an empty array).
 
     Cutting by rows also bounds the distinct values per bucket by the rows per bucket, so the
     same cuts balance both the row-level and the distinct-value work.
     """
-    if n_buckets <= 1 or not columns:
-        return {c: [] for c in columns}
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    names = [f"_q{i}" for i in range(len(columns))]
-    numeric = df.select(*[F.col(c).cast("double").alias(n) for c, n in zip(columns, names)])
-    found = numeric.approxQuantile(names, probs, 1.0 / (4 * n_buckets))
-    return {c: sorted(set(v for v in cuts if v is not None)) for c, cuts in zip(columns, found)}
+    probs = [i / n_buckets for i in range(1, n_buckets)] or [0.5]
+    accuracy = max(1000, 16 * n_buckets)
+    aggs = []
+    for c in columns:
+        cuts = F.percentile_approx(F.col(c).cast("double"), probs, accuracy) if n_buckets > 1 else F.array()
+        aggs.append(F.coalesce(cuts, F.array().cast("array<double>")).alias(f"_cuts_{c}"))
+    return df.agg(*aggs)
 
 
-def bucket_of(c: Column, cuts: Sequence[float]) -> Column:
-    """Number of cut points ``<=`` the value, as a balanced CASE tree of depth log2(len(cuts))."""
+def bucket_of(c: Column, cuts: Column) -> Column:
+    """Number of cut points at or below the value (``cuts`` is an array column)."""
     value = c.cast("double")
+    return F.size(F.filter(cuts, lambda x: x <= value))
 
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value < F.lit(float(cuts[mid])), build(lo, mid)).otherwise(build(mid + 1, hi))
 
-    return build(0, len(cuts))
-
-
-def _ordered_bucket(c: Column, cuts: Sequence[float], descending: bool) -> Column:
+def _ordered_bucket(c: Column, cuts: Column, descending: bool) -> Column:
     """Bucket index in sort order, NULL values last in either direction."""
     asc = bucket_of(c, cuts)
-    ordered = (F.lit(len(cuts)) - asc) if descending else asc
-    return F.when(c.isNull(), F.lit(len(cuts) + 1)).otherwise(ordered)
+    ordered = (F.size(cuts) - asc) if descending else asc
+    return F.when(c.isNull(), F.size(cuts) + 1).otherwise(ordered)
 
 
 def value_positions(df: DataFrame, column: str, descending: bool = False,
-                    n_buckets: int = DEFAULT_BUCKETS, cuts: Sequence[float] | None = None) -> DataFrame:
+                    n_buckets: int = DEFAULT_BUCKETS, cuts: DataFrame | None = None) -> DataFrame:
     """One row per distinct value of ``column`` with ``_before``, the number of rows of ``df``
     ordered strictly before it (NULLs sort last), and ``_ties``, the rows holding it."""
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_ties"))
     if cuts is None:
-        cuts = cut_points(df, [column], n_buckets)[column]
-    counts = counts.withColumn("_bucket", _ordered_bucket(F.col(column), cuts, descending))
+        cuts = cut_points(df, [column], n_buckets)
+    cut_col = f"_cuts_{column}"
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_ties"))
+    counts = (counts.crossJoin(F.broadcast(cuts.select(cut_col)))
+              .withColumn("_bucket", _ordered_bucket(F.col(column), F.col(cut_col), descending))
+              .drop(cut_col))
     order = F.col(column).desc() if descending else F.col(column).asc()
     earlier_in_bucket = F.sum("_ties").over(
         W.partitionBy("_bucket").orderBy(order).rowsBetween(W.unboundedPreceding, -1))
-    # At most n_buckets + 2 rows: a global window here is bounded and cheap.
+    # At most n_buckets + 1 rows: a global window here is bounded and cheap.
     sizes = counts.groupBy("_bucket").agg(F.sum("_ties").alias("_size"))
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(
         W.orderBy("_bucket").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))).drop("_size")
@@ -96,13 +93,13 @@ def percent_ranks(df: DataFrame, specs: Sequence[tuple[str, str, bool]],
 
     ``specs`` holds ``(column, output, descending)``. Ties share a rank; NULLs sort after every
     value in either direction. Every position table is derived from ``df`` itself and joined
-    back once, so the ranks do not nest; one quantile pass serves all columns.
+    back once, so the ranks do not nest; one aggregate yields the cut points of all columns.
     """
-    cuts = cut_points(df, [c for c, _, _ in specs], n_buckets)
+    cuts = cut_points(df, list(dict.fromkeys(c for c, _, _ in specs)), n_buckets)
     total = df.agg(F.count(F.lit(1)).alias("_n"))
     out = df.crossJoin(F.broadcast(total))
     for column, name, descending in specs:
-        positions = value_positions(df, column, descending, n_buckets, cuts[column]).drop("_ties")
+        positions = value_positions(df, column, descending, n_buckets, cuts).drop("_ties")
         value = F.when(F.col("_n") > 1, F.col("_before") / (F.col("_n") - 1)).otherwise(F.lit(0.0))
         out = _join_on_value(out, positions, column).withColumn(name, value.cast("double")).drop("_before")
     return out.drop("_n")
@@ -115,15 +112,17 @@ def percent_rank(df: DataFrame, column: str, out: str, descending: bool = False,
 
 
 def group_row_number(df: DataFrame, groups: Sequence[str], order: str, out: str = "row_number",
-                     n_buckets: int = DEFAULT_BUCKETS, cuts: Sequence[float] | None = None) -> DataFrame:
+                     n_buckets: int = DEFAULT_BUCKETS, cuts: DataFrame | None = None) -> DataFrame:
     """1-based row number within each group by ascending ``order`` (unique within a group).
 
     Equivalent to ``row_number() OVER (PARTITION BY groups ORDER BY order)``, but a hot group is
     split into order-preserving sub-buckets so that no task holds a whole group.
     """
     if cuts is None:
-        cuts = cut_points(df, [order], n_buckets)[order]
-    bucketed = df.withColumn("_sub", bucket_of(F.col(order), cuts))
+        cuts = cut_points(df, [order], n_buckets)
+    cut_col = f"_cuts_{order}"
+    bucketed = (df.crossJoin(F.broadcast(cuts.select(cut_col)))
+                .withColumn("_sub", bucket_of(F.col(order), F.col(cut_col))).drop(cut_col))
     keys = list(groups) + ["_sub"]
     sizes = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_subsize"))
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_subsize").over(
@@ -145,8 +144,8 @@ def row_positions(df: DataFrame, value: str, tiebreak: str, descending: bool = T
     """0-based position of each row in the total order (value, NULLs last; then ascending
     ``tiebreak``), computed without a global window."""
     cuts = cut_points(df, [value, tiebreak], n_buckets)
-    positions = value_positions(df, value, descending, n_buckets, cuts[value])
-    numbered = group_row_number(df, [value], tiebreak, "_in_tie", n_buckets, cuts[tiebreak])
+    positions = value_positions(df, value, descending, n_buckets, cuts)
+    numbered = group_row_number(df, [value], tiebreak, "_in_tie", n_buckets, cuts)
     joined = _join_on_value(numbered, positions.drop("_ties"), value)
     return joined.withColumn(out, F.col("_before") + F.col("_in_tie") - 1).drop("_before", "_in_tie")
 

@@ -1,8 +1,9 @@
 """RFM: recency, frequency and monetary metrics, percent-rank tiers, segments and their summary.
 
 Ranking every customer three times is the expensive step. The ranks come from the distributed
-``percent_ranks`` of :mod:`spendlens.operators.ranking`; the metrics table is checkpointed first so
-that the quantile pass and the three position tables read it instead of recomputing the aggregate.
+``percent_ranks`` of :mod:`spendlens.operators.ranking`, in the same plan as the metrics, whose
+exchange Spark reuses for the cut points and the three position tables. The summary job
+checkpoints the metrics to shared storage first, because it runs several actions on them.
 """
 
 from __future__ import annotations
@@ -78,7 +79,7 @@ def tier(rank_col: str):
     return (F.when(r > 0.75, 4).when(r > 0.5, 3).when(r > 0.25, 2).otherwise(1)).cast("int")
 
 
-def rfm_scores(metrics: DataFrame, checkpoint: bool = True) -> DataFrame:
+def rfm_scores(metrics: DataFrame, checkpoint: bool = False) -> DataFrame:
     """Percent ranks (recency ascending, frequency and monetary descending), tiers and the score."""
     if checkpoint:
         checkpoint_dir(metrics.sparkSession)

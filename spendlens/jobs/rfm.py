@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.jobs.common import BOTH_YEARS, YEAR_2019
 from spendlens.jobs.common import F_2019, pct_sql
 from spendlens.plans import cohorts, rfm
+from spendlens.session import persist_table
 from spendlens.sources.wallet import WalletTables
 
 AS_OF = "2020-12-31"
@@ -105,9 +106,7 @@ def rfm_segment_summary(spark: SparkSession, base: str) -> DataFrame:
     The per-customer segment table is written to durable storage, and the summary is checked to
     account for every scored customer before it is returned.
     """
-    metrics = _metrics(spark, base)
-    rfm.checkpoint_dir(spark)
-    metrics = metrics.checkpoint(eager=True)
+    metrics = persist_table(_metrics(spark, base), "rfm_metrics")
     customers = metrics.count()
     scores = rfm.rfm_scores(metrics, checkpoint=False)
     segments = rfm.write_segments(rfm.rfm_segments(scores, rfm.SUMMARY_LABELS))

@@ -2,14 +2,13 @@
 
 Ranking every customer three times is the expensive step. The ranks come from the distributed
 ``percent_ranks`` of :mod:`spendlens.operators.ranking`, in the same plan as the metrics, whose
-exchange Spark reuses for the cut points and the three position tables. The summary job
-checkpoints the metrics to shared storage first, because it runs several actions on them.
+exchange Spark reuses for the cut points and the three position tables. The summary job writes
+the metrics to the shared checkpoint folder first, because it runs several actions on them.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,7 +20,7 @@ from spendlens.functions.numbers import percent_text
 from spendlens.functions.text import ci_equals
 from spendlens.operators.ranking import percent_ranks
 from spendlens.operators.star import restrict
-from spendlens.session import checkpoint_dir
+from spendlens.session import persist_table
 from spendlens.sources.wallet import distinct_rows
 
 # Segment rules in the order they are tried; each position is a digit or a digit range, for the
@@ -43,8 +42,8 @@ UNKNOWN_SEGMENT = "unknown"
 
 
 def _successful(tx: DataFrame, scenario: DataFrame, condition, columns: Sequence[str], unique: bool) -> DataFrame:
-    rows = tx.filter(F.col("status_id") == 1).select(*columns)
-    rows = restrict(rows, scenario, "scenario_id", condition)
+    rows = tx.filter(F.col("status_id") == 1).select(*columns, "scenario_id")
+    rows = restrict(rows, scenario, "scenario_id", condition).select(*columns)
     return distinct_rows(rows, unique)
 
 
@@ -52,7 +51,7 @@ def rfm_metrics(tx: DataFrame, scenario: DataFrame, as_of: str = "2020-12-31", c
                 unique: bool = False) -> DataFrame:
     """Recency (days from the last row's date to ``as_of``), frequency and monetary per customer."""
     rows = _successful(tx, scenario, ci_equals("category", category),
-                       ["transaction_id", "customer_id", "scenario_id", "charged_amount", "transaction_time"], unique)
+                       ["transaction_id", "customer_id", "charged_amount", "transaction_time"], unique)
     return rows.groupBy("customer_id").agg(
         F.datediff(F.to_date(ts(as_of)), F.to_date(F.max("transaction_time"))).cast("int").alias("recency"),
         F.count(F.lit(1)).alias("frequency"),
@@ -65,7 +64,7 @@ def rfm_metrics_distinct_time(tx: DataFrame, scenario: DataFrame, as_of: str = "
     """RFM metrics with frequency as distinct formatted times: by ``pattern`` as written (where
     ``mm`` is the minute) and by calendar day."""
     rows = _successful(tx, scenario, ci_equals("sub_category", sub_category),
-                       ["transaction_id", "customer_id", "scenario_id", "charged_amount", "transaction_time"], unique)
+                       ["transaction_id", "customer_id", "charged_amount", "transaction_time"], unique)
     return rows.groupBy("customer_id").agg(
         F.datediff(F.to_date(ts(as_of)), F.to_date(F.max("transaction_time"))).cast("int").alias("recency"),
         F.count_distinct(format_pattern("transaction_time", pattern)).alias("frequency_as_written"),
@@ -82,8 +81,7 @@ def tier(rank_col: str):
 def rfm_scores(metrics: DataFrame, checkpoint: bool = False) -> DataFrame:
     """Percent ranks (recency ascending, frequency and monetary descending), tiers and the score."""
     if checkpoint:
-        checkpoint_dir(metrics.sparkSession)
-        metrics = metrics.checkpoint(eager=True)
+        metrics = persist_table(metrics, "rfm_metrics")
     ranked = percent_ranks(metrics, [("recency", "r_rank", False), ("frequency", "f_rank", True),
                                      ("monetary", "m_rank", True)])
     ranked = ranked.select("customer_id", "recency", "frequency", "monetary", "r_rank", "f_rank", "m_rank")
@@ -125,11 +123,10 @@ def write_segments(segments: DataFrame, path: str | None = None) -> DataFrame:
     The default location is a fresh folder under the cluster's checkpoint folder, so the summary
     reads a durable table instead of the ranking lineage.
     """
-    spark = segments.sparkSession
     if path is None:
-        path = f"{checkpoint_dir(spark).rstrip('/')}/rfm_segments-{uuid.uuid4().hex}"
+        return persist_table(segments, "rfm_segments")
     segments.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return segments.sparkSession.read.parquet(path)
 
 
 def segment_summary(segments: DataFrame, segment_col: str = "segment_label") -> DataFrame:

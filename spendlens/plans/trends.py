@@ -35,9 +35,10 @@ def successful(tx: DataFrame, columns: Sequence[str], scenario: DataFrame | None
     """Successful rows (status 1) with ``columns``, optionally restricted to matching scenarios,
     counted once."""
     cols = list(dict.fromkeys(["transaction_id", *columns]))
-    rows = tx.filter(F.col("status_id") == 1).select(*cols)
-    if scenario is not None:
-        rows = restrict(rows, scenario, "scenario_id", condition)
+    if scenario is None:
+        return distinct_rows(tx.filter(F.col("status_id") == 1).select(*cols), unique)
+    rows = tx.filter(F.col("status_id") == 1).select(*dict.fromkeys([*cols, "scenario_id"]))
+    rows = restrict(rows, scenario, "scenario_id", condition).select(*cols)
     return distinct_rows(rows, unique)
 
 
@@ -57,7 +58,7 @@ def trend_share_of_year(tx: DataFrame, unique: bool = False) -> DataFrame:
 
 
 def _category_months(tx: DataFrame, scenario: DataFrame, category: str, unique: bool) -> DataFrame:
-    rows = successful(tx, ["scenario_id", "charged_amount", "transaction_time"], scenario,
+    rows = successful(tx, ["charged_amount", "transaction_time"], scenario,
                       ci_equals("category", category), unique)
     return rows.groupBy(_year(), _month()).agg(F.count(F.lit(1)).alias("number_trans"),
                                          F.sum("charged_amount").alias("total_amount"))
@@ -117,7 +118,7 @@ def trend_purchase_gap(tx: DataFrame, scenario: DataFrame, category: str = "telc
     date to the last row's date. So the mean needs only min, max and count per customer, a
     partial aggregate, instead of a per-customer ordered window.
     """
-    rows = successful(tx, ["customer_id", "scenario_id", "transaction_time"], scenario,
+    rows = successful(tx, ["customer_id", "transaction_time"], scenario,
                       ci_equals("category", category), unique)
     per = rows.groupBy("customer_id").agg(
         F.datediff(F.to_date(F.max("transaction_time")), F.to_date(F.min("transaction_time"))).alias("_span"),
@@ -128,7 +129,7 @@ def trend_purchase_gap(tx: DataFrame, scenario: DataFrame, category: str = "telc
 def _billing_rows(tx: DataFrame, scenario: DataFrame, category: str, unique: bool) -> DataFrame:
     rows = tx.filter(F.col("status_id") == 1).select("transaction_id", "scenario_id", "transaction_time")
     rows = restrict(rows, scenario, "scenario_id", ci_equals("category", category), columns=["sub_category"])
-    return distinct_rows(rows, unique)
+    return distinct_rows(rows.drop("scenario_id"), unique)
 
 
 def trend_calendar_key(tx: DataFrame, scenario: DataFrame, category: str = "billing", unique: bool = False) -> DataFrame:

@@ -45,3 +45,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise ValueError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def persist_table(df, label: str):
+    """Write ``df`` as Parquet to a fresh folder under the shared checkpoint folder and return the
+    table read back, cutting the lineage so later actions start from durable storage."""
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

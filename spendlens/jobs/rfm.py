@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.jobs.common import BOTH_YEARS, YEAR_2019
-from spendlens.jobs.common import F_2019, pct_sql
+from spendlens.jobs.common import F_2019, fact_sql, pct_sql, period
 from spendlens.plans import cohorts, rfm
 from spendlens.session import persist_table
 from spendlens.sources.wallet import WalletTables
@@ -173,3 +173,55 @@ SELECT acquisition_month, original_users,
        {', '.join(f"min(CASE WHEN subsequent_month = {k} THEN pct_retained_users END) AS \"{k}\"" for k in range(12))}
 FROM c GROUP BY acquisition_month, original_users
 """
+
+
+def _year_segments(spark: SparkSession, base: str, year: int) -> DataFrame:
+    w = WalletTables(spark, base)
+    metrics = rfm.rfm_metrics(w.fact([period(year)]), w.scenario, f"{year}-12-31", "billing", w.unique)
+    return rfm.rfm_segments(rfm.rfm_scores(metrics), rfm.SUMMARY_LABELS)
+
+
+def rfm_segment_migration(spark: SparkSession, base: str) -> DataFrame:
+    """Billing customers per (2019 segment, 2020 segment), each year scored on its own rows."""
+    return rfm.segment_migration(_year_segments(spark, base, 2019), _year_segments(spark, base, 2020))
+
+
+def _year_scores_sql(year: int) -> str:
+    metrics = RFM_METRICS_SQL.replace(_F_BOTH, fact_sql(f"{year}-01-01", f"{year + 1}-01-01")).replace(
+        f"DATE '{AS_OF}'", f"DATE '{year}-12-31'")
+    scores = RFM_SCORES_SQL.replace(RFM_METRICS_SQL, metrics)
+    return f"SELECT customer_id, {_segment_case(rfm.SUMMARY_LABELS)} AS segment FROM ({scores}) x"
+
+
+RFM_SEGMENT_MIGRATION_SQL = f"""
+SELECT a.segment AS segment_before, b.segment AS segment_after, count(*) AS nb_customer
+FROM ({_year_scores_sql(2019)}) a FULL JOIN ({_year_scores_sql(2020)}) b ON a.customer_id = b.customer_id
+GROUP BY 1, 2
+"""
+
+
+def retention_cohorts_two_years(spark: SparkSession, base: str) -> DataFrame:
+    """Retention of successful Telco Card payers of 2019-2020 per acquisition year and month."""
+    w = WalletTables(spark, base)
+    return cohorts.retention_cohorts_by_year(w.fact([BOTH_YEARS]), w.scenario, "telco card")
+
+
+RETENTION_COHORTS_TWO_YEARS_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT f.customer_id, date_trunc('month', f.transaction_time) AS active_month
+  FROM {_F_BOTH} f JOIN dim_scenario s ON lower(rtrim(f.scenario_id)) = lower(rtrim(s.scenario_id))
+  WHERE f.status_id = 1 AND lower(rtrim(s.sub_category)) = 'telco card'
+),
+firsts AS (SELECT customer_id, min(active_month) AS first_month FROM m GROUP BY customer_id),
+per AS (
+  SELECT CAST(year(first_month) AS INTEGER) AS acquisition_year, CAST(month(first_month) AS INTEGER) AS acquisition_month,
+         CAST((year(active_month) - year(first_month)) * 12 + month(active_month) - month(first_month) AS INTEGER) AS subsequent_month,
+         count(*) AS retained_users
+  FROM m JOIN firsts USING (customer_id) GROUP BY 1, 2, 3
+),
+o AS (SELECT *, max(CASE WHEN subsequent_month = 0 THEN retained_users END)
+                  OVER (PARTITION BY acquisition_year, acquisition_month) AS original_users FROM per)
+SELECT acquisition_year, acquisition_month, subsequent_month, retained_users, original_users,
+       {pct_sql('retained_users', 'original_users')} AS pct_retained_users
+FROM o
+"""

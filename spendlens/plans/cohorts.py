@@ -53,3 +53,18 @@ def retention_matrix(cohorts: DataFrame, periods: int = 12) -> DataFrame:
             .pivot("subsequent_month", offsets)
             .agg(F.min("pct_retained_users")))
     return wide.select("acquisition_month", "original_users", *[F.col(f"`{k}`") for k in offsets])
+
+
+def retention_cohorts_by_year(tx: DataFrame, scenario: DataFrame, sub_category: str = "telco card") -> DataFrame:
+    """Retention keyed by acquisition year and month, so cohorts of different years stay apart."""
+    months = active_months(tx, scenario, sub_category)
+    marked = months.withColumn("_first", F.min("active_month").over(W.partitionBy("customer_id")))
+    per = (marked.groupBy(F.year("_first").cast("int").alias("acquisition_year"),
+                          F.month("_first").cast("int").alias("acquisition_month"),
+                          months_between("_first", "active_month").alias("subsequent_month"))
+           .agg(F.count(F.lit(1)).alias("retained_users")))
+    # At most one row per (cohort, offset): a few hundred rows reach this window.
+    original = F.max(F.when(F.col("subsequent_month") == 0, F.col("retained_users"))).over(
+        W.partitionBy("acquisition_year", "acquisition_month"))
+    return (per.withColumn("original_users", original)
+            .withColumn("pct_retained_users", percent_text("retained_users", "original_users")))

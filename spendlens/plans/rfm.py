@@ -143,3 +143,15 @@ def check_summary(summary: DataFrame, customers: int) -> None:
     got = summary.agg(F.coalesce(F.sum("nb_customer"), F.lit(0)).alias("n")).first()["n"]
     if int(got) != int(customers):
         raise AssertionError(f"segment counts sum to {got}, expected {customers}")
+
+
+def segment_migration(before: DataFrame, after: DataFrame, segment_col: str = "segment_label") -> DataFrame:
+    """Customers per (earlier segment, later segment) pair.
+
+    A full outer match on customer, so customers scored in only one period appear with a NULL
+    segment on the other side.
+    """
+    a = before.select("customer_id", F.col(segment_col).alias("segment_before"))
+    b = after.select("customer_id", F.col(segment_col).alias("segment_after"))
+    joined = a.join(b, "customer_id", "full")
+    return joined.groupBy("segment_before", "segment_after").agg(F.count(F.lit(1)).alias("nb_customer"))

@@ -8,7 +8,8 @@ whole table with bounded per-task work instead:
 2. Cut the value range into ordered buckets at approximate quantiles of the rows. The cut points
    are a one-row ``percentile_approx`` aggregate inside the same plan, broadcast to every task, so
    the report stays one job and the input is computed once (its exchange is reused). A value's
-   bucket is the number of cut points at or below it. Cuts affect balance only, never the answer.
+   bucket is the number of cut points at or below it, found by a binary search in generated code.
+   Cuts affect balance only, never the answer.
 3. Sum the counts per bucket (a table of at most ``n_buckets + 1`` rows) and prefix-sum it.
 4. Inside each bucket, a window partitioned by bucket adds the counts of the smaller values.
 5. Join the positions back on the sort value, NULL-safely.
@@ -26,37 +27,56 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_BUCKETS = 64
 
 
+def _cut_count(n_buckets: int) -> int:
+    return max(n_buckets - 1, 0)
+
+
 def cut_points(df: DataFrame, columns: Sequence[str], n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """One row with an ``array<double>`` of approximate quantile cut points per column, named
-    ``_cuts_<column>`` (NULLs ignored; an empty input gives an empty array).
+    """One row with an ``array<double>`` of ``n_buckets - 1`` approximate quantile cut points per
+    column, named ``_cuts_<column>`` (NULLs ignored; NULL for an empty input).
 
-    Cutting by rows also bounds the distinct values per bucket by the rows per bucket, so the
-    same cuts balance both the row-level and the distinct-value work.
+    One mergeable sketch per column, built map-side (about half a microsecond per row per core).
+    Cutting by rows also bounds the distinct values per bucket by the rows per bucket, so the same
+    cuts balance both the row-level and the distinct-value work.
     """
-    probs = [i / n_buckets for i in range(1, n_buckets)] or [0.5]
+    probs = [i / n_buckets for i in range(1, n_buckets)]
     accuracy = max(1000, 16 * n_buckets)
     aggs = []
     for c in columns:
-        cuts = F.percentile_approx(F.col(c).cast("double"), probs, accuracy) if n_buckets > 1 else F.array()
-        aggs.append(F.coalesce(cuts, F.array().cast("array<double>")).alias(f"_cuts_{c}"))
+        cuts = F.percentile_approx(F.col(c).cast("double"), probs, accuracy) if probs else F.array()
+        aggs.append(cuts.cast("array<double>").alias(f"_cuts_{c}"))
     return df.agg(*aggs)
 
 
-def bucket_of(c: Column, cuts: Column) -> Column:
-    """Number of cut points at or below the value (``cuts`` is an array column)."""
+def bucket_of(c: Column, cuts: Column, n_cuts: int) -> Column:
+    """Number of the (sorted) cut points at or below the value.
+
+    A balanced binary search over the broadcast array, written as a CASE tree of depth
+    log2(n_cuts) with indexed reads, so it stays inside generated code. Ties among the cut points
+    are handled because the array is sorted.
+    """
     value = c.cast("double")
-    return F.size(F.filter(cuts, lambda x: x <= value))
 
+    def build(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        cut = F.try_element_at(cuts, F.lit(mid + 1))
+        return F.when(value < cut, build(lo, mid)).otherwise(build(mid + 1, hi))
 
-def _ordered_bucket(c: Column, cuts: Column, descending: bool) -> Column:
+    return build(0, n_cuts)
+
+
+def _ordered_bucket(c: Column, cuts: Column, n_cuts: int, descending: bool) -> Column:
     """Bucket index in sort order, NULL values last in either direction."""
-    asc = bucket_of(c, cuts)
-    ordered = (F.size(cuts) - asc) if descending else asc
-    return F.when(c.isNull(), F.size(cuts) + 1).otherwise(ordered)
+    asc = bucket_of(c, cuts, n_cuts)
+    ordered = (F.lit(n_cuts) - asc) if descending else asc
+    return F.when(c.isNull(), F.lit(n_cuts + 1)).otherwise(ordered)
 
 
 def value_positions(df: DataFrame, column: str, descending: bool = False,
@@ -68,7 +88,8 @@ def value_positions(df: DataFrame, column: str, descending: bool = False,
     cut_col = f"_cuts_{column}"
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_ties"))
     counts = (counts.crossJoin(F.broadcast(cuts.select(cut_col)))
-              .withColumn("_bucket", _ordered_bucket(F.col(column), F.col(cut_col), descending))
+              .withColumn("_bucket", _ordered_bucket(F.col(column), F.col(cut_col), _cut_count(n_buckets),
+                                                     descending))
               .drop(cut_col))
     order = F.col(column).desc() if descending else F.col(column).asc()
     earlier_in_bucket = F.sum("_ties").over(
@@ -111,32 +132,47 @@ def percent_rank(df: DataFrame, column: str, out: str, descending: bool = False,
     return percent_ranks(df, [(column, out, descending)], n_buckets)
 
 
+def _non_null_keys(df: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Replace each group column by a NULL flag and a never-NULL value, so equality on them means
+    NULL-safe equality on the originals while joins and windows can share one partitioning."""
+    keys = []
+    for i, g in enumerate(groups):
+        kind = df.schema[g].dataType
+        filler = F.lit(0).cast(kind) if isinstance(kind, T.NumericType) else F.lit("").cast(kind) \
+            if isinstance(kind, T.StringType) else None
+        if filler is None:
+            keys.append(g)
+            continue
+        df = df.withColumns({f"_gn{i}": F.col(g).isNull(), f"_gv{i}": F.coalesce(F.col(g), filler)})
+        keys += [f"_gn{i}", f"_gv{i}"]
+    return df, keys
+
+
 def group_row_number(df: DataFrame, groups: Sequence[str], order: str, out: str = "row_number",
                      n_buckets: int = DEFAULT_BUCKETS, cuts: DataFrame | None = None) -> DataFrame:
     """1-based row number within each group by ascending ``order`` (unique within a group).
 
     Equivalent to ``row_number() OVER (PARTITION BY groups ORDER BY order)``, but a hot group is
-    split into order-preserving sub-buckets so that no task holds a whole group.
+    split into order-preserving sub-buckets so that no task holds a whole group. The rows are
+    shuffled once, for the local numbering; the join with the per-sub-bucket offsets reuses that
+    partitioning and moves only the offsets.
     """
     if cuts is None:
         cuts = cut_points(df, [order], n_buckets)
     cut_col = f"_cuts_{order}"
-    bucketed = (df.crossJoin(F.broadcast(cuts.select(cut_col)))
-                .withColumn("_sub", bucket_of(F.col(order), F.col(cut_col))).drop(cut_col))
-    keys = list(groups) + ["_sub"]
+    keyed, gkeys = _non_null_keys(df, groups)
+    bucketed = (keyed.crossJoin(F.broadcast(cuts.select(cut_col)))
+                .withColumn("_sub", bucket_of(F.col(order), F.col(cut_col), _cut_count(n_buckets))).drop(cut_col))
+    keys = gkeys + ["_sub"]
     sizes = bucketed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_subsize"))
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_subsize").over(
-        W.partitionBy(*groups).orderBy("_sub").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+        W.partitionBy(*gkeys).orderBy("_sub").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
     ).drop("_subsize")
     local = bucketed.withColumn("_local", F.row_number().over(W.partitionBy(*keys).orderBy(order)))
-    renamed = offsets.select(*[F.col(k).alias("_o_" + k) for k in keys], "_offset")
-    cond = None
-    for k in keys:
-        part = local[k].eqNullSafe(renamed["_o_" + k])
-        cond = part if cond is None else cond & part
-    joined = local.join(renamed, cond, "inner")
+    joined = local.join(offsets, keys, "inner")
+    helpers = [k for k in gkeys if k not in groups] + ["_sub", "_local", "_offset"]
     return (joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_sub", "_local", "_offset", *["_o_" + k for k in keys]))
+            .drop(*helpers).select(*df.columns, out))
 
 
 def row_positions(df: DataFrame, value: str, tiebreak: str, descending: bool = True,

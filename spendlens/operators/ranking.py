@@ -138,12 +138,14 @@ def _non_null_keys(df: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, lis
     keys = []
     for i, g in enumerate(groups):
         kind = df.schema[g].dataType
-        filler = F.lit(0).cast(kind) if isinstance(kind, T.NumericType) else F.lit("").cast(kind) \
-            if isinstance(kind, T.StringType) else None
-        if filler is None:
-            keys.append(g)
-            continue
-        df = df.withColumns({f"_gn{i}": F.col(g).isNull(), f"_gv{i}": F.coalesce(F.col(g), filler)})
+        col = F.col(g)
+        if isinstance(kind, T.NumericType):
+            filled = F.coalesce(col, F.lit(0).cast(kind))
+        elif isinstance(kind, T.StringType):
+            filled = F.coalesce(col, F.lit(""))
+        else:
+            filled = F.coalesce(col.cast("string"), F.lit(""))
+        df = df.withColumns({f"_gn{i}": col.isNull(), f"_gv{i}": filled})
         keys += [f"_gn{i}", f"_gv{i}"]
     return df, keys
 
@@ -170,9 +172,8 @@ def group_row_number(df: DataFrame, groups: Sequence[str], order: str, out: str
     ).drop("_subsize")
     local = bucketed.withColumn("_local", F.row_number().over(W.partitionBy(*keys).orderBy(order)))
     joined = local.join(offsets, keys, "inner")
-    helpers = [k for k in gkeys if k not in groups] + ["_sub", "_local", "_offset"]
     return (joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop(*helpers).select(*df.columns, out))
+            .select(*df.columns, out))
 
 
 def row_positions(df: DataFrame, value: str, tiebreak: str, descending: bool = True,

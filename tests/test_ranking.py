@@ -76,3 +76,16 @@ def test_repartitioning_changes_nothing(spark):
     a = {tuple(r) for r in R.percent_rank(df, "v", "p", n_buckets=5).collect()}
     b = {tuple(r) for r in R.percent_rank(df.repartition(7), "v", "p", n_buckets=9).collect()}
     assert a == b
+
+
+def test_group_row_number_null_and_date_groups(spark):
+    rows = [(i, None if i % 5 == 0 else f"g{i % 3}", None if i % 7 == 0 else (i % 4)) for i in range(1, 120)]
+    df = spark.createDataFrame(rows, "id long, s string, n int").withColumn(
+        "d", F.when(F.col("n").isNotNull(), F.expr("date_add(date'2020-01-01', n)")))
+    for groups in (["s"], ["d"], ["s", "n"]):
+        got = R.group_row_number(df, groups, "id", "rn", n_buckets=4)
+        native = df.select("id", F.row_number().over(W.partitionBy(*groups).orderBy("id")).alias("x"))
+        joined = got.join(native, "id").collect()
+        assert len(joined) == df.count(), groups
+        assert all(r["rn"] == r["x"] for r in joined), groups
+        assert got.columns == df.columns + ["rn"]

@@ -1,8 +1,9 @@
 """Retail reports over products, customers, addresses and orders.
 
-Small lookup tables (categories, models) are matched by broadcast; order headers, lines and
-products grow with the data and are joined by Spark's shuffle joins, with adaptive execution
-splitting the partitions of very popular products.
+Small lookup tables (categories, models) arrive from ``RetailTables`` already marked for
+broadcast behind a row-count check; order headers, lines and products grow with the data and are
+joined by Spark's shuffle joins, with adaptive execution splitting the partitions of very popular
+products.
 """
 
 from __future__ import annotations
@@ -16,16 +17,11 @@ from spendlens.functions import dates as D
 from spendlens.functions import text as X
 from spendlens.operators.ranking import top_fraction
 from spendlens.operators.relational import distinct_ignoring_case, not_in, without_match
-from spendlens.sources.wallet import bounded_broadcast
 
 # Price-band labels (low, medium, high) exactly as the source reports spell them.
 PRICE_LOW, PRICE_MEDIUM, PRICE_HIGH = "thấp", "trung bình", "cao"
 
 
-def _small(df: DataFrame, key: str) -> DataFrame:
-    return bounded_broadcast(df, key)
-
-
 def retail_locations(address: DataFrame) -> DataFrame:
     """Distinct (City, StateProvince) pairs ignoring case, by state ascending then city descending."""
     pairs = distinct_ignoring_case(address, ["City", "StateProvince"])
@@ -180,7 +176,7 @@ def retail_bulk_products(product: DataFrame, detail: DataFrame, category: DataFr
     """Products of the named categories with an order line above ``qty`` (semi joins, so a product
     appears once however many lines qualify)."""
     bulk = detail.filter(F.col("OrderQty") > qty).select("ProductID")
-    frames = _small(category.filter(X.ci_isin("Name", names)).select("ProductCategoryID"), "frames")
+    frames = category.filter(X.ci_isin("Name", names)).select("ProductCategoryID")
     rows = product.join(frames, "ProductCategoryID", "left_semi").join(bulk, "ProductID", "left_semi")
     return rows.select("ProductID", "Name", "Size", "ListPrice", "ProductCategoryID")
 
@@ -188,7 +184,7 @@ def retail_bulk_products(product: DataFrame, detail: DataFrame, category: DataFr
 def retail_category_products(product: DataFrame, category: DataFrame, pattern: str = "%mountain%") -> DataFrame:
     """Products whose own category name matches ``pattern`` ignoring case."""
     chosen = category.filter(X.like("Name", pattern)).select("ProductCategoryID")
-    return (product.join(F.broadcast(chosen), "ProductCategoryID", "left_semi")
+    return (product.join(chosen, "ProductCategoryID", "left_semi")
             .select("ProductID", "Name", "Color", "ProductCategoryID"))
 
 
@@ -226,5 +222,5 @@ def retail_model_lookup(product: DataFrame, category: DataFrame, model: DataFram
     models = model.filter(X.like("Name", model_pattern)).select("ProductModelID")
     rows = product.filter(X.like_number("ListPrice", price_pattern)
                           & F.col("SellStartDate").between(D.ts(start), D.ts(end)))
-    rows = rows.join(F.broadcast(cats), "ProductCategoryID").join(F.broadcast(models), "ProductModelID", "left_semi")
+    rows = rows.join(cats, "ProductCategoryID").join(models, "ProductModelID", "left_semi")
     return rows.select("ProductID", X.text_before("Name", "-").alias("Name"), "ListPrice", "CategoryName")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from spendlens.sources.wallet import table_path
+from spendlens.sources.wallet import MAX_BROADCAST_ROWS, bounded_broadcast, table_path
 
 _S, _L, _I = T.StringType(), T.LongType(), T.IntegerType()
 _TS, _B = T.TimestampNTZType(), T.BooleanType()
@@ -72,15 +72,24 @@ RETAIL_REFERENCES = [
 ]
 
 
+# Lookup tables of a fixed, small size; they are broadcast after a row-count check.
+LOOKUP_TABLES = ("product_category", "product_model")
+
+
 class RetailTables:
     """Named access to the retail tables stored under one base folder."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS):
         self.spark = spark
         self.base = base
+        self.max_broadcast_rows = max_broadcast_rows
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(RETAIL_SCHEMAS[name]).parquet(table_path(self.base, name))
+        path = table_path(self.base, name)
+        df = self.spark.read.schema(RETAIL_SCHEMAS[name]).parquet(path)
+        if name in LOOKUP_TABLES:
+            return bounded_broadcast(df, path, self.max_broadcast_rows)
+        return df
 
     @property
     def product(self) -> DataFrame:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.jobs.common import BOTH_YEARS, YEAR_2019
-from spendlens.jobs.common import F_2019, fact_sql, pct_sql, period
+from spendlens.jobs.common import BOTH_YEARS, F_2019, YEAR_2019, fact_sql, pct_sql, period
 from spendlens.plans import cohorts, rfm
 from spendlens.session import persist_table
 from spendlens.sources.wallet import WalletTables

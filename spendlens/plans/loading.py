@@ -69,7 +69,8 @@ def load_fact(spark: SparkSession, source: str, target: str, quarantine: str | N
     """
     raw = spark.read.parquet(source)
     clean, quarantined = clean_fact(raw)
-    clean.write.mode("overwrite").partitionBy("year").parquet(target)
+    # Sorted by id inside each file, so later lookups by id skip row groups by their statistics.
+    clean.sortWithinPartitions("year", "transaction_id").write.mode("overwrite").partitionBy("year").parquet(target)
     quarantined.write.mode("overwrite").parquet(quarantine or target.rstrip("/") + "_quarantine")
     return spark.read.parquet(target).select(*FACT_COLUMNS, F.col("year").cast("int").alias("year"))
 

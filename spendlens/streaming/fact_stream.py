@@ -5,8 +5,10 @@ New fact files are read as a stream with the declared schema. Each micro-batch
 1. quarantines rows missing a required value (into a folder per batch id, so a replayed batch
    overwrites rather than duplicates its quarantine),
 2. removes repeats inside the batch with a whole-row ``distinct``,
-3. drops transactions already in the target, reading only the target partitions of the years the
-   batch touches (an anti join on ``transaction_id``),
+3. drops transactions already in the target with an anti join on ``transaction_id``, reading only
+   the target partitions of the years the batch touches and, inside them, only the row groups whose
+   id range overlaps the batch's (the target is written sorted by id, so Parquet statistics skip
+   the rest),
 4. appends the rest to the year-partitioned target.
 
 Progress lives in the checkpoint folder. A batch that is replayed after a failure finds its own
@@ -30,12 +32,13 @@ def stream_glob(path: str) -> str:
     return path.rstrip("/") + "*"
 
 
-def _existing_ids(spark: SparkSession, target: str, years: list[int]) -> DataFrame | None:
+def _existing_ids(spark: SparkSession, target: str, years: list[int], low: int, high: int) -> DataFrame | None:
     try:
         table = spark.read.parquet(target)
     except AnalysisException:
         return None
-    return table.filter(F.col("year").isin(years)).select("transaction_id")
+    in_range = F.col("year").isin(years) & F.col("transaction_id").between(low, high)
+    return table.filter(in_range).select("transaction_id")
 
 
 def append_new(batch: DataFrame, batch_id: int, target: str, quarantine: str) -> None:
@@ -47,14 +50,16 @@ def append_new(batch: DataFrame, batch_id: int, target: str, quarantine: str) ->
         batch.filter(bad).write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch={batch_id}")
         fresh = (batch.filter(~bad).select(*FACT_COLUMNS).distinct()
                  .withColumn("year", F.year("transaction_time").cast("int")))
-        # The years of one batch are a handful of values.
-        years = [r["year"] for r in fresh.select("year").distinct().collect()]
-        if not years:
+        # One small row: the batch's years (a handful of values) and its id range.
+        bounds = fresh.agg(F.collect_set("year").alias("years"), F.min("transaction_id").alias("low"),
+                           F.max("transaction_id").alias("high")).first()
+        if not bounds["years"]:
             return
-        loaded = _existing_ids(spark, target, years)
+        loaded = _existing_ids(spark, target, sorted(bounds["years"]), bounds["low"], bounds["high"])
         if loaded is not None:
             fresh = fresh.join(loaded, "transaction_id", "left_anti")
-        fresh.select(*FACT_COLUMNS, "year").write.mode("append").partitionBy("year").parquet(target)
+        (fresh.select(*FACT_COLUMNS, "year").sortWithinPartitions("year", "transaction_id")
+         .write.mode("append").partitionBy("year").parquet(target))
     finally:
         batch.unpersist()
 

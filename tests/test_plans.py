@@ -13,7 +13,7 @@ REPORTS = [
     reliability.success_rate, reliability.failure_largest, rfm.rfm_scores, rfm.retention_matrix,
     trends.trend_pivot_share, trends.trend_purchase_gap, shares.share_of_total, customers.customer_ntile,
     customers.customer_rank_styles, customers.describe_distribution, extracts.tx_enrich,
-    extracts.audience_carryover,
+    extracts.audience_carryover, customers.customer_top_per_month, reliability.failure_worst_months,
 ]
 
 
@@ -64,3 +64,8 @@ def test_no_global_window_over_rows(plans):
             m = re.search(r"Window \[(.*)\], \[\], \[", line)
             if m:
                 assert "_size" in m.group(1) or name in ("trend_pivot_share", "share_of_total"), (name, line.strip())
+
+
+def test_top_n_per_group_is_limited_before_the_shuffle(plans):
+    for name in ("customer_top_per_month", "failure_worst_months"):
+        assert plans[name].count("WindowGroupLimit") >= 2, name

@@ -107,7 +107,7 @@ def rfm_segment_summary(spark: SparkSession, base: str) -> DataFrame:
     """
     metrics = persist_table(_metrics(spark, base), "rfm_metrics")
     customers = metrics.count()
-    scores = rfm.rfm_scores(metrics, checkpoint=False)
+    scores = rfm.rfm_scores(metrics, checkpoint=False, customers=customers)
     segments = rfm.write_segments(rfm.rfm_segments(scores, rfm.SUMMARY_LABELS))
     summary = rfm.segment_summary(segments)
     rfm.check_summary(summary, customers)

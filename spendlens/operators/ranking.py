@@ -18,6 +18,9 @@ Row numbers inside groups (``group_row_number``) use the same idea on the order
 group is split into order-preserving sub-buckets, numbered locally, and offset by the sizes of the
 earlier sub-buckets of the same group. A group holding a third of all rows is therefore spread
 over many tasks.
+
+The one exception is a table whose row count the caller has already established and which is
+small enough for one task (``percent_ranks(..., known_rows=n)``); it uses Spark's own window.
 """
 
 from __future__ import annotations
@@ -108,14 +111,28 @@ def _join_on_value(df: DataFrame, positions: DataFrame, column: str) -> DataFram
     return df.join(renamed, df[column].eqNullSafe(renamed["_value"]), "inner").drop("_value")
 
 
+# A table proven to hold at most this many rows may be ranked by one task.
+SINGLE_TASK_ROWS = 1_000_000
+
+
 def percent_ranks(df: DataFrame, specs: Sequence[tuple[str, str, bool]],
-                  n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  n_buckets: int = DEFAULT_BUCKETS, known_rows: int | None = None) -> DataFrame:
     """``PERCENT_RANK()`` over the whole table for several columns: (rank - 1) / (n - 1), 0 when n = 1.
 
     ``specs`` holds ``(column, output, descending)``. Ties share a rank; NULLs sort after every
     value in either direction. Every position table is derived from ``df`` itself and joined
     back once, so the ranks do not nest; one aggregate yields the cut points of all columns.
+
+    ``known_rows``, a row count the caller has already established, lets a table of at most
+    ``SINGLE_TASK_ROWS`` rows use Spark's own window in one task; any larger or uncounted table
+    takes the distributed path.
     """
+    if known_rows is not None and known_rows <= SINGLE_TASK_ROWS:
+        out = df
+        for column, name, descending in specs:
+            order = F.col(column).desc_nulls_last() if descending else F.col(column).asc_nulls_last()
+            out = out.withColumn(name, F.percent_rank().over(W.orderBy(order)).cast("double"))
+        return out
     cuts = cut_points(df, list(dict.fromkeys(c for c, _, _ in specs)), n_buckets)
     total = df.agg(F.count(F.lit(1)).alias("_n"))
     out = df.crossJoin(F.broadcast(total))

@@ -89,3 +89,12 @@ def test_group_row_number_null_and_date_groups(spark):
         assert len(joined) == df.count(), groups
         assert all(r["rn"] == r["x"] for r in joined), groups
         assert got.columns == df.columns + ["rn"]
+
+
+def test_counted_small_table_takes_the_window_and_agrees(spark):
+    df = _values(spark)
+    specs = [("v", "a", False), ("v", "d", True)]
+    small = {r["id"]: (r["a"], r["d"]) for r in R.percent_ranks(df, specs, known_rows=df.count()).collect()}
+    wide = {r["id"]: (r["a"], r["d"]) for r in R.percent_ranks(df, specs, n_buckets=5).collect()}
+    assert small.keys() == wide.keys()
+    assert all(abs(small[k][0] - wide[k][0]) < 1e-12 and abs(small[k][1] - wide[k][1]) < 1e-12 for k in small)

@@ -14,6 +14,7 @@ Loading rules shared by every analysis:
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,24 @@ MAX_BROADCAST_ROWS = 1_000_000
 _checked_sizes: dict[str, int] = {}
 
 
+def _as_datetime(value) -> _dt.datetime:
+    if isinstance(value, _dt.datetime):
+        return value
+    if isinstance(value, _dt.date):
+        return _dt.datetime(value.year, value.month, value.day)
+    return _dt.datetime.fromisoformat(str(value))
+
+
+def _years(periods) -> list[int]:
+    """Calendar years touched by half-open ``(start, end)`` ranges."""
+    years = set()
+    for start, end in periods:
+        first, stop = _as_datetime(start), _as_datetime(end)
+        last = stop.year - 1 if stop == _dt.datetime(stop.year, 1, 1) else stop.year
+        years.update(range(first.year, last + 1))
+    return sorted(years)
+
+
 def table_path(base: str, name: str) -> str:
     """Location of a table under ``base``: a ``name.parquet`` file or folder."""
     return os.path.join(base, f"{name}.parquet")
@@ -96,6 +115,9 @@ class WalletTables:
         df = self.spark.read.schema(FACT_SCHEMA).parquet(self.fact_path)
         if periods:
             df = df.filter(in_periods("transaction_time", periods))
+            if "year" in df.columns:
+                # A loaded, year-partitioned table: also prune whole partitions.
+                df = df.filter(F.col("year").isin(_years(periods)))
         if columns:
             df = df.select(*columns)
         return df

@@ -85,3 +85,38 @@ def test_retail_report_on_clean_tables(spark, sf001):
                            "sales_order_header", "sales_order_detail"}
     assert all(r["null_required"] == 0 and r["duplicate_keys"] == 0 for r in report.values())
     assert report["sales_order_header"]["dangling_refs"] > 0
+
+
+def test_reports_on_the_loaded_table_equal_the_raw_files(spark, sf001):
+    from spendlens.jobs.common import YEAR_2019, YEAR_2020
+    from spendlens.plans import reliability, rfm
+    from spendlens.sources.wallet import WalletTables
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    loading.load_fact(spark, table_path(sf001, "fact_transaction"), f"{out}/fact")
+    raw = WalletTables(spark, sf001)
+    clean = WalletTables(spark, sf001, fact_path=f"{out}/fact", unique=True)
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+    results = []
+    for w in (raw, clean):
+        results.append((rows(reliability.success_rate(w.fact([YEAR_2020]), w.scenario, w.status, w.unique)),
+                        rows(rfm.rfm_metrics(w.fact([(YEAR_2019[0], YEAR_2020[1])]), w.scenario, unique=w.unique))))
+    assert results[0] == results[1]
+    assert clean.fact([YEAR_2020]).columns[:9] == raw.fact([YEAR_2020]).columns
+
+
+def test_loaded_table_prunes_year_partitions(spark, odd):
+    from spendlens.jobs.common import JAN_2020
+    from spendlens.sources.wallet import WalletTables
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    loading.load_fact(spark, table_path(odd, "fact_transaction"), f"{out}/fact")
+    w = WalletTables(spark, odd, fact_path=f"{out}/fact", unique=True)
+    df = w.fact([JAN_2020])
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "year" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert df.count() == spark.read.parquet(table_path(odd, "fact_transaction")).filter(
+        (F.col("transaction_time") >= F.lit("2020-01-01").cast("timestamp_ntz"))
+        & (F.col("transaction_time") < F.lit("2020-02-01").cast("timestamp_ntz"))).distinct().count()

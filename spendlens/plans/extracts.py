@@ -1,8 +1,8 @@
 """Row extracts and audiences: enriched transactions, scenario and channel slices, unmapped rows,
 follow-up audiences and benchmark columns.
 
-Dimension lookups are broadcast hash joins; audience filters are semi joins on customer, which
-adaptive execution splits when one customer dominates.
+Dimension lookups are broadcast hash joins; audience filters are semi joins on customer, salted
+for customers that hold a large share of the rows (``operators.skew``).
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.text import ci_equals
+from spendlens.operators.skew import salted_join
 from spendlens.operators.star import is_promoted, lookup, restrict
 from spendlens.plans.reliability import success_statuses
 from spendlens.sources.wallet import FACT_COLUMNS, distinct_rows
@@ -104,7 +105,7 @@ def tx_across_periods(eligible: DataFrame) -> DataFrame:
 def audience_carryover(seed: DataFrame, later: DataFrame) -> DataFrame:
     """Seed rows plus later rows of the seed's customers."""
     customers = seed.select("customer_id").distinct()
-    followed = later.join(customers, "customer_id", "left_semi")
+    followed = salted_join(later, customers, "customer_id", "left_semi")
     return seed.select(*ELIGIBLE_OUTPUT).unionByName(followed.select(*ELIGIBLE_OUTPUT))
 
 
@@ -127,7 +128,7 @@ def promoted_customers(tx: DataFrame, scenario: DataFrame, sub_category: str = "
 def audience_followup(seed_customers: DataFrame, later: DataFrame, unique: bool = False) -> DataFrame:
     """Unpromoted later rows (promotion id '0') of the seed customers, all fact columns."""
     rows = later.filter(F.col("promotion_id") == F.lit("0")).select(*FACT_COLUMNS)
-    rows = rows.join(seed_customers, "customer_id", "left_semi").select(*FACT_COLUMNS)
+    rows = salted_join(rows, seed_customers, "customer_id", "left_semi").select(*FACT_COLUMNS)
     return distinct_rows(rows, unique)
 
 

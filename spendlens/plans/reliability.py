@@ -9,12 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import week_of_year
 from spendlens.functions.numbers import percent_text, ratio
 from spendlens.functions.text import ci, ci_equals, like
 from spendlens.operators.ranking import top_fraction
+from spendlens.operators.skew import salted_join
 from spendlens.operators.star import is_promoted, lookup, restrict
 from spendlens.sources.wallet import distinct_rows
 
@@ -122,7 +124,6 @@ def failure_worst_months(tx: DataFrame, n: int = 3, unique: bool = False) -> Dat
            .groupBy(F.year("transaction_time").alias("year"), F.month("transaction_time").alias("month"))
            .agg(F.count(F.lit(1)).alias("number_failed_trans")))
     # At most 12 rows per year reach these windows.
-    from pyspark.sql import Window as W
     cut = W.partitionBy("year").orderBy(F.col("number_failed_trans").desc(), F.col("month").asc())
     kept = per.withColumn("_rn", F.row_number().over(cut)).filter(F.col("_rn") <= n).drop("_rn")
     ranked = W.partitionBy("year").orderBy(F.col("number_failed_trans").desc())
@@ -184,8 +185,9 @@ def failure_before_first_topup(tx: DataFrame, scenario: DataFrame, topup_type: s
     topups = restrict(rows.filter(F.col("status_id") == 1), scenario, "scenario_id",
                       ci_equals("transaction_type", topup_type))
     first = topups.groupBy("customer_id").agg(F.min("transaction_time").alias("_first_topup"))
-    failed = rows.filter(F.col("status_id") != 1).select("customer_id", "transaction_time")
-    joined = failed.join(first, "customer_id", "left")
+    failed = rows.filter(F.col("status_id") != 1).select("transaction_id", "customer_id", "transaction_time")
+    # A customer holding a large share of the failures is spread over several tasks.
+    joined = salted_join(failed, first, "customer_id", "left")
     out = joined.agg(
         F.count(F.when(F.col("transaction_time") < F.col("_first_topup"), 1)).alias("failed_before_topup"),
         F.count(F.lit(1)).alias("total_failed"))

@@ -66,6 +66,21 @@ GROUP BY 1, 2
 """
 
 
+def success_rate_by_platform_weekly(spark: SparkSession, base: str) -> DataFrame:
+    """Success ratio per Sunday-based week and platform of 2020 (platform ids compared ignoring case)."""
+    w = WalletTables(spark, base)
+    return plan.success_rate_over_time(w.fact([YEAR_2020]), w.scenario, "platform_id", "week", w.unique)
+
+
+SUCCESS_RATE_BY_PLATFORM_WEEKLY_SQL = f"""
+SELECT {week_sql('f.transaction_time')} AS week_number, upper(rtrim(f.platform_id)) AS platform_id,
+       count(*) AS total_trans, count(CASE WHEN f.status_id = 1 THEN 1 END) AS success_trans,
+       count(CASE WHEN f.status_id = 1 THEN 1 END) * 1.0 / count(*) AS success_rate
+FROM {F_2020} f
+GROUP BY 1, 2
+"""
+
+
 def success_rate_by_promotion(spark: SparkSession, base: str) -> DataFrame:
     """Success ratio of 2020 payments with and without a promotion."""
     w = WalletTables(spark, base)

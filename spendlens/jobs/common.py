@@ -1,4 +1,5 @@
-"""Shared constants of the ready-made reports: the periods and labels they slice by."""
+"""Shared pieces of the ready-made reports: the periods they slice by and the DuckDB fragments their
+SQL statements reuse."""
 
 from __future__ import annotations
 

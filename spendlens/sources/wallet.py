@@ -62,7 +62,7 @@ DIM_SCHEMAS = {
 # Dimensions are lookup lists of a few dozen rows; anything past this bound is not broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
 
-_checked_sizes: dict[str, int] = {}
+_checked_sizes: dict[tuple[str, int], int] = {}
 
 
 def _as_datetime(value) -> _dt.datetime:
@@ -89,10 +89,12 @@ def table_path(base: str, name: str) -> str:
 
 
 def bounded_broadcast(df: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows, checked once per ``key``."""
-    if key not in _checked_sizes:
-        _checked_sizes[key] = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if _checked_sizes[key] <= max_rows else df
+    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows, checked once per ``key`` and
+    bound (the count stops at ``max_rows + 1``, so it is only valid for that bound)."""
+    memo = (key, max_rows)
+    if memo not in _checked_sizes:
+        _checked_sizes[memo] = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if _checked_sizes[memo] <= max_rows else df
 
 
 class WalletTables:

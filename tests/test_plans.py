@@ -69,3 +69,24 @@ def test_no_global_window_over_rows(plans):
 def test_top_n_per_group_is_limited_before_the_shuffle(plans):
     for name in ("customer_top_per_month", "failure_worst_months"):
         assert plans[name].count("WindowGroupLimit") >= 2, name
+
+
+def test_dimension_over_the_bound_is_not_broadcast(spark, sf001):
+    from spendlens.jobs.common import JAN_2020
+    from spendlens.plans import reliability as plan
+    from spendlens.sources.wallet import WalletTables
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        w = WalletTables(spark, sf001, max_broadcast_rows=5)  # every dimension here has more rows
+        text = plan_text(plan.success_rate_matched(w.fact([JAN_2020]), w.scenario, w.status, w.unique))
+        assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+        small = WalletTables(spark, sf001)
+        text = plan_text(plan.success_rate_matched(small.fact([JAN_2020]), small.scenario, small.status))
+        assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)

@@ -127,7 +127,7 @@ def remove_repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
     bits = sketch.sketch_bits(docs, sample)
-    counted = sketch.repeated_cells(docs, lambda part: _sampled(part, run, sample), bits)
+    counted = sketch.repeated_cells(docs.select("text"), sketch.of_texts(lambda part: _sampled(part, run, sample)), bits)
     bitmap = docs.sparkSession.sparkContext.broadcast(counted)
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

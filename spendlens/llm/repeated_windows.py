@@ -77,7 +77,7 @@ def remove_repeated_windows(docs: DataFrame, length: int = 20) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
     bits = sketch.sketch_bits(docs, 6)
-    bitmap = docs.sparkSession.sparkContext.broadcast(sketch.repeated_cells(docs, lambda part: _run_hashes(part, run), bits))
+    bitmap = docs.sparkSession.sparkContext.broadcast(sketch.repeated_cells(docs.select("text"), sketch.of_texts(lambda part: _run_hashes(part, run)), bits))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -30,15 +30,20 @@ def cells(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def repeated_cells(docs: DataFrame, hashes_of: Callable[[TextSlice], np.ndarray], bits: int) -> np.ndarray:
-    """Packed bitmap of the cells that more than one hash of column `text` fell into."""
+def of_texts(hashes_of: Callable[[TextSlice], np.ndarray]) -> Callable[[pa.RecordBatch], Iterator[np.ndarray]]:
+    """Hashes of column `text`, slice by slice."""
+    return lambda batch: map(hashes_of, slices(batch.column("text")))
+
+
+def repeated_cells(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int) -> np.ndarray:
+    """Packed bitmap of the cells that more than one hash of the rows fell into."""
     block = min(_BLOCK, 1 << bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, again = np.zeros((2, 1 << bits), bool)
         for batch in batches:
-            for part in slices(batch.column("text")):
-                found = np.sort(cells(hashes_of(part), bits))
+            for hashes in hashes_of(batch):
+                found = np.sort(cells(hashes, bits))
                 same = found[1:] == found[:-1]
                 again[found[1:][same]] = True
                 again[found[once[found]]] = True
@@ -62,7 +67,7 @@ def repeated_cells(docs: DataFrame, hashes_of: Callable[[TextSlice], np.ndarray]
                 [pa.array(list(merged)), pa.array([again.tobytes() for _, again in merged.values()])], ["block", "again"]
             )
 
-    parts = docs.select("text").mapInArrow(count, "block long, once binary, again binary")
+    parts = rows.mapInArrow(count, "block long, once binary, again binary")
     bitmap = np.zeros((1 << bits) // 8, np.uint8)
     for row in parts.repartition("block").mapInArrow(merge, "block long, again binary").toLocalIterator():
         at = row["block"] * block // 8
@@ -74,3 +79,31 @@ def may_repeat(bitmap: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
     """False for hashes that certainly occur once."""
     at = cells(hashes, bits)
     return (bitmap[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
+
+
+def frequencies(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int = LEAST_BITS) -> np.ndarray:
+    """How many hashes fell into each of 2**bits cells; common hashes stand out however large the corpus."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << bits, np.int64)
+        for batch in batches:
+            for hashes in hashes_of(batch):
+                total += np.bincount(cells(hashes, bits), minlength=1 << bits)
+        for k, part in enumerate(np.split(total, 64)):
+            if part.any():
+                yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([part.astype(np.uint32 if part.max() < 2**32 else np.int64).tobytes()])], ["block", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                wide = np.frombuffer(counts, np.uint32 if len(counts) == 4 * (1 << bits) // 64 else np.int64).astype(np.int64)
+                totals[k] = totals[k] + wide if k in totals else wide
+        if totals:
+            yield pa.RecordBatch.from_arrays([pa.array(list(totals)), pa.array([x.tobytes() for x in totals.values()])], ["block", "counts"])
+
+    table = np.zeros((64, (1 << bits) // 64), np.int64)
+    parts = rows.mapInArrow(count, "block long, counts binary").repartition("block").mapInArrow(add, "block long, counts binary")
+    for row in parts.toLocalIterator():
+        table[row["block"]] = np.frombuffer(row["counts"], np.int64)
+    return table.ravel()

@@ -186,7 +186,8 @@ def _read(folder: str, blocks: DataFrame) -> DataFrame:
 
 def read_archive(archive: Archive) -> DataFrame:
     """Every record, read block by block; payload is null for revisits."""
-    return _read(archive.folder, archive.directory.repartition("file", "start"))
+    tasks = int(archive.directory.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _read(archive.folder, archive.directory.repartition(tasks, "file", "start"))
 
 
 def look_up(archive: Archive, urls: list[str]) -> DataFrame:

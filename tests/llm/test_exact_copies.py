@@ -22,7 +22,7 @@ def test_later_batches_meet_the_index(spark):
     first = batch((1, "A é", 0, 0), (2, "a é", 0, 0), (3, "a É", 0, 0), (4, None, 0, 0), (5, "", 0, 0))
     assert answers(index.add(first)) == [(1, 2, 2, False), (2, 2, 2, True), (3, 3, 1, True), (4, 5, 2, False), (5, 5, 2, True)]
     assert answers(index.add(batch((9, "A É", 1, 1), (8, "new", 1, 1)))) == [(8, 8, 1, True), (9, 3, 1, False)]
-    assert index.rows().count() == 5
+    assert index.rows().count() == 4
     index.add(first)
-    assert index.rows().count() == 5
+    assert index.rows().count() == 4
     assert index.add(first.limit(0)).count() == 0

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from spendlens.session import persist_table
 
+#: Edges that a task contracts in memory.
+TASK_EDGES = 500_000
+
 
 class Forest:
     """Union-find over integer nodes; the smallest node of a set is its root."""
@@ -48,9 +51,10 @@ def components(edges: DataFrame) -> DataFrame:
     the roots that a node has in several partitions, and replaces roots by their own roots. A node has at
     most one row per partition, so no group grows with its component.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    edges = persist_table(edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")), "edges")
     while True:
-        stars = persist_table(edges.hint("rebalance").mapInArrow(_contract, "node long, root long"), "components")
+        tasks = 1 + edges.count() // TASK_EDGES
+        stars = persist_table(edges.coalesce(tasks).mapInArrow(_contract, "node long, root long"), "components")
         least = stars.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("other"))
         up = least.select(F.col("node").alias("root"), F.col("root").alias("top"))
         open_ = least.where("root <> other").limit(1).count() or stars.join(up, "root", "left_semi").limit(1).count()
@@ -60,3 +64,4 @@ def components(edges: DataFrame) -> DataFrame:
         links = links.select(F.explode(F.array(F.struct("node", F.col("least").alias("root")), F.struct(F.col("root").alias("node"), F.col("least").alias("root")))).alias("e")).select("e.*")
         jumped = links.join(up, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
         edges = jumped.union(up.select(F.col("root").alias("node"), F.col("top").alias("root"))).where("node <> root").distinct()
+        edges = persist_table(edges, "edges")

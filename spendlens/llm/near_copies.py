@@ -204,6 +204,16 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
                 good.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(good, pa.bool_()))
 
+    row_hashes = lambda batch: [np.repeat(mix(c.to_numpy().view(np.uint64)), 2) for c in batch.columns]
+    bits = int(np.clip(np.ceil(np.log2(16 * pairs.count() + 1)), sketch.LEAST_BITS, sketch.MOST_BITS))
+    bitmap = docs.sparkSession.sparkContext.broadcast(sketch.repeated_cells(pairs.select("a", "b"), row_hashes, bits))
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Leave out most texts that are in no pair, before the shuffle."""
+        for batch in batches:
+            yield batch.filter(pa.array(sketch.may_repeat(bitmap.value, mix(batch.column("row").to_numpy().view(np.uint64)), bits)))
+
+    docs = docs.mapInArrow(wanted, "row long, text string")
     sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("row")).join(docs, "row")
     both = sides.groupBy("a", "b").agg(F.collect_list(F.struct("row", "text")).alias("texts"))
     return both.mapInArrow(verify, "a long, b long")

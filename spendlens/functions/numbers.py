@@ -13,8 +13,8 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def int_div(a: Column, b: Column) -> Column:
-    """Integer division truncated toward zero, exact on ``long`` operands."""
-    return ((a - a % b) / b).cast("long")
+    """Integer division truncated toward zero, exact on whole operands; NULL when ``b`` is zero."""
+    return F.call_function("div", a, F.nullif(b, F.lit(0)))
 
 
 def percent_text(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
@@ -23,8 +23,8 @@ def percent_text(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     Computed in exact integer arithmetic: hundredths of a percent are ``(20000 n + d) div 2d``.
     NULL when the denominator is zero or NULL. Meant for counts, so ``n >= 0``.
     """
-    n = _col(numerator).cast("long")
-    d = _col(denominator).cast("long")
+    n = _col(numerator).cast("decimal(20,0)")
+    d = _col(denominator).cast("decimal(20,0)")
     hundredths = int_div(n * 20000 + d, d * 2)
     text = F.concat(
         int_div(hundredths, F.lit(100).cast("long")).cast("string"), F.lit("."),

@@ -66,7 +66,7 @@ def right(c: ColumnOrName, n: int) -> Column:
 
 def char_index(needle: str, c: ColumnOrName) -> Column:
     """``CHARINDEX(needle, s)``: 1-based position ignoring case, 0 when absent."""
-    return F.instr(F.lower(_col(c)), needle.lower())
+    return F.instr(F.collate(_col(c), "UTF8_LCASE"), needle)
 
 
 def substring(c: ColumnOrName, start: int, length: int) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_FRACTION = 0.001
-DEFAULT_SALTS = 32
 
 
 def hot_keys(big: DataFrame, key: str, fraction: float = DEFAULT_FRACTION) -> DataFrame:
@@ -25,12 +24,13 @@ def hot_keys(big: DataFrame, key: str, fraction: float = DEFAULT_FRACTION) -> Da
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "left", salt_by: str = "transaction_id",
-                fraction: float = DEFAULT_FRACTION, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """``big.join(small, key, how)`` with the rows of hot keys spread over ``salts`` tasks.
+                fraction: float = DEFAULT_FRACTION, salts: int | None = None) -> DataFrame:
+    """``big.join(small, key, how)`` with the rows of hot keys spread over ``salts`` tasks, by default one per shuffle partition.
 
     ``small`` must hold at most one row per key (a per-key table), so copying it per salt does not
     change the result. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
+    salts = salts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = F.broadcast(hot_keys(big, key, fraction))
     salted_big = (big.join(hot, key, "left")
                   .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(salt_by), F.lit(salts)))

@@ -37,6 +37,8 @@ def conform(raw: DataFrame, schema: T.StructType) -> DataFrame:
             cast = src.try_cast(field.dataType)
             cols.append(cast.alias(field.name))
             misfit = misfit | (src.isNotNull() & cast.isNull())
+            if all(isinstance(t, T.NumericType) for t in (raw.schema[field.name].dataType, field.dataType)):
+                misfit = misfit | F.coalesce(cast != src, F.lit(False))
     return raw.select(*cols, misfit.alias("_misfit"))
 
 

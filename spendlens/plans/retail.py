@@ -49,7 +49,7 @@ def retail_product_search(product: DataFrame, pattern: str = "BK-%[^T]-[0-9][0-9
 
 def retail_never_ordered(product: DataFrame, detail: DataFrame, min_number_length: int = 8) -> DataFrame:
     """HL or Mountain products with long numbers that appear in no order line (``NOT IN`` rules)."""
-    cond = (X.like("Name", "%HL%") | X.like("Name", "%mountain%")) & (X.text_length("ProductNumber") >= min_number_length)
+    cond = (X.like("Name", "%HL%") | X.like("Name", "%mountain%")) & (F.length("ProductNumber") >= min_number_length)
     candidates = product.filter(cond).select("ProductID", "ProductNumber", "Name", "ListPrice")
     return not_in(candidates, "ProductID", detail, "ProductID")
 

@@ -78,16 +78,15 @@ def tier(rank_col: str):
     return (F.when(r > 0.75, 4).when(r > 0.5, 3).when(r > 0.25, 2).otherwise(1)).cast("int")
 
 
-def rfm_scores(metrics: DataFrame, checkpoint: bool = False, customers: int | None = None) -> DataFrame:
+def rfm_scores(metrics: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Percent ranks (recency ascending, frequency and monetary descending), tiers and the score.
 
-    ``customers``, the metrics' row count when the caller already knows it, lets a small table be
-    ranked by Spark's own window.
+    With ``checkpoint``, the metrics are written once and read back for each rank.
     """
     if checkpoint:
         metrics = persist_table(metrics, "rfm_metrics")
     ranked = percent_ranks(metrics, [("recency", "r_rank", False), ("frequency", "f_rank", True),
-                                     ("monetary", "m_rank", True)], known_rows=customers)
+                                     ("monetary", "m_rank", True)])
     ranked = ranked.select("customer_id", "recency", "frequency", "monetary", "r_rank", "f_rank", "m_rank")
     tiers = ranked.withColumns({"r_tier": tier("r_rank"), "f_tier": tier("f_rank"), "m_tier": tier("m_rank")})
     return tiers.withColumn("rfm_score", F.concat_ws("", "r_tier", "f_tier", "m_tier"))

@@ -29,13 +29,16 @@ from spendlens.sources.wallet import FACT_COLUMNS, FACT_REQUIRED, FACT_SCHEMA
 
 def stream_glob(path: str) -> str:
     """A source pattern matching a table stored either as one file or as a folder of files."""
-    return path.rstrip("/") + "*"
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def _existing_ids(spark: SparkSession, target: str, years: list[int], low: int, high: int) -> DataFrame | None:
     try:
         table = spark.read.parquet(target)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     in_range = F.col("year").isin(years) & F.col("transaction_id").between(low, high)
     return table.filter(in_range).select("transaction_id")

@@ -123,3 +123,13 @@ def test_truncating_mean_and_growth(spark):
     row = one(spark, N.truncating_mean(F.lit(7), F.lit(2)), N.truncating_mean(F.lit(3), F.lit(0)),
               N.growth_percent(F.lit(150), F.lit(100)), N.growth_percent(F.lit(1), F.lit(0)))
     assert tuple(row) == (3, None, 50.0, None)
+
+
+def test_percent_text_of_huge_counts(spark):
+    cases = [(917506589393, 930060279149, "98.65%"), (10**12, 10**12, "100.00%"), (333333333333333, 10**15, "33.33%")]
+    for n, d, expected in cases:
+        assert one(spark, N.percent_text(F.lit(n), F.lit(d)))[0] == expected
+
+
+def test_position_counts_characters_of_the_original(spark):
+    assert one(spark, X.char_index("b", F.lit("İb")), X.char_index("b", F.lit("xB")), X.char_index("b", F.lit("x"))) == (2, 2, 0)

@@ -120,3 +120,14 @@ def test_loaded_table_prunes_year_partitions(spark, odd):
     assert df.count() == spark.read.parquet(table_path(odd, "fact_transaction")).filter(
         (F.col("transaction_time") >= F.lit("2020-01-01").cast("timestamp_ntz"))
         & (F.col("transaction_time") < F.lit("2020-02-01").cast("timestamp_ntz"))).distinct().count()
+
+
+def test_fractions_in_whole_number_columns_are_quarantined(spark):
+    from pyspark.sql import types as T
+
+    from spendlens.plans.loading import split_valid
+
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    valid, bad = split_valid(spark.createDataFrame([(1.0,), (1.5,)], "id double"), schema, ["id"])
+    assert [r["id"] for r in valid.collect()] == [1]
+    assert [r["reason"] for r in bad.collect()] == ["type"]

@@ -91,10 +91,9 @@ def test_group_row_number_null_and_date_groups(spark):
         assert got.columns == df.columns + ["rn"]
 
 
-def test_counted_small_table_takes_the_window_and_agrees(spark):
-    df = _values(spark)
-    specs = [("v", "a", False), ("v", "d", True)]
-    small = {r["id"]: (r["a"], r["d"]) for r in R.percent_ranks(df, specs, known_rows=df.count()).collect()}
-    wide = {r["id"]: (r["a"], r["d"]) for r in R.percent_ranks(df, specs, n_buckets=5).collect()}
-    assert small.keys() == wide.keys()
-    assert all(abs(small[k][0] - wide[k][0]) < 1e-12 and abs(small[k][1] - wide[k][1]) < 1e-12 for k in small)
+def test_percent_ranks_equal_the_window_with_half_the_rows_tied(spark):
+    df = spark.range(400).withColumn("v", F.when(F.col("id") % 2 == 0, 1).otherwise(F.col("id")))
+    got = R.percent_ranks(df, [("v", "a", False), ("v", "d", True)], n_buckets=5)
+    native = df.select("id", F.percent_rank().over(W.orderBy("v")).alias("x"), F.percent_rank().over(W.orderBy(F.desc("v"))).alias("y"))
+    rows = got.join(native, "id").collect()
+    assert len(rows) == 400 and all(abs(r["a"] - r["x"]) < 1e-12 and abs(r["d"] - r["y"]) < 1e-12 for r in rows)

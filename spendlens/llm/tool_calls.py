@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.operators.skew import salted_join
 from spendlens.session import persist_table
 
 _TYPES = {
@@ -53,15 +54,27 @@ def _message(call: dict, schemas: dict[str, dict]) -> tuple[list[str], str]:
 
 
 def _positions(calls: DataFrame) -> DataFrame:
-    """`conv_id`, `call_id` and `position`: 0 for calls that wait for none, else one more than the last they wait for."""
+    """`conv_id`, `call_id` and `position`: sorted by position and turn, every call follows those it waits for.
+
+    Where calls wait only for calls of earlier turns, turns are such an order already and all positions are 0.
+    Only other conversations are ordered in rounds, one for each link of their longest chain: there calls that
+    wait for none have position 0, and others one more than the last they wait for.
+    """
     key = ["conv_id", "call_id"]
-    nodes = calls.select(key).where("conv_id is not null and call_id is not null").distinct()
-    waits = calls.select(*key, F.explode("after").alias("before")).where("before is not null").distinct()
-    waits = persist_table(waits.join(nodes.toDF("conv_id", "before"), ["conv_id", "before"], "left_semi"), "waits")
-    left, position, done = persist_table(nodes, "open"), 0, []
+    known = calls.where("conv_id is not null and call_id is not null")
+    nodes = known.groupBy(key).agg(F.max(F.coalesce("turn", F.lit(2**63 - 1))).alias("last"))
+    waits = known.select(*key, "turn", F.explode("after").alias("before")).where("before is not null")
+    waits = waits.groupBy(*key, "before").agg(F.min(F.coalesce("turn", F.lit(-(2**63)))).alias("first"))
+    waits = waits.join(nodes.toDF("conv_id", "before", "last"), ["conv_id", "before"])
+    waits = persist_table(waits.select(*key, "before", (F.col("last") >= F.col("first")).alias("late")), "waits")
+    tangled = waits.where("late").select("conv_id", "late").distinct()
+    nodes = persist_table(salted_join(nodes.select(key), tangled, "conv_id", salt_by="call_id"), "calls")
+    done = [nodes.where("late is null").select(*key, F.lit(0).alias("position"))]
+    left, position = nodes.where("late").select(key), 0
+    waits = waits.drop("late").join(left, key, "left_semi")
     while True:
         ready = persist_table(left.join(waits, key, "left_anti"), "ready")
-        if not ready.limit(1).count():
+        if ready.isEmpty():
             break
         done.append(ready.withColumn("position", F.lit(position)))
         left = persist_table(left.join(ready, key, "left_anti"), "open")

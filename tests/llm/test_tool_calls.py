@@ -23,6 +23,15 @@ def test_links_orders_and_validates(spark):
     assert got[None, None][0] is None
 
 
+def test_turns_are_the_order_of_a_long_chat(spark):
+    calls = [(1, t, str(t), "add", '{"x": 1}', [str(t - 1)], None) for t in range(300)]
+    calls += [(2, 3, "a", "add", '{"x": 1}', ["b"], None), (2, 3, "b", "add", '{"x": 1}', [], None), (3, None, "a", "add", '{"x": 1}', ["b"], None), (3, 1, "b", "add", '{"x": 1}', [], None)]
+    rows = format_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame([], RESULTS), SCHEMAS).collect()
+    assert len(rows) == 304
+    assert {r.position for r in rows if r.conv_id == 1} == {0}
+    assert {(r.conv_id, r.call_id): r.position for r in rows if r.conv_id > 1} == {(2, "a"): 1, (2, "b"): 0, (3, "a"): 1, (3, "b"): 0}
+
+
 def test_empty_tables(spark):
     none = format_tool_calls(spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS), SCHEMAS)
     assert none.count() == 0

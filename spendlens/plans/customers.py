@@ -36,7 +36,7 @@ def _payments(tx: DataFrame, scenario: DataFrame, status: DataFrame | None, tran
         rows = rows.join(success_statuses(status).drop("is_success"), "status_id", "left_semi")
     rows = restrict(rows, scenario, "scenario_id", ci_equals("transaction_type", transaction_type),
                     columns=["transaction_type", "category"])
-    return distinct_rows(rows, unique)
+    return distinct_rows(rows.drop("status_id"), unique)
 
 
 def customer_profile(tx: DataFrame, scenario: DataFrame, status: DataFrame, transaction_type: str = "payment",
@@ -171,30 +171,26 @@ def describe_distribution(values: DataFrame, column: str = "number_trans") -> Da
     variance and standard deviation of one numeric column.
 
     Percentiles are read from the distributed value positions: the value at 0-based position
-    ``q (n - 1)`` interpolates the values at its floor and ceiling, each found by a range match of
-    the few target positions against the per-value position intervals.
+    ``q (n - 1)`` interpolates the values at its floor and ceiling. One pass over the positions finds
+    them all, as the positions are only compared with the one-row count.
     """
     stats = values.agg(F.count(column).alias("n"), F.avg(column).alias("mean"),
                        F.min(column).cast("long").alias("min_value"), F.max(column).cast("long").alias("max_value"),
                        F.var_samp(column).alias("variance"), F.stddev_samp(column).alias("stddev"))
     present = values.filter(F.col(column).isNotNull()).select(column)
-    positions = value_positions(present, column)
-    spark = values.sparkSession
-    targets = spark.createDataFrame([(q,) for q in QUANTILES], "q double")
-    targets = targets.crossJoin(stats.select("n")).select(
-        "q", (F.col("q") * (F.col("n") - 1)).alias("_at"))
-    targets = targets.select("q", "_at", F.floor("_at").alias("_lo"), F.ceil("_at").alias("_hi"))
-    lo = positions.alias("lo")
-    hi = positions.alias("hi")
-    t = F.broadcast(targets).alias("t")
-    matched = (t.join(lo, (F.col("t._lo") >= F.col("lo._before")) & (F.col("t._lo") < F.col("lo._before") + F.col("lo._ties")))
-               .join(hi, (F.col("t._hi") >= F.col("hi._before")) & (F.col("t._hi") < F.col("hi._before") + F.col("hi._ties"))))
-    frac = F.col("t._at") - F.col("t._lo")
-    value = F.col(f"lo.{column}").cast("double") + (F.col(f"hi.{column}").cast("double") - F.col(f"lo.{column}").cast("double")) * frac
-    picked = matched.select(F.col("t.q").alias("q"), value.alias("v"))
-    row = picked.groupBy().agg(*[F.max(F.when(F.col("q") == q, F.col("v"))).alias(name)
-                                for q, name in zip(QUANTILES, ("p25", "median", "p75", "p90"))])
-    out = stats.crossJoin(row)
+    positions = value_positions(present, column).crossJoin(F.broadcast(stats.select(F.col("n").alias("_n"))))
+
+    def value_at(position):
+        inside = (position >= F.col("_before")) & (position < F.col("_before") + F.col("_ties"))
+        return F.max(F.when(inside, F.col(column).cast("double")))
+
+    def percentile(q: float):
+        at = F.lit(q) * (F.col("_n") - 1)
+        low, high = value_at(F.floor(at)), value_at(F.ceil(at))
+        return low + (high - low) * F.max(at - F.floor(at))
+
+    row = positions.agg(*[percentile(q).alias(name) for q, name in zip(QUANTILES, ("p25", "median", "p75", "p90"))])
+    out = stats.crossJoin(F.broadcast(row))
     return out.select("n", F.col("mean").cast("double").alias("mean"), "min_value", "max_value", "median",
                       "p25", "p75", "p90", "variance", "stddev")
 

@@ -46,7 +46,7 @@ def tx_by_scenario(tx: DataFrame, scenario: DataFrame, channel: DataFrame, slice
     Slices: ``non_payment`` (type other than payment), ``known_type`` (any matched type) and
     ``shopping_bank`` (Shopping paid from a bank account, which fills ``payment_method``).
     """
-    rows = distinct_rows(tx.select("transaction_id", "customer_id", "scenario_id", "payment_channel_id"), unique)
+    rows = tx.select("transaction_id", "customer_id", "scenario_id", "payment_channel_id")
     if slice_name == "non_payment":
         condition = ~ci_equals("transaction_type", "payment")
     elif slice_name == "known_type":
@@ -63,7 +63,7 @@ def tx_by_scenario(tx: DataFrame, scenario: DataFrame, channel: DataFrame, slice
                         text_key=False, columns=["payment_method"])
     else:
         rows = rows.withColumn("payment_method", F.lit(None).cast("string"))
-    return rows.select(*SCENARIO_OUTPUT)
+    return distinct_rows(rows, unique).select(*SCENARIO_OUTPUT)
 
 
 def tx_by_channel_platform(tx: DataFrame, channel: DataFrame, status: DataFrame, platform: DataFrame,

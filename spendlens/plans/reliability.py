@@ -63,17 +63,17 @@ def success_rate_over_time(tx: DataFrame, scenario: DataFrame, dimension: str =
     (compared ignoring case, reported in upper case) or ``payment_channel_id``; ``grain`` is
     ``month`` or ``week`` (Sunday weeks, 1 January in week 1).
     """
-    cols = ["transaction_id", "scenario_id", "platform_id", "payment_channel_id", "status_id", "transaction_time"]
-    rows = distinct_rows(tx.select(*cols), unique)
+    source = "scenario_id" if dimension == "transaction_type" else dimension
+    if source not in ("scenario_id", "platform_id", "payment_channel_id"):
+        raise ValueError(f"unknown dimension {dimension}")
+    rows = distinct_rows(tx.select("transaction_id", source, "status_id", "transaction_time"), unique)
     if dimension == "transaction_type":
         rows = lookup(rows, scenario, "scenario_id", columns=["transaction_type"])
         key = F.col("transaction_type")
     elif dimension == "platform_id":
         key = F.upper(F.rtrim("platform_id"))
-    elif dimension == "payment_channel_id":
-        key = F.col("payment_channel_id")
     else:
-        raise ValueError(f"unknown dimension {dimension}")
+        key = F.col(source)
     if grain == "month":
         when = F.month("transaction_time").alias("month")
     elif grain == "week":

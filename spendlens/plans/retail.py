@@ -175,7 +175,7 @@ def retail_bulk_products(product: DataFrame, detail: DataFrame, category: DataFr
                          names: Sequence[str] = ("Road Frames", "Touring Frames")) -> DataFrame:
     """Products of the named categories with an order line above ``qty`` (semi joins, so a product
     appears once however many lines qualify)."""
-    bulk = detail.filter(F.col("OrderQty") > qty).select("ProductID")
+    bulk = detail.filter(F.col("OrderQty") > qty).select("ProductID").distinct()
     frames = category.filter(X.ci_isin("Name", names)).select("ProductCategoryID")
     rows = product.join(frames, "ProductCategoryID", "left_semi").join(bulk, "ProductID", "left_semi")
     return rows.select("ProductID", "Name", "Size", "ListPrice", "ProductCategoryID")

@@ -90,3 +90,15 @@ def test_dimension_over_the_bound_is_not_broadcast(spark, sf001):
     finally:
         for k, v in previous.items():
             spark.conf.set(k, v)
+
+
+def test_distribution_compares_positions_in_one_pass(spark, sf001):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        assert "CartesianProduct" not in plan_text(customers.describe_distribution(spark, sf001))
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)

@@ -69,7 +69,7 @@ def repeated_cells(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterat
 
     parts = rows.mapInArrow(count, "block long, once binary, again binary")
     bitmap = np.zeros((1 << bits) // 8, np.uint8)
-    for row in parts.repartition("block").mapInArrow(merge, "block long, again binary").toLocalIterator():
+    for row in parts.repartition("block").mapInArrow(merge, "block long, again binary").collect():
         at = row["block"] * block // 8
         bitmap[at : at + block // 8] = np.frombuffer(row["again"], np.uint8)
     return bitmap
@@ -104,6 +104,6 @@ def frequencies(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[
 
     table = np.zeros((64, (1 << bits) // 64), np.int64)
     parts = rows.mapInArrow(count, "block long, counts binary").repartition("block").mapInArrow(add, "block long, counts binary")
-    for row in parts.toLocalIterator():
+    for row in parts.collect():
         table[row["block"]] = np.frombuffer(row["counts"], np.int64)
     return table.ravel()

@@ -105,6 +105,20 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(profile, "doc_id long, row long, n long, sum1 long, sum2 long, tokens array<long>, orders binary, parity binary")
 
 
+def _sized_tokens(batch: pa.RecordBatch, percent: int) -> list[np.ndarray]:
+    """Two hashes for each prefix token, made of the token and a range of set sizes.
+
+    Ranges overlap, so a token that two sets of similar size share has a hash in common; one that only sets
+    of other sizes hold has none, and need not be compared.
+    """
+    tokens = batch.column("tokens")
+    step = max(np.log(100 / percent), 1e-6) * (1 + 1e-9)
+    size = (np.log(np.maximum(batch.column("n").to_numpy(), 1)) / step).astype(np.uint64)
+    size = np.repeat(size, tokens.value_lengths().to_numpy())
+    hashes = tokens.flatten().to_numpy().view(np.uint64)
+    return [mix(hashes ^ mix(size + np.uint64(k))) for k in (0, 1)]
+
+
 class _Nodes(NamedTuple):
     """The documents of a task; parity sketches by size, each folded to half its size too."""
 
@@ -233,18 +247,18 @@ def group_near_copies(docs: DataFrame, size: int = 3, percent: int = 90) -> Data
     same = ["n", "sum1", "sum2"]
     sets = persist_table(profiles.where("n > 0").groupBy(same).agg(F.min("row").alias("row"), F.min("doc_id").alias("least")), "sets")
     nodes = profiles.select("row", "n", "tokens", "orders", "parity").join(sets.select("row"), "row", "left_semi").dropDuplicates(["row"])
+    nodes = persist_table(nodes, "nodes")
 
-    token_hashes = lambda batch: [batch.column(0).flatten().to_numpy().view(np.uint64)]
     total = nodes.agg(F.sum(F.size("tokens"))).first()[0] or 1
-    bits = int(np.clip(np.ceil(np.log2(4 * total)), sketch.LEAST_BITS, sketch.MOST_BITS))
-    counted = sketch.repeated_cells(nodes.select("tokens"), token_hashes, bits)
+    bits = int(np.clip(np.ceil(np.log2(8 * total)), sketch.LEAST_BITS, sketch.MOST_BITS))
+    counted = sketch.repeated_cells(nodes.select("n", "tokens"), lambda batch: _sized_tokens(batch, percent), bits)
     bitmap = docs.sparkSession.sparkContext.broadcast(counted)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("tokens")
             tokens = lists.flatten().to_numpy()
-            keep = np.flatnonzero(sketch.may_repeat(bitmap.value, tokens.view(np.uint64), bits))
+            keep = np.flatnonzero(np.any([sketch.may_repeat(bitmap.value, x, bits) for x in _sized_tokens(batch, percent)], 0))
             of = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())[keep]
             for k in range(0, len(keep), 8192):
                 rest = [batch.column(c).take(pa.array(of[k : k + 8192])) for c in ("row", "part", "n", "orders", "parity")]

@@ -105,6 +105,10 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(profile, "doc_id long, row long, n long, sum1 long, sum2 long, tokens array<long>, orders binary, parity binary")
 
 
+def _tokens(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [batch.column("tokens").flatten().to_numpy().view(np.uint64)]
+
+
 def _sized_tokens(batch: pa.RecordBatch, percent: int) -> list[np.ndarray]:
     """Two hashes for each prefix token, made of the token and a range of set sizes.
 
@@ -115,8 +119,7 @@ def _sized_tokens(batch: pa.RecordBatch, percent: int) -> list[np.ndarray]:
     step = max(np.log(100 / percent), 1e-6) * (1 + 1e-9)
     size = (np.log(np.maximum(batch.column("n").to_numpy(), 1)) / step).astype(np.uint64)
     size = np.repeat(size, tokens.value_lengths().to_numpy())
-    hashes = tokens.flatten().to_numpy().view(np.uint64)
-    return [mix(hashes ^ mix(size + np.uint64(k))) for k in (0, 1)]
+    return [mix(_tokens(batch)[0] ^ mix(size + np.uint64(k))) for k in (0, 1)]
 
 
 class _Nodes(NamedTuple):
@@ -251,14 +254,26 @@ def group_near_copies(docs: DataFrame, size: int = 3, percent: int = 90) -> Data
 
     total = nodes.agg(F.sum(F.size("tokens"))).first()[0] or 1
     bits = int(np.clip(np.ceil(np.log2(8 * total)), sketch.LEAST_BITS, sketch.MOST_BITS))
-    counted = sketch.repeated_cells(nodes.select("n", "tokens"), lambda batch: _sized_tokens(batch, percent), bits)
-    bitmap = docs.sparkSession.sparkContext.broadcast(counted)
+    filters = []
+
+    def shared(batch: pa.RecordBatch) -> np.ndarray:
+        """Which prefix tokens another set may hold too, by every filter so far."""
+        keep = np.ones(len(batch.column("tokens").flatten()), bool)
+        for hashes_of, bitmap in filters:
+            keep &= np.any([sketch.may_repeat(bitmap.value, x, bits) for x in hashes_of(batch)], 0)
+        return keep
+
+    # The second sketch counts only what passed the first, so few hashes share its cells by chance.
+    for hashes_of in (_tokens, lambda batch: _sized_tokens(batch, percent)):
+        passed = lambda batch, hashes_of=hashes_of: [x[shared(batch)] for x in hashes_of(batch)]
+        counted = sketch.repeated_cells(nodes.select("n", "tokens"), passed, bits)
+        filters.append((hashes_of, docs.sparkSession.sparkContext.broadcast(counted)))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("tokens")
             tokens = lists.flatten().to_numpy()
-            keep = np.flatnonzero(np.any([sketch.may_repeat(bitmap.value, x, bits) for x in _sized_tokens(batch, percent)], 0))
+            keep = np.flatnonzero(shared(batch))
             of = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())[keep]
             for k in range(0, len(keep), 8192):
                 rest = [batch.column(c).take(pa.array(of[k : k + 8192])) for c in ("row", "part", "n", "orders", "parity")]

@@ -73,6 +73,12 @@ def _chunks(part: TextSlice) -> np.ndarray:
     return np.append(np.repeat(at[:-1], more) + CHUNK * inside, at[-1:])
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """Stable order of small non-negative keys; numpy sorts plain numbers much faster than it finds an order."""
+    bits = len(keys).bit_length()
+    return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
 def _sample(part: TextSlice, keys: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts of a slice in a row, and where each text's begin."""
     if not len(part.data):
@@ -95,7 +101,7 @@ def _sample(part: TextSlice, keys: np.ndarray, words: Vocabulary) -> tuple[np.nd
         from_, ids = fits[maybe[right]], words.ids[at[right]]
         edges.append((node[from_], node[from_] + length, ids, 1 / (10.0 + ids), byte[from_] + length))
     tail, head, ids, weight, column = map(np.concatenate, zip(*edges, strict=True))
-    order = np.lexsort((head, column))
+    order = _order(column * (int(head.max()) + 1) + head)
     tail, head, ids, weight = tail[order], head[order], ids[order], weight[order]
     bounds = np.searchsorted(column[order], np.arange(1, CHUNK + 2))
     total = np.zeros(int((size + 1).sum()))
@@ -105,7 +111,7 @@ def _sample(part: TextSlice, keys: np.ndarray, words: Vocabulary) -> tuple[np.nd
         ends = breaks(head[a:b])[:-1] if b > a else np.empty(0, np.int64)
         if len(ends):
             total[head[a:b][ends]] = np.add.reduceat(weight[a:b], ends)
-    order = np.argsort(head, kind="stable")
+    order = _order(head)
     tail, head, ids, weight = tail[order], head[order], ids[order], weight[order] / total[head[order]]
     running = np.cumsum(weight)
     firsts = breaks(head)[:-1]
@@ -115,7 +121,8 @@ def _sample(part: TextSlice, keys: np.ndarray, words: Vocabulary) -> tuple[np.nd
 
     text = np.searchsorted(part.offsets, cuts[:-1], "right") - 1
     seed = mix(keys[text].view(np.uint64) ^ mix((cuts[:-1] - part.offsets[text]).astype(np.uint64)))
-    at, alive, steps = (base + size)[chunk], np.arange(len(chunk)), []
+    # Equal chunks walk side by side, so that their searches stay in the same part of the lattice.
+    at, alive, steps = (base + size)[chunk], _order(chunk), []
     counts, step = np.zeros(len(chunk), np.int64), 0
     while len(alive):
         draw = (mix(seed[alive] + np.uint64(step)) >> np.uint64(11)).astype(np.float64) / 2**53

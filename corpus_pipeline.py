@@ -1,10 +1,11 @@
 """Prepares a text corpus for training: filters, deduplicates, decontaminates and tokenises documents.
 
 Each stage takes (spark, docs, base folder) and returns a DataFrame, which is written and read again
-before the next one. All but the last return the columns of `documents`.
+before the next one. All but the last return the columns of `documents`. They decide on rows, not on
+ids: a doc_id may be null or shared, and rows may be repeated.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm import contamination, exact_copies, near_copies, pieces, toxicity
@@ -12,28 +13,38 @@ from spendlens.llm.samples import fold
 from spendlens.session import persist_table
 
 
+def _others(docs: DataFrame) -> list[str]:
+    return [c for c in docs.columns if c != "doc_id"]
+
+
+def _one_each(docs: DataFrame, key: Column, kept: DataFrame) -> DataFrame:
+    """One row of `docs` for each `key` that is in `kept`."""
+    rows = docs.withColumn("key", key).join(kept, "key", "left_semi")
+    return rows.groupBy("key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep documents that the toxicity score does not reject."""
-    scored = toxicity.score_toxicity(docs, spark.read.parquet(f"{base}/labels.parquet"), fold(3) != 1)
-    return docs.join(scored.where("predicted = 1").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    scored = toxicity.score_toxicity(docs, spark.read.parquet(f"{base}/labels.parquet"), fold(3) != 1, keep=_others(docs))
+    return scored.where("predicted = 0").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    kept = exact_copies.new_index(spark).add(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    key = lambda digest: F.concat_ws(":", digest, F.col("doc_id").cast("string"))
+    kept = exact_copies.new_index(spark).add(docs).where("kept").select(key("text_sha256").alias("key"))
+    return _one_each(docs, key(exact_copies.text_digest()), kept)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each group of near copies: 5-word shingles, a similarity of 0.8 or more."""
-    groups = near_copies.group_near_copies(docs, 5, 80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return _one_each(docs, near_copies.row_key(), near_copies.first_of_groups(docs, 5, 80).toDF("key"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep documents without any window of benchmark text."""
-    found = contamination.find_benchmark(docs, spark.read.parquet(f"{base}/benchmark.parquet"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    found = contamination.find_benchmark(docs, spark.read.parquet(f"{base}/benchmark.parquet"), keep=_others(docs))
+    return found.where("n_hit = 0").select(docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -5,7 +5,7 @@ scanned once after the same normalisation: A-Z lower-cased, words of ASCII lette
 non-ASCII characters, everything else a separator. Matches are mapped back to the original text.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import ahocorasick
@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendlens.llm.bytescan import ALPHANUMERIC, LOWER, breaks, covered, slices, words
 
@@ -45,14 +46,14 @@ def _automaton(items: tuple[tuple[int, str], ...], length: int) -> ahocorasick.A
     return automaton
 
 
-def find_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
+def find_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = 10, keep: Sequence[str] = ()) -> DataFrame:
     """Mark the words of each document that stand in a window of `length` consecutive benchmark words.
 
     `docs` has `doc_id` (integer) and `text`, `benchmark` has `item_id` and `text`; other columns are
     ignored. An item with fewer words, but some, is one window; an item with none matches nothing.
     Returns `doc_id`, `n_words`, `n_hit`, `item_ids` (items with a window in the document, sorted as
-    strings) and `spans`, the maximal matched ranges as byte offsets in the original UTF-8. Null texts
-    have no words. Each input row gives one row, repeated ones too. Items with a null id are left out.
+    strings), `spans`, the maximal matched ranges as byte offsets in the original UTF-8, and the columns of
+    `docs` that `keep` names. Null texts have no words. Each input row gives one row, repeated ones too. Items with a null id are left out.
     The benchmark is a stated set of queries: above MOST_BENCHMARK_BYTES a ValueError asks to pass it in
     parts.
     """
@@ -82,13 +83,13 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> D
                     spans.append(_original_spans(data[a:b], hit) if matches else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()),
-                 pa.array(ids, pa.list_(pa.int64())), pa.array(spans, pa.list_(_SPAN))],
-                ["doc_id", "n_words", "n_hit", "item_ids", "spans"],
+                 pa.array(ids, pa.list_(pa.int64())), pa.array(spans, pa.list_(_SPAN)), *map(batch.column, keep)],
+                ["doc_id", "n_words", "n_hit", "item_ids", "spans", *keep],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        scan, "doc_id long, n_words long, n_hit long, item_ids array<long>, spans array<struct<first: long, last: long>>"
-    )
+    found = StructType.fromDDL("doc_id long, n_words long, n_hit long, item_ids array<long>, spans array<struct<first: long, last: long>>")
+    schema = StructType([*found, *docs.select(*keep).schema])
+    return docs.select("doc_id", "text", *(c for c in keep if c != "text")).mapInArrow(scan, schema)
 
 
 _SPAN = pa.struct([("first", pa.int64()), ("last", pa.int64())])

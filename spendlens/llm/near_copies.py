@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm import sketch
@@ -236,16 +236,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     return both.mapInArrow(verify, "a long, b long")
 
 
-def group_near_copies(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
-    """Group documents linked by a Jaccard similarity of at least `percent` percent over shingles of `size` words.
+def row_key() -> Column:
+    """A hash of `doc_id` and `text` that is never null; repeated rows share it."""
+    return F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
 
-    Takes `doc_id` (integer) and `text`; other columns are ignored. A-Z count as lower case, words end at
-    ASCII white space, and a text with fewer words than a shingle is one shingle. Returns `doc_id`,
-    `n_shingles` and `component_id`, the smallest doc_id that can be reached by links. Texts without words,
-    null ones included, have no shingles and stand alone. Repeated rows are linked; a null doc_id never
-    names a group unless no other id is there.
-    """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
+
+def _groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """`doc_id`, `row` (its row_key), `n_shingles`, `component_id` and `root`, which tells groups apart even where ids are null or shared."""
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), row_key().alias("row"))
     profiles = persist_table(_profiles(docs, size, percent), "profiles")
     same = ["n", "sum1", "sum2"]
     sets = persist_table(profiles.where("n > 0").groupBy(same).agg(F.min("row").alias("row"), F.min("doc_id").alias("least")), "sets")
@@ -294,9 +292,28 @@ def group_near_copies(docs: DataFrame, size: int = 3, percent: int = 90) -> Data
     roots = components(links).toDF("row", "root")
     groups = sets.join(roots, "row", "left").withColumn("root", F.coalesce("root", "row"))
     least = groups.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = groups.join(least, "root").select(*same, "component_id")
+    named = groups.join(least, "root").select(*same, "component_id", "root")
     found = profiles.join(named, same, "left")
-    return found.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return found.select("doc_id", "row", F.col("n").alias("n_shingles"), component.alias("component_id"), F.coalesce("root", "row").alias("root"))
+
+
+def group_near_copies(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
+    """Group documents linked by a Jaccard similarity of at least `percent` percent over shingles of `size` words.
+
+    Takes `doc_id` (integer) and `text`; other columns are ignored. A-Z count as lower case, words end at
+    ASCII white space, and a text with fewer words than a shingle is one shingle. Returns `doc_id`,
+    `n_shingles` and `component_id`, the smallest doc_id that can be reached by links. Texts without words,
+    null ones included, have no shingles and stand alone. Repeated rows are linked; a null doc_id never
+    names a group unless no other id is there.
+    """
+    return _groups(docs, size, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def first_of_groups(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
+    """The `row` (see row_key) of one document in each group of `group_near_copies`, one with the smallest doc_id."""
+    first = _groups(docs, size, percent).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return first.groupBy("root").agg(F.min("row").alias("row")).select("row")
 
 
 def near_copy_report(spark, base: str) -> DataFrame:

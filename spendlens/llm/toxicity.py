@@ -7,13 +7,14 @@ and turns the votes into a probability for each training text. A linear classifi
 probabilities and scores the whole corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from spendlens.llm.bytescan import LOWER, TextSlice, breaks, prefix_sums, BYTE_CODES, range_hashes, slices, words
 from spendlens.llm.samples import fold, training_labels
@@ -138,10 +139,11 @@ def fit_linear(votes: np.ndarray, target: np.ndarray, penalty: float = 0.1, roun
     return np.append(weights[:-2] + weights[-2], weights[-1])
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, train: Column, threshold: float = 0.7) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, train: Column, threshold: float = 0.7, keep: Sequence[str] = ()) -> DataFrame:
     """Learn from `labels` (`doc_id`, `toxic`) where `train` holds, and score every text of `docs`.
 
-    Returns `doc_id`, `score` (0 to 1, higher is more toxic) and `predicted`, 1 from the threshold on. Only
+    Returns `doc_id`, the columns of `docs` that `keep` names, `score` (0 to 1, higher is more toxic) and
+    `predicted`, 1 from the threshold on. Only
     the text counts; null and empty texts have no votes and get the lowest common score. Voters and
     classifier are fitted on at most MOST_TRAINING_ROWS rows; without labels the lexicon alone votes. Each
     input row gives one row.
@@ -170,9 +172,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, train: Column, threshold:
                 text, voter = _votes(part, voters)
                 n = len(part.offsets) - 1
                 total = np.bincount(text, weights[voter], minlength=n) + weights[-1]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(part.first, n), pa.array(1 / (1 + np.exp(-total)))], ["doc_id", "score"])
+                own = [batch.column(c).slice(part.first, n) for c in ("doc_id", *keep)]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(1 / (1 + np.exp(-total)))], ["doc_id", *keep, "score"])
 
-    scored = docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+    schema = StructType([StructField("doc_id", LongType()), *docs.select(*keep).schema, StructField("score", DoubleType())])
+    scored = docs.select("doc_id", "text", *(c for c in keep if c != "text")).mapInArrow(score, schema)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

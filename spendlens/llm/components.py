@@ -49,7 +49,7 @@ def components(edges: DataFrame) -> DataFrame:
 
     `edges` has the integer columns `a` and `b`. Each round contracts the edges within partitions, links
     the roots that a node has in several partitions, and replaces roots by their own roots. A node has at
-    most one row per partition, so no group grows with its component.
+    most one row per partition, so no group grows with its component; these rows are equal in the end.
     """
     edges = persist_table(edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")), "edges")
     while True:
@@ -59,7 +59,7 @@ def components(edges: DataFrame) -> DataFrame:
         up = least.select(F.col("node").alias("root"), F.col("root").alias("top"))
         open_ = least.where("root <> other").limit(1).count() or stars.join(up, "root", "left_semi").limit(1).count()
         if not open_:
-            return stars
+            return stars.distinct()
         links = stars.join(least.select("node", F.col("root").alias("least")), "node")
         links = links.select(F.explode(F.array(F.struct("node", F.col("least").alias("root")), F.struct(F.col("root").alias("node"), F.col("least").alias("root")))).alias("e")).select("e.*")
         jumped = links.join(up, "root", "left").select("node", F.coalesce("top", "root").alias("root"))

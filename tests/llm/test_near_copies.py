@@ -56,12 +56,19 @@ def test_empty_table(spark):
     assert group_near_copies(spark.createDataFrame([], "doc_id long, text string, n int, row int")).count() == 0
 
 
-def test_components_over_partitions(spark):
+def test_components_over_partitions(spark, monkeypatch):
+    monkeypatch.setattr("spendlens.llm.components.TASK_EDGES", 10)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        edges = [(i, i + 1) for i in range(60)] + [(100, 101), (103, 102), (101, 103), (7, 7)]
+        edges = [(i, i + 1) for i in range(60)] + [(100, 101), (103, 102), (101, 103), (7, 7)] + [(200, i) for i in range(201, 230)] * 2
         df = spark.createDataFrame(edges, "a long, b long").repartition(7)
-        got = dict(map(tuple, components(df).distinct().collect()))
+        got = sorted(map(tuple, components(df).collect()))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert got == {i: 0 for i in range(1, 61)} | {101: 100, 102: 100, 103: 100}
+    assert got == [(i, 0) for i in range(1, 61)] + [(101, 100), (102, 100), (103, 100)] + [(i, 200) for i in range(201, 230)]
+
+
+def test_components_have_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr("spendlens.llm.components.TASK_EDGES", 10)
+    df = spark.createDataFrame([(0, i) for i in range(1, 40)] * 3, "a long, b long").repartition(7)
+    assert sorted(map(tuple, components(df).collect())) == [(i, 0) for i in range(1, 40)]

@@ -6,11 +6,14 @@ row's key and the place in its text, so that a run, a retry or another partition
 
 The lattice is built on bytes: spaces stand for SentencePiece's word marks, and every byte also has a
 piece of its own, so any text can be written and comes back as it was. Texts are cut before spaces and
-after line ends, and at the latest after CHUNK bytes; pieces do not cross these cuts.
+after line ends, which no piece crosses. Most chunks are short and are worked on side by side; those of
+over CHUNK bytes, as in scripts without spaces, are walked one after the other, with sums in logarithms.
 """
 
 import os
+from bisect import bisect_right
 from collections.abc import Iterator
+from math import exp, log
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.bytescan import BYTE_CODES, TextSlice, breaks, mix, prefix_sums, range_hashes, slices
 
+#: Bytes up to which the probability of any path fits a float.
 CHUNK = 32
 #: Probability of a byte's own piece; others follow Zipf's law by their rank, as the files hold ranks.
 BYTE_WEIGHT = 1e-7
@@ -49,8 +53,7 @@ def read_vocabulary(model_file: str) -> Vocabulary:
             texts.append(b"")
         else:
             texts.append(piece.replace("▁", " ").encode())
-            if len(texts[-1]) <= CHUNK:
-                found[texts[-1]] = k
+            found[texts[-1]] = k
     if (of_byte < 0).any():
         raise ValueError("the model has no byte fallback, so not every text could be encoded")
     data = np.frombuffer(b"".join(found), np.uint8)
@@ -67,10 +70,7 @@ def _chunks(part: TextSlice) -> np.ndarray:
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = (data[1:] == 32) & (data[:-1] != 32) | (data[:-1] == 10)
     cut[part.offsets] = True
-    at = np.flatnonzero(cut)
-    more = -(-np.diff(at) // CHUNK)
-    inside = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more)
-    return np.append(np.repeat(at[:-1], more) + CHUNK * inside, at[-1:])
+    return np.flatnonzero(cut)
 
 
 def _order(keys: np.ndarray) -> np.ndarray:
@@ -79,17 +79,12 @@ def _order(keys: np.ndarray) -> np.ndarray:
     return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
 
 
-def _sample(part: TextSlice, keys: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts of a slice in a row, and where each text's begin."""
-    if not len(part.data):
-        return np.empty(0, np.int32), np.zeros(len(part.offsets), np.int64)
-    sums, cuts = prefix_sums(BYTE_CODES[0][part.data]), _chunks(part)
-    _, first, chunk = np.unique(range_hashes(sums, cuts[:-1], cuts[1:]), return_index=True, return_inverse=True)
-    start, size = cuts[first], np.diff(cuts)[first]
-    base = np.cumsum(size + 1) - size - 1  # a node before each byte of a distinct chunk, and one at its end
+def _lattice(data: np.ndarray, sums: np.ndarray, start: np.ndarray, size: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, ...]:
+    """The first node of each chunk; and of every piece that fits: tail and head node, id, weight, and the byte of its chunk where it ends."""
+    base = np.cumsum(size + 1) - size - 1  # a node before each byte of a chunk, and one at its end
     byte = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
     node, place, left = np.repeat(base, size) + byte, np.repeat(start, size) + byte, np.repeat(size, size) - byte
-    edges = [(node, node + 1, words.of_byte[part.data[place]], np.full(len(node), BYTE_WEIGHT), byte + 1)]
+    edges = [(node, node + 1, words.of_byte[data[place]], np.full(len(node), BYTE_WEIGHT), byte + 1)]
     sieve = np.zeros(1 << 20, bool)
     sieve[(words.hashes >> np.uint64(44)).astype(np.int64)] = True
     for length in words.lengths.tolist():
@@ -100,7 +95,19 @@ def _sample(part: TextSlice, keys: np.ndarray, words: Vocabulary) -> tuple[np.nd
         right = words.hashes[at] == hashes[maybe]
         from_, ids = fits[maybe[right]], words.ids[at[right]]
         edges.append((node[from_], node[from_] + length, ids, 1 / (10.0 + ids), byte[from_] + length))
-    tail, head, ids, weight, column = map(np.concatenate, zip(*edges, strict=True))
+    return base, *map(np.concatenate, zip(*edges, strict=True))
+
+
+def _draws(seed: np.ndarray, step: np.ndarray) -> np.ndarray:
+    """Random numbers from 0 to 1 for a step of each walk."""
+    return (mix(seed + step) >> np.uint64(11)).astype(np.float64) / 2**53
+
+
+def _short_walks(data: np.ndarray, sums: np.ndarray, start: np.ndarray, size: np.ndarray, seed: np.ndarray, words: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Chunks of up to CHUNK bytes that have one more piece, and its id; from the last piece to the first."""
+    _, first, chunk = np.unique(range_hashes(sums, start, start + size), return_index=True, return_inverse=True)
+    size = size[first]
+    base, tail, head, ids, weight, column = _lattice(data, sums, start[first], size, words)
     order = _order(column * (int(head.max()) + 1) + head)
     tail, head, ids, weight = tail[order], head[order], ids[order], weight[order]
     bounds = np.searchsorted(column[order], np.arange(1, CHUNK + 2))
@@ -119,24 +126,71 @@ def _sample(part: TextSlice, keys: np.ndarray, words: Vocabulary) -> tuple[np.nd
     ladder = head + np.minimum(running, 1 - 1e-9)
     ladder[np.append(firsts[1:], len(head)) - 1] = head[np.append(firsts[1:], len(head)) - 1] + 1 - 1e-9
 
-    text = np.searchsorted(part.offsets, cuts[:-1], "right") - 1
-    seed = mix(keys[text].view(np.uint64) ^ mix((cuts[:-1] - part.offsets[text]).astype(np.uint64)))
     # Equal chunks walk side by side, so that their searches stay in the same part of the lattice.
-    at, alive, steps = (base + size)[chunk], _order(chunk), []
-    counts, step = np.zeros(len(chunk), np.int64), 0
+    at, alive, step = (base + size)[chunk], _order(chunk), 0
     while len(alive):
-        draw = (mix(seed[alive] + np.uint64(step)) >> np.uint64(11)).astype(np.float64) / 2**53
-        edge = np.searchsorted(ladder, at[alive] + draw * (1 - 2e-9))
-        steps.append((alive, ids[edge]))
-        counts[alive] += 1
+        edge = np.searchsorted(ladder, at[alive] + _draws(seed[alive], np.uint64(step)) * (1 - 2e-9))
+        yield alive, ids[edge]
         at[alive] = tail[edge]
         alive = alive[at[alive] != base[chunk[alive]]]
         step += 1
+
+
+def _long_walks(data: np.ndarray, sums: np.ndarray, start: np.ndarray, size: np.ndarray, seed: np.ndarray, words: Vocabulary) -> Iterator[list[int]]:
+    """The ids of each chunk, whatever its length, from the last piece to the first."""
+    base, tail, head, ids, weight, _ = _lattice(data, sums, start, size, words)
+    order = _order(head)
+    bounds = np.searchsorted(head[order], np.arange((size + 1).sum() + 1)).tolist()
+    tail, ids, weight = tail[order].tolist(), ids[order].tolist(), np.log(weight[order]).tolist()
+    total, ladder = [], [1.0] * len(tail)
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        if b - a < 2:
+            total.append(total[tail[a]] + weight[a] if b > a else 0.0)
+            continue
+        paths = [total[tail[e]] + weight[e] for e in range(a, b)]
+        most, running = max(paths), 0.0
+        for e, path in enumerate(paths, a):
+            running += exp(path - most)
+            ladder[e] = running
+        total.append(most + log(running))
+    step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    draws, drawn = _draws(np.repeat(seed, size), step.astype(np.uint64)).tolist(), 0
+    for first, length in zip(base.tolist(), size.tolist(), strict=True):
+        at, walk = first + length, []
+        while at != first:
+            a, last = bounds[at], bounds[at + 1] - 1
+            edge = bisect_right(ladder, draws[drawn + len(walk)] * ladder[last], a, last)
+            walk.append(ids[edge])
+            at = tail[edge]
+        drawn += length
+        yield walk
+
+
+def _sample(part: TextSlice, keys: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts of a slice in a row, and where each text's begin."""
+    if not len(part.data):
+        return np.empty(0, np.int32), np.zeros(len(part.offsets), np.int64)
+    sums, cuts = prefix_sums(BYTE_CODES[0][part.data]), _chunks(part)
+    start, size = cuts[:-1], np.diff(cuts)
+    text = np.searchsorted(part.offsets, start, "right") - 1
+    seed = mix(keys[text].view(np.uint64) ^ mix((start - part.offsets[text]).astype(np.uint64)))
+    counts, steps = np.zeros(len(start), np.int64), []
+    short, long = np.flatnonzero(size <= CHUNK), np.flatnonzero(size > CHUNK)
+    if len(short):
+        for who, chosen in _short_walks(part.data, sums, start[short], size[short], seed[short], words):
+            steps.append((short[who], chosen))
+            counts[short[who]] += 1
+    walks = []
+    if len(long):
+        walks = [np.array(walk, np.int32) for walk in _long_walks(part.data, sums, start[long], size[long], seed[long], words)]
+        counts[long] = [len(walk) for walk in walks]
     ends = np.cumsum(counts)
     out = np.empty(ends[-1], np.int32)
     for k, (who, chosen) in enumerate(steps):
         out[ends[who] - 1 - k] = chosen
-    return out, np.append(0, ends)[np.searchsorted(cuts[:-1], part.offsets)]
+    for end, walk in zip(ends[long].tolist(), walks, strict=True):
+        out[end - len(walk) : end] = walk[::-1]
+    return out, np.append(0, ends)[np.searchsorted(start, part.offsets)]
 
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:

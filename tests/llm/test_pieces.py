@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from spendlens.llm import pieces
@@ -24,7 +25,9 @@ def test_round_trip_of_odd_texts(spark):
     assert pieces.piece_table(docs.limit(0), MODEL).count() == 0
 
 
-def test_samples_follow_path_probabilities():
+@pytest.mark.parametrize("chunk", [32, 2])
+def test_samples_follow_path_probabilities(chunk, monkeypatch):
+    monkeypatch.setattr(pieces, "CHUNK", chunk)
     words = pieces.read_vocabulary(MODEL)
     weight = {t: 1 / (10.0 + i) for i, t in enumerate(words.texts) if t and i not in words.of_byte}
 
@@ -40,3 +43,12 @@ def test_samples_follow_path_probabilities():
     total = sum(expected.values())
     for path, p in expected.items():
         assert abs(got[path] / n - p / total) < 0.01
+
+
+def test_pieces_reach_across_long_stretches():
+    """Without spaces, no character that has a piece is split into bytes, and longer pieces occur anywhere."""
+    words = pieces.read_vocabulary(MODEL)
+    ids, _ = pieces._sample(next(slices(pa.array(["数据获取" * 2000]))), np.array([1]), words)
+    found = [words.texts[i] for i in ids]
+    assert b"".join(found).decode() == "数据获取" * 2000 and not set(ids.tolist()) & set(words.of_byte.tolist())
+    assert found.count("数据".encode()) > 1000

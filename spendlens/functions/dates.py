@@ -66,6 +66,18 @@ def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.datediff(F.to_date(_col(end)), F.to_date(_col(start)))
 
 
+def _time_of_day(c: Column) -> Column:
+    """Microseconds since midnight."""
+    seconds = (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
+    return (F.hour(c) * 3600 + F.minute(c) * 60).cast("long") * 1_000_000 + seconds
+
+
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Signed number of microseconds from ``start`` to ``end``, whatever the session's time zone."""
+    a, b = _col(start), _col(end)
+    return days_between(a, b).cast("long") * 86_400_000_000 + _time_of_day(b) - _time_of_day(a)
+
+
 def months_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Signed number of month boundaries crossed, so 31 January to 1 February is 1."""
     a, b = _col(start), _col(end)

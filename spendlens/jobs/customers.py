@@ -206,3 +206,22 @@ FROM ({_totals_sql(F_2019)}) t
 def customer_spend_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     """Approximate quantiles of customer totals over successful 2019 payments."""
     return plan.customer_spend_quantiles_approx(_totals(spark, base, YEAR_2019))
+
+
+def customer_box_plot(spark: SparkSession, base: str) -> DataFrame:
+    """Quartiles, fences, whiskers and outliers of payments and amount per customer in 2019."""
+    w = WalletTables(spark, base)
+    return plan.customer_box_plot(w.fact([YEAR_2019]), w.scenario, w.unique)
+
+
+CUSTOMER_BOX_PLOT_SQL = f"""
+WITH c AS (SELECT customer_id, count(*) AS n, sum(charged_amount) AS amount FROM {F_2019} f {scen_join()}
+           WHERE f.status_id = 1 AND lower(rtrim(s.transaction_type)) = 'payment' GROUP BY customer_id),
+v AS (SELECT 'number_trans' AS measure, n AS v FROM c UNION ALL SELECT 'total_money', CAST(amount AS BIGINT) FROM c WHERE amount IS NOT NULL),
+q AS (SELECT measure, count(*) AS n, quantile_cont(CAST(v AS DOUBLE), 0.25) AS q1, median(CAST(v AS DOUBLE)) AS median, quantile_cont(CAST(v AS DOUBLE), 0.75) AS q3 FROM v GROUP BY measure),
+w AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT measure, any_value(n) AS n, any_value(q1) AS q1, any_value(median) AS median, any_value(q3) AS q3, any_value(lo) AS lower_fence,
+       any_value(hi) AS upper_fence, min(CASE WHEN v >= lo AND v <= hi THEN v END) AS lower_whisker, max(CASE WHEN v >= lo AND v <= hi THEN v END) AS upper_whisker,
+       count(CASE WHEN v < lo THEN 1 END) AS low_outliers, count(CASE WHEN v > hi THEN 1 END) AS high_outliers
+FROM v JOIN w USING (measure) GROUP BY measure
+"""

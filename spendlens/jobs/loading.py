@@ -16,13 +16,14 @@ from spendlens.sources.wallet import table_path
 from spendlens.streaming import fact_stream
 
 
-def _fresh(spark: SparkSession, name: str) -> str:
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A folder for a new table under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def wallet_fact_load(spark: SparkSession, base: str) -> DataFrame:
     """Validate, de-duplicate and write the fact as a year-partitioned table."""
-    return plan.load_fact(spark, table_path(base, "fact_transaction"), _fresh(spark, "fact"))
+    return plan.load_fact(spark, table_path(base, "fact_transaction"), fresh_folder(spark, "fact"))
 
 
 WALLET_FACT_LOAD_SQL = """
@@ -34,7 +35,7 @@ WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL AND status_id IS NO
 
 def wallet_fact_stream_load(spark: SparkSession, base: str) -> DataFrame:
     """Stream the fact files into a year-partitioned table, skipping transactions already loaded."""
-    root = _fresh(spark, "fact-stream")
+    root = fresh_folder(spark, "fact-stream")
     target, checkpoint = f"{root}/table", f"{root}/checkpoint"
     query = fact_stream.start_fact_stream(spark, fact_stream.stream_glob(table_path(base, "fact_transaction")),
                                           target, checkpoint)
@@ -47,7 +48,7 @@ WALLET_FACT_STREAM_LOAD_SQL = WALLET_FACT_LOAD_SQL
 
 def retail_tables_load(spark: SparkSession, base: str) -> DataFrame:
     """Load the seven retail tables and report what fails validation per table."""
-    return plan.load_retail(spark, base, _fresh(spark, "retail"))
+    return plan.load_retail(spark, base, fresh_folder(spark, "retail"))
 
 
 def _report_sql() -> str:

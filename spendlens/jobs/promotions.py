@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.jobs.common import F_2020, YEAR_2020, pct_sql, scen_join, week_sql
+from spendlens.jobs.common import BOTH_YEARS, F_2020, F_BOTH, YEAR_2020, pct_sql, scen_join, week_sql
 from spendlens.plans import promotions as plan
 from spendlens.sources.wallet import WalletTables
 
@@ -83,3 +83,45 @@ FROM {F_2020} f {scen_join()}
 WHERE f.status_id = 1 AND lower(rtrim(s.transaction_type)) = 'payment'
 GROUP BY 1, 2
 """
+
+
+def promo_conversion_lag_days(spark: SparkSession, base: str) -> DataFrame:
+    """Days from promoted payments of 2020 to the customer's next unpromoted one, per sub-category."""
+    w = WalletTables(spark, base)
+    return plan.promo_conversion_lag(w.fact([YEAR_2020]), w.scenario, w.unique)
+
+
+_SUB_CATEGORIES = "(SELECT *, min(sub_category) OVER (PARTITION BY lower(rtrim(sub_category))) AS label FROM dim_scenario)"
+
+PROMO_CONVERSION_LAG_DAYS_SQL = f"""
+WITH r AS (
+  SELECT f.customer_id, s.label AS sub_category, f.transaction_id, f.transaction_time AS t, coalesce({_PROMOTED}, false) AS promo
+  FROM {F_2020} f JOIN {_SUB_CATEGORIES} s ON lower(rtrim(f.scenario_id)) = lower(rtrim(s.scenario_id))
+  WHERE f.status_id = 1 AND lower(rtrim(s.transaction_type)) = 'payment'
+),
+n AS (SELECT sub_category, promo, t, min(CASE WHEN NOT promo THEN t END) OVER (
+        PARTITION BY customer_id, sub_category ORDER BY t, transaction_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next FROM r),
+l AS (SELECT sub_category, date_diff('day', CAST(t AS DATE), CAST(next AS DATE)) AS lag FROM n WHERE promo)
+SELECT sub_category, count(*) AS promoted_trans, count(lag) AS converted_trans, avg(lag) AS avg_days, median(lag) AS median_days
+FROM l GROUP BY sub_category
+"""
+
+
+def promo_campaign_results(spark: SparkSession, base: str) -> DataFrame:
+    """Volume of each promotion code in 2019-2020, the customers it brought in, and how many stayed without one."""
+    w = WalletTables(spark, base)
+    return plan.promo_campaign_results(w.fact([BOTH_YEARS]), w.scenario, w.unique)
+
+
+PROMO_CAMPAIGN_RESULTS_SQL = f"""
+WITH r AS (
+  SELECT f.*, CASE WHEN {_PROMOTED} THEN lower(rtrim(f.promotion_id)) END AS code,
+         row_number() OVER (PARTITION BY f.customer_id ORDER BY f.transaction_time, f.transaction_id) AS rn
+  FROM {F_BOTH} f {scen_join()} WHERE f.status_id = 1 AND lower(rtrim(s.transaction_type)) = 'payment'
+),
+c AS (SELECT customer_id, bool_or(code IS NULL) AS stays, max(CASE WHEN rn = 1 THEN code END) AS first_code FROM r GROUP BY customer_id)
+SELECT min(promotion_id) AS promotion_id, count(*) AS promo_trans, count(DISTINCT customer_id) AS customers, sum(charged_amount) AS total_amount,
+       count(DISTINCT CASE WHEN first_code = code THEN customer_id END) AS new_customers,
+       count(DISTINCT CASE WHEN first_code = code AND stays THEN customer_id END) AS stayed_customers
+FROM r JOIN c USING (customer_id) WHERE code IS NOT NULL GROUP BY code
+"""

@@ -6,10 +6,12 @@ independent check of the Spark plan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.jobs.common import (F_2019, F_2020, F_FEB_2019, F_JAN_2020, FEB_2019, JAN_2020, YEAR_2019,
-                                   YEAR_2020, pct_sql, week_sql)
+                                   YEAR_2020, pct_sql, scen_join, week_sql)
 from spendlens.plans import reliability as plan
 from spendlens.sources.wallet import WalletTables
 
@@ -244,3 +246,38 @@ WITH agg AS (
 )
 SELECT customer_caused, total_failed, {pct_sql('customer_caused', 'total_failed')} AS pct FROM agg
 """
+
+
+def success_rate_by_channel_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Success rate and volume share of each payment channel in each month of 2020."""
+    w = WalletTables(spark, base)
+    return plan.success_rate_by_channel(w.fact([YEAR_2020]), w.channel, w.unique)
+
+
+SUCCESS_RATE_BY_CHANNEL_MONTHLY_SQL = f"""
+SELECT CAST(month(transaction_time) AS INTEGER) AS month, f.payment_channel_id, min(c.payment_method) AS payment_method, count(*) AS total_trans,
+       count(CASE WHEN status_id = 1 THEN 1 END) AS success_trans, count(CASE WHEN status_id = 1 THEN 1 END) * 1.0 / count(*) AS success_rate,
+       count(*) * 1.0 / sum(count(*)) OVER (PARTITION BY month(transaction_time)) AS volume_share
+FROM {F_2020} f LEFT JOIN dim_payment_channel c ON f.payment_channel_id = c.payment_channel_id
+GROUP BY month(transaction_time), f.payment_channel_id
+"""
+
+
+def failure_recovery(spark: SparkSession, base: str) -> DataFrame:
+    """Failed 2020 payments per reason, and how many the customer got through within 24 hours."""
+    w = WalletTables(spark, base)
+    reach = (YEAR_2020[0], YEAR_2020[1] + dt.timedelta(hours=24, seconds=1))
+    return plan.failure_recovery(w.fact([reach]), w.scenario, w.status, YEAR_2020, 24, w.unique)
+
+
+FAILURE_RECOVERY_SQL = f"""
+WITH p AS (SELECT f.transaction_id, f.customer_id, lower(rtrim(f.scenario_id)) AS scenario, f.status_id, f.transaction_time AS t
+           FROM (SELECT DISTINCT * FROM fact_transaction) f {scen_join()} WHERE lower(rtrim(s.transaction_type)) = 'payment'),
+r AS (SELECT a.transaction_id, a.status_id, a.t, min(b.t) AS next
+      FROM p a LEFT JOIN p b ON a.customer_id = b.customer_id AND a.scenario = b.scenario AND b.status_id = 1 AND b.t > a.t AND b.t <= a.t + INTERVAL 24 HOUR
+      WHERE a.status_id <> 1 AND year(a.t) = 2020 GROUP BY 1, 2, 3),
+d AS (SELECT status_id, min(status_description) OVER (PARTITION BY lower(rtrim(status_description))) AS status_description FROM dim_status)
+SELECT d.status_description, count(*) AS failed_trans, count(next) AS recovered_trans, count(next) * 1.0 / count(*) AS recovery_rate,
+       avg(date_diff('microsecond', t, next)) / 60000000 AS avg_minutes
+FROM r LEFT JOIN d USING (status_id) GROUP BY d.status_description
+"""

@@ -292,3 +292,33 @@ WHERE CAST(p.ListPrice AS VARCHAR) LIKE '2443%'
   AND p.SellStartDate BETWEEN TIMESTAMP '2006-01-01' AND TIMESTAMP '2006-12-31'
   AND c.Name ILIKE '%bikes%' AND m.Name ILIKE '%road%'
 """
+
+
+def retail_product_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """Every product with its units sold and its rank within its category, with and without gaps."""
+    r = RetailTables(spark, base)
+    return plan.retail_product_ranking(r.product, r.detail)
+
+
+RETAIL_PRODUCT_RANKING_SQL = """
+WITH s AS (SELECT p.ProductID, any_value(p.Name) AS Name, any_value(p.ProductCategoryID) AS ProductCategoryID,
+                  CAST(coalesce(sum(d.OrderQty), 0) AS BIGINT) AS units_sold, coalesce(sum(d.LineTotal), 0) AS sales
+           FROM product p LEFT JOIN sales_order_detail d ON p.ProductID = d.ProductID GROUP BY p.ProductID)
+SELECT ProductID, Name, ProductCategoryID, units_sold, sales, rank() OVER w AS rank, dense_rank() OVER w AS dense_rank
+FROM s WINDOW w AS (PARTITION BY ProductCategoryID ORDER BY units_sold DESC)
+"""
+
+
+def retail_product_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Products bought together: orders with both, with each, and the lift over chance."""
+    return plan.retail_product_pairs(RetailTables(spark, base).detail)
+
+
+RETAIL_PRODUCT_PAIRS_SQL = """
+WITH i AS (SELECT DISTINCT SalesOrderID AS o, ProductID AS p FROM sales_order_detail),
+c AS (SELECT p, count(*) AS orders FROM i GROUP BY p),
+t AS (SELECT a.p AS product_a, b.p AS product_b, count(*) AS n FROM i a JOIN i b ON a.o = b.o AND a.p < b.p GROUP BY 1, 2)
+SELECT product_a, product_b, n AS orders_together, a.orders AS orders_a, b.orders AS orders_b,
+       CAST(n AS DOUBLE) * (SELECT count(DISTINCT o) FROM i) / (CAST(a.orders AS DOUBLE) * b.orders) AS lift
+FROM t JOIN c a ON a.p = product_a JOIN c b ON b.p = product_b
+"""

@@ -90,7 +90,7 @@ def _segment_case(labels) -> str:
 
 def rfm_segments(spark: SparkSession, base: str) -> DataFrame:
     """Every scored customer labelled with the first matching segment rule."""
-    return rfm.rfm_segments(rfm_scores(spark, base))
+    return rfm.rfm_segments(rfm.rfm_tiers(persist_table(_metrics(spark, base), "rfm_metrics")))
 
 
 RFM_SEGMENTS_SQL = f"""
@@ -107,8 +107,7 @@ def rfm_segment_summary(spark: SparkSession, base: str) -> DataFrame:
     """
     metrics = persist_table(_metrics(spark, base), "rfm_metrics")
     customers = metrics.count()
-    scores = rfm.rfm_scores(metrics, checkpoint=False)
-    segments = rfm.write_segments(rfm.rfm_segments(scores, rfm.SUMMARY_LABELS))
+    segments = rfm.write_segments(rfm.rfm_segments(rfm.rfm_tiers(metrics), rfm.SUMMARY_LABELS))
     summary = rfm.segment_summary(segments)
     rfm.check_summary(summary, customers)
     return summary
@@ -177,7 +176,7 @@ FROM c GROUP BY acquisition_month, original_users
 def _year_segments(spark: SparkSession, base: str, year: int) -> DataFrame:
     w = WalletTables(spark, base)
     metrics = rfm.rfm_metrics(w.fact([period(year)]), w.scenario, f"{year}-12-31", "billing", w.unique)
-    return rfm.rfm_segments(rfm.rfm_scores(metrics), rfm.SUMMARY_LABELS)
+    return rfm.rfm_segments(rfm.rfm_tiers(persist_table(metrics, "rfm_metrics")), rfm.SUMMARY_LABELS)
 
 
 def rfm_segment_migration(spark: SparkSession, base: str) -> DataFrame:

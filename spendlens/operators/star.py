@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from spendlens.functions.text import ci
@@ -56,6 +57,12 @@ def restrict(fact: DataFrame, dim: DataFrame, key: str, condition, text_key: boo
     return lookup(fact, chosen, key, "left_semi", (), text_key)
 
 
+def one_spelling(dim: DataFrame, *columns: str) -> DataFrame:
+    """Replace each label by the smallest spelling (in binary order) of the labels equal to it but for
+    case and trailing spaces, so that grouping by the label groups them together."""
+    return dim.withColumns({c: F.min(c).over(W.partitionBy(ci(c))) for c in columns})
+
+
 def is_promoted(promotion_id: str = "promotion_id"):
     """A row used a promotion: ``promotion_id`` is neither NULL nor ``'0'``."""
     c = F.col(promotion_id)

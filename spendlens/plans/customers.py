@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.numbers import percent_text
 from spendlens.functions.text import ci, ci_equals
-from spendlens.operators.ranking import group_row_number, ntile, value_positions
+from spendlens.operators.ranking import exact_quantiles, group_row_number, ntile, value_positions
 from spendlens.operators.star import restrict
 from spendlens.plans.reliability import success_statuses
 from spendlens.sources.wallet import distinct_rows
@@ -163,16 +163,14 @@ def customer_ntile(totals: DataFrame, n: int = 4) -> DataFrame:
     return ntile(rows, "total_amount", "customer_id", n, "ntile", descending=True)
 
 
-QUANTILES = (0.25, 0.5, 0.75, 0.9)
+QUANTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75, "p90": 0.9}
 
 
 def describe_distribution(values: DataFrame, column: str = "number_trans") -> DataFrame:
     """n, mean, min, max, exact interpolated median and quartiles and 90th percentile, sample
     variance and standard deviation of one numeric column.
 
-    Percentiles are read from the distributed value positions: the value at 0-based position
-    ``q (n - 1)`` interpolates the values at its floor and ceiling. One pass over the positions finds
-    them all, as the positions are only compared with the one-row count.
+    Percentiles are read from the distributed value positions; see ``exact_quantiles``.
     """
     stats = values.agg(F.count(column).alias("n"), F.avg(column).alias("mean"),
                        F.min(column).cast("long").alias("min_value"), F.max(column).cast("long").alias("max_value"),
@@ -180,21 +178,43 @@ def describe_distribution(values: DataFrame, column: str = "number_trans") -> Da
     present = values.filter(F.col(column).isNotNull()).select(column)
     positions = value_positions(present, column).crossJoin(F.broadcast(stats.select(F.col("n").alias("_n"))))
 
-    def value_at(position):
-        inside = (position >= F.col("_before")) & (position < F.col("_before") + F.col("_ties"))
-        return F.max(F.when(inside, F.col(column).cast("double")))
-
-    def percentile(q: float):
-        at = F.lit(q) * (F.col("_n") - 1)
-        low, high = value_at(F.floor(at)), value_at(F.ceil(at))
-        return low + (high - low) * F.max(at - F.floor(at))
-
-    row = positions.agg(*[percentile(q).alias(name) for q, name in zip(QUANTILES, ("p25", "median", "p75", "p90"))])
+    row = exact_quantiles(positions, column, "_n", QUANTILES)
     out = stats.crossJoin(F.broadcast(row))
     return out.select("n", F.col("mean").cast("double").alias("mean"), "min_value", "max_value", "median",
                       "p25", "p75", "p90", "variance", "stddev")
 
 
+def box_plot(values: DataFrame, column: str, reach: float = 1.5) -> DataFrame:
+    """One row: count, quartiles, fences, whiskers and outliers of one integer column (NULLs left out).
+
+    The fences lie ``reach`` interquartile ranges outside the quartiles; the whiskers are the last values
+    within them. Everything is read from the distinct values and their counts, the fences being one row.
+    """
+    present = values.filter(F.col(column).isNotNull()).select(column)
+    n = present.agg(F.count(F.lit(1)).alias("n"))
+    counts = value_positions(present, column)
+    quartiles = exact_quantiles(counts.crossJoin(F.broadcast(n)), column, "n", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    spread = F.lit(reach) * (F.col("q3") - F.col("q1"))
+    fences = quartiles.withColumns({"lower_fence": F.col("q1") - spread, "upper_fence": F.col("q3") + spread})
+    value, low, high = F.col(column), F.col("lower_fence"), F.col("upper_fence")
+    inside = F.when((value >= low) & (value <= high), value)
+    rest = counts.crossJoin(F.broadcast(fences.select("lower_fence", "upper_fence"))).agg(
+        F.min(inside).cast("long").alias("lower_whisker"), F.max(inside).cast("long").alias("upper_whisker"),
+        F.coalesce(F.sum(F.when(value < low, F.col("_ties"))), F.lit(0)).alias("low_outliers"),
+        F.coalesce(F.sum(F.when(value > high, F.col("_ties"))), F.lit(0)).alias("high_outliers"))
+    row = n.crossJoin(F.broadcast(fences)).crossJoin(F.broadcast(rest))
+    return row.select(F.lit(column).alias("measure"), "n", "q1", "median", "q3", "lower_fence", "upper_fence",
+                      "lower_whisker", "upper_whisker", "low_outliers", "high_outliers")
+
+
+def customer_box_plot(tx: DataFrame, scenario: DataFrame, unique: bool = False) -> DataFrame:
+    """Box-plot rows of successful payments per customer (``number_trans``) and their amount (``total_money``)."""
+    rows = restrict(tx.filter(F.col("status_id") == 1), scenario, "scenario_id", ci_equals("transaction_type", "payment"))
+    rows = distinct_rows(rows.select("transaction_id", "customer_id", "charged_amount"), unique)
+    per = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("number_trans"), F.sum("charged_amount").alias("total_money"))
+    return box_plot(per, "number_trans").union(box_plot(per, "total_money"))
+
+
 APPROX_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 

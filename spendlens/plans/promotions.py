@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from spendlens.functions.dates import week_of_year
+from spendlens.functions.dates import days_between, week_of_year
 from spendlens.functions.numbers import percent_text, ratio
-from spendlens.functions.text import ci_equals
-from spendlens.operators.ranking import group_row_number
-from spendlens.operators.star import is_promoted, lookup, restrict
+from spendlens.functions.text import ci, ci_equals
+from spendlens.operators.following import next_match
+from spendlens.operators.ranking import group_previous
+from spendlens.operators.star import is_promoted, lookup, one_spelling, restrict
 from spendlens.sources.wallet import distinct_rows
 
 
@@ -58,20 +59,17 @@ def promo_conversion(tx: DataFrame, scenario: DataFrame, sub_category: str = "el
     """Customers with an unpromoted row directly after a promoted one (by transaction id), against
     all customers with a promoted row.
 
-    The "previous row" is found by numbering each customer's rows (distributed, so a hot customer
-    is spread over many tasks) and joining row k to row k - 1 on (customer, number).
+    The row before is found by ``group_previous``, which spreads a hot customer over many tasks. One more
+    aggregate reduces the rows to two flags per customer.
     """
     rows = tx.filter(F.col("status_id") == 1).select("transaction_id", "customer_id", "scenario_id", "promotion_id")
     rows = distinct_rows(restrict(rows, scenario, "scenario_id", ci_equals("sub_category", sub_category)), unique)
     rows = rows.select("transaction_id", "customer_id", F.coalesce(is_promoted(), F.lit(False)).alias("_promo"))
-    numbered = group_row_number(rows, ["customer_id"], "transaction_id", "_rn")
-    previous = numbered.select("customer_id", (F.col("_rn") + 1).alias("_rn"), F.col("_promo").alias("_prev_promo"))
-    paired = numbered.join(previous, ["customer_id", "_rn"], "left")
-    converted = paired.filter(~F.col("_promo") & F.col("_prev_promo")).select("customer_id")
-    promoted = rows.filter(F.col("_promo")).select("customer_id")
-    a = converted.agg(F.count_distinct("customer_id").alias("customer_make_non_promotion"))
-    b = promoted.agg(F.count_distinct("customer_id").alias("total_promotion_customer"))
-    return a.crossJoin(b)
+    paired = group_previous(rows, ["customer_id"], "transaction_id", "_promo", "_prev_promo")
+    flags = paired.groupBy("customer_id").agg(F.bool_or(~F.col("_promo") & F.col("_prev_promo")).alias("_converted"),
+                                              F.bool_or("_promo").alias("_promoted"))
+    return flags.agg(F.count(F.when(F.col("_converted"), 1)).alias("customer_make_non_promotion"),
+                     F.count(F.when(F.col("_promoted"), 1)).alias("total_promotion_customer"))
 
 
 def promo_ratio_weekly(tx: DataFrame, scenario: DataFrame, transaction_type: str = "payment",
@@ -84,3 +82,46 @@ def promo_ratio_weekly(tx: DataFrame, scenario: DataFrame, transaction_type: str
     per = rows.groupBy(_year(), _week()).agg(F.count(F.when(is_promoted(), 1)).alias("promotion_trans"),
                                        F.count(F.lit(1)).alias("total_trans"))
     return per.withColumn("promotion_ratio", ratio("promotion_trans", "total_trans"))
+
+
+def promo_conversion_lag(tx: DataFrame, scenario: DataFrame, unique: bool = False) -> DataFrame:
+    """Days from each promoted payment to the customer's next unpromoted one in the same sub-category.
+
+    Lags are whole days, at most as many different ones as the period has, so the median is read from
+    their counts.
+    """
+    rows = tx.filter(F.col("status_id") == 1).select("transaction_id", "customer_id", "scenario_id", "promotion_id", "transaction_time")
+    rows = restrict(rows, one_spelling(scenario, "sub_category"), "scenario_id", ci_equals("transaction_type", "payment"), columns=["sub_category"])
+    rows = distinct_rows(rows.drop("scenario_id"), unique).withColumn("_promo", is_promoted()).drop("promotion_id")
+    promoted = next_match(rows, ["customer_id", "sub_category"], "transaction_time", ~F.col("_promo"), "transaction_id",
+                          "_next", stretch_days=7).filter("_promo")
+    lags = promoted.groupBy("sub_category", days_between("transaction_time", "_next").alias("_lag")).agg(F.count(F.lit(1)).alias("_rows"))
+    known = F.when(F.col("_lag").isNotNull(), F.col("_rows"))
+    order = W.partitionBy("sub_category").orderBy(F.col("_lag").asc_nulls_last())
+    lags = lags.withColumns({"_upto": F.sum(known).over(order), "_n": F.sum(known).over(W.partitionBy("sub_category"))})
+    # Half the lags, rounded down and up, end at the one or two in the middle.
+    reached = lambda position: F.min(F.when(F.col("_lag").isNotNull() & (F.col("_upto") >= position), F.col("_lag")))
+    low, high = reached(F.floor((F.col("_n") + 1) / 2)), reached(F.floor(F.col("_n") / 2) + 1)
+    return lags.groupBy("sub_category").agg(
+        F.sum("_rows").alias("promoted_trans"), F.coalesce(F.sum(known), F.lit(0)).alias("converted_trans"),
+        F.try_divide(F.sum(F.col("_lag") * F.col("_rows")).cast("double"), F.sum(known)).alias("avg_days"), ((low + high) / 2).alias("median_days"))
+
+
+def promo_campaign_results(tx: DataFrame, scenario: DataFrame, unique: bool = False) -> DataFrame:
+    """Volume of each promotion code, the customers whose first payment carries it, and how many of them stayed.
+
+    A customer's rows are first reduced to one per code, with unpromoted rows as one more, so that the
+    window over a customer holds few rows however many payments it made.
+    """
+    rows = tx.filter(F.col("status_id") == 1).select("transaction_id", "customer_id", "scenario_id", "promotion_id", "charged_amount", "transaction_time")
+    rows = distinct_rows(restrict(rows, scenario, "scenario_id", ci_equals("transaction_type", "payment")).drop("scenario_id"), unique)
+    code = F.when(is_promoted(), ci("promotion_id")).alias("_code")
+    per = rows.groupBy("customer_id", code).agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("charged_amount").alias("_amount"), F.min("promotion_id").alias("_spelling"),
+        F.min(F.struct("transaction_time", "transaction_id")).alias("_first"))
+    customer = W.partitionBy("customer_id")
+    per = per.withColumns({"_new": F.col("_first") == F.min("_first").over(customer), "_stays": F.max(F.col("_code").isNull()).over(customer)})
+    return per.filter(F.col("_code").isNotNull()).groupBy("_code").agg(
+        F.min("_spelling").alias("promotion_id"), F.sum("_rows").alias("promo_trans"), F.count(F.lit(1)).alias("customers"),
+        F.sum("_amount").alias("total_amount"), F.count(F.when(F.col("_new"), 1)).alias("new_customers"),
+        F.count(F.when(F.col("_new") & F.col("_stays"), 1)).alias("stayed_customers")).drop("_code")

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from spendlens.functions.dates import week_of_year
+from spendlens.functions.dates import in_periods, micros_between, week_of_year
 from spendlens.functions.numbers import percent_text, ratio
 from spendlens.functions.text import ci, ci_equals, like
+from spendlens.operators.following import next_match
 from spendlens.operators.ranking import top_fraction
 from spendlens.operators.skew import salted_join
-from spendlens.operators.star import is_promoted, lookup, restrict
+from spendlens.operators.star import is_promoted, lookup, one_spelling, restrict
 from spendlens.sources.wallet import distinct_rows
 
 SUCCESS = "success"
@@ -201,3 +202,36 @@ def failure_customer_caused(tx: DataFrame, codes: Sequence[int] = (-3, -5, -6, -
     out = rows.agg(F.count(F.when(F.col("status_id").isin(list(codes)), 1)).alias("customer_caused"),
                    F.count(F.lit(1)).alias("total_failed"))
     return out.withColumn("pct", percent_text("customer_caused", "total_failed"))
+
+
+def success_rate_by_channel(tx: DataFrame, channel: DataFrame, unique: bool = False) -> DataFrame:
+    """Success rate and share of the month's rows for every month and payment channel, unknown ones included."""
+    rows = distinct_rows(tx.select("transaction_id", "payment_channel_id", "status_id", "transaction_time"), unique)
+    per = rows.groupBy(F.month("transaction_time").cast("int").alias("month"), "payment_channel_id").agg(
+        F.count(F.lit(1)).alias("total_trans"), F.count(F.when(F.col("status_id") == 1, 1)).alias("success_trans"))
+    per = lookup(per, channel, "payment_channel_id", columns=["payment_method"], text_key=False)
+    # A month has one row per channel here.
+    volume = F.sum("total_trans").over(W.partitionBy("month"))
+    return per.select("month", "payment_channel_id", "payment_method", "total_trans", "success_trans",
+                      ratio("success_trans", "total_trans").alias("success_rate"), ratio("total_trans", volume).alias("volume_share"))
+
+
+def failure_recovery(tx: DataFrame, scenario: DataFrame, status: DataFrame, failed_in: tuple, hours: int = 24,
+                     unique: bool = False) -> DataFrame:
+    """Failed payments per reason, and those followed by a success of the same customer and scenario in time.
+
+    ``tx`` must reach ``hours`` past the end of the half-open period ``failed_in``. The next success is
+    found by ``next_match``, which spreads a busy customer over many tasks.
+    """
+    rows = tx.select("transaction_id", "customer_id", "scenario_id", "status_id", "transaction_time")
+    rows = distinct_rows(restrict(rows, scenario, "scenario_id", ci_equals("transaction_type", "payment")), unique)
+    rows = rows.withColumn("scenario_id", ci("scenario_id"))
+    success = F.col("status_id") == 1
+    failed = next_match(rows, ["customer_id", "scenario_id"], "transaction_time", success, out="_next").filter(
+        ~success & in_periods("transaction_time", [failed_in]))
+    taken = micros_between("transaction_time", "_next")
+    failed = failed.withColumn("_taken", F.when(taken <= hours * 3_600_000_000, taken))
+    per = lookup(failed, one_spelling(status, "status_description"), "status_id", text_key=False).groupBy("status_description")
+    out = per.agg(F.count(F.lit(1)).alias("failed_trans"), F.count("_taken").alias("recovered_trans"), F.sum("_taken").alias("_total"))
+    return out.select("status_description", "failed_trans", "recovered_trans", ratio("recovered_trans", "failed_trans").alias("recovery_rate"),
+                      (ratio("_total", "recovered_trans") / 60_000_000).alias("avg_minutes"))

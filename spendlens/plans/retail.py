@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from spendlens.functions import dates as D
@@ -224,3 +225,48 @@ def retail_model_lookup(product: DataFrame, category: DataFrame, model: DataFram
                           & F.col("SellStartDate").between(D.ts(start), D.ts(end)))
     rows = rows.join(cats, "ProductCategoryID").join(models, "ProductModelID", "left_semi")
     return rows.select("ProductID", X.text_before("Name", "-").alias("Name"), "ListPrice", "CategoryName")
+
+
+def retail_product_ranking(product: DataFrame, detail: DataFrame) -> DataFrame:
+    """Units and sales of every product, and its rank and dense rank by units within its category.
+
+    Ranks belong to the numbers of units sold. Different numbers add up to the total of units, so a category
+    has few of them however many products it holds; they are ranked by a window and joined back.
+    """
+    sold = detail.groupBy("ProductID").agg(F.sum("OrderQty").alias("units_sold"), F.sum("LineTotal").cast("decimal(38,6)").alias("sales"))
+    rows = product.select("ProductID", "Name", "ProductCategoryID").join(sold, "ProductID", "left").withColumns({
+        "units_sold": F.coalesce("units_sold", F.lit(0).cast("long")),
+        "sales": F.coalesce("sales", F.lit(0).cast("decimal(38,6)")),
+        "_category": F.struct("ProductCategoryID")})
+    category = W.partitionBy("_category").orderBy(F.col("units_sold").desc())
+    ranks = rows.groupBy("_category", "units_sold").agg(F.count(F.lit(1)).alias("_ties"))
+    ranks = ranks.select("_category", "units_sold", (F.sum("_ties").over(category) - F.col("_ties") + 1).cast("int").alias("rank"),
+                         F.row_number().over(category).alias("dense_rank"))
+    return rows.join(ranks, ["_category", "units_sold"]).select(
+        "ProductID", "Name", "ProductCategoryID", "units_sold", "sales", "rank", "dense_rank")
+
+
+def retail_product_pairs(detail: DataFrame, block: int = 256) -> DataFrame:
+    """How often two products share an order, and how much more often than if they were ordered independently.
+
+    Pairs are made inside an order. An order of more than ``block`` products is cut into blocks by a hash
+    of the product, and every two blocks meet in a group of their own, so that a huge order is spread over
+    many tasks and each pair is still made once.
+    """
+    items = detail.select("SalesOrderID", "ProductID").distinct()
+    sizes = items.groupBy("SalesOrderID").agg(F.count(F.lit(1)).alias("_size"))
+    blocks = F.ceil(F.col("_size") / block).cast("int")
+    cut = items.join(sizes, "SalesOrderID").withColumns({"_blocks": blocks, "_own": F.pmod(F.xxhash64("ProductID"), blocks).cast("int")})
+    cut = cut.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    group = F.struct("SalesOrderID", F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high"))
+    cut = cut.select(group.alias("_group"), "ProductID", "_own")
+    a = cut.select("_group", F.col("ProductID").alias("product_a"), F.col("_own").alias("_a"))
+    b = cut.select("_group", F.col("ProductID").alias("product_b"), F.col("_own").alias("_b"))
+    met = (F.col("_group.low") == F.col("_group.high")) | (F.col("_a") != F.col("_b"))
+    pairs = a.join(b, "_group").filter((F.col("product_a") < F.col("product_b")) & met)
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    held = items.groupBy("ProductID").agg(F.count(F.lit(1)).alias("_orders"))
+    total = sizes.agg(F.count(F.lit(1)).alias("_n"))
+    pairs = pairs.join(held.toDF("product_a", "orders_a"), "product_a").join(held.toDF("product_b", "orders_b"), "product_b")
+    lift = F.col("orders_together").cast("double") * F.col("_n") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.crossJoin(F.broadcast(total)).select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))

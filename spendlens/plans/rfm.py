@@ -1,9 +1,9 @@
 """RFM: recency, frequency and monetary metrics, percent-rank tiers, segments and their summary.
 
-Ranking every customer three times is the expensive step. The ranks come from the distributed
-``percent_ranks`` of :mod:`spendlens.operators.ranking`, in the same plan as the metrics, whose
-exchange Spark reuses for the cut points and the three position tables. The summary job writes
-the metrics to the shared checkpoint folder first, because it runs several actions on them.
+Ranking every customer three times is the expensive step. Segments need tiers only, and a tier is a
+threshold on the metric: ``rank_tiers`` finds nine of them and compares. The scores also show the ranks
+themselves, which ``percent_ranks`` joins to the customers. Both read the metrics several times, so these
+are first written to the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.dates import format_pattern, ts
 from spendlens.functions.numbers import percent_text
 from spendlens.functions.text import ci_equals
-from spendlens.operators.ranking import percent_ranks
+from spendlens.operators.ranking import percent_ranks, rank_tiers
 from spendlens.operators.star import restrict
 from spendlens.session import persist_table
 from spendlens.sources.wallet import distinct_rows
@@ -92,6 +92,12 @@ def rfm_scores(metrics: DataFrame, checkpoint: bool = True) -> DataFrame:
     return tiers.withColumn("rfm_score", F.concat_ws("", "r_tier", "f_tier", "m_tier"))
 
 
+def rfm_tiers(metrics: DataFrame) -> DataFrame:
+    """The tiers and score of :func:`rfm_scores` without the ranks."""
+    tiers = rank_tiers(metrics, [("recency", "r_tier", False), ("frequency", "f_tier", True), ("monetary", "m_tier", True)])
+    return tiers.withColumn("rfm_score", F.concat_ws("", "r_tier", "f_tier", "m_tier"))
+
+
 def _digit_sets(pattern: str) -> list[list[int]]:
     sets = []
     for token in re.findall(r"\[\d-\d\]|\d", pattern):

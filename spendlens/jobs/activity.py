@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.jobs.common import BOTH_YEARS, F_BOTH, YEAR_2019, pct_sql, scen_join
 from spendlens.jobs.loading import fresh_folder
 from spendlens.plans import activity as plan
-from spendlens.plans import dashboard
+from spendlens.plans import dashboard, lapse
 from spendlens.sources.wallet import WalletTables, table_path
 from spendlens.streaming import customer_state, fact_stream
 
@@ -47,6 +47,12 @@ FROM l GROUP BY 1
 """
 
 
+def customer_lapse_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each customer active by 2 October 2020 is to pay nothing in the 90 days after it."""
+    w = WalletTables(spark, base)
+    return lapse.customer_lapse_scores(w.fact(), w.scenario, dt.date(2020, 10, 2), 90, w.unique)
+
+
 def customer_live_state(spark: SparkSession, base: str) -> DataFrame:
     """Every customer's current state, kept up to date while the fact files are read as a stream."""
     root = fresh_folder(spark, "customer-state")

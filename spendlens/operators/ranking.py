@@ -27,8 +27,10 @@ over many tasks.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -226,20 +228,31 @@ class Place(NamedTuple):
 def values_at(df: DataFrame, wanted: dict[str, Sequence[int]], n_buckets: int | None = None) -> dict[str, list[Place]]:
     """The non-NULL values at some 1-based places of each column's ascending order.
 
-    ``df`` is read several times. Only the few values asked for reach the driver.
+    ``df`` is read three times: for the cut points, for the size of every bucket of every column, and for the
+    values in the buckets that hold a place. Only bucket sizes and the values asked for reach the driver.
     """
-    spark, wanted = df.sparkSession, {c: places for c, places in wanted.items() if places}
+    wanted = {c: places for c, places in wanted.items() if places}
     if not wanted:
         return {}
-    cuts = cut_points(df, list(wanted), n_buckets)
-    cuts = spark.createDataFrame(cuts.collect(), cuts.schema)
-    found = []
+    n_buckets = _bucket_count(df, n_buckets)
+    cuts = cut_points(df, list(wanted), n_buckets).first()
+    bucket = {c: bucket_of(F.col(c), F.lit(cuts[f"_cuts_{c}"]), n_buckets) for c in wanted}
+    sizes = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.when(F.col(c).isNotNull(), bucket[c]).alias("b")) for c in wanted])).alias("_b"))
+    sizes = {(r["_b"]["c"], r["_b"]["b"]): r["count"] for r in sizes.groupBy("_b").count().collect()}
+    found, skipped = [], {}
     for column, places in wanted.items():
-        positions = value_positions(df.filter(F.col(column).isNotNull()), column, False, n_buckets, cuts)
-        inside = F.exists(F.lit(list(places)), lambda x: (x > F.col("_before")) & (x <= F.col("_before") + F.col("_ties")))
-        found.append(positions.filter(inside).withColumn("_column", F.lit(column)))
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found).collect()
-    values = {c: [Place(r[c], r["_before"], r["_ties"]) for r in rows if r["_column"] == c] for c in wanted}
+        skipped[column] = [0, *accumulate(sizes.get((column, b), 0) for b in range(n_buckets))]
+        inside = {x: bisect_left(skipped[column], x) - 1 for x in places}
+        counts = df.withColumn("_bucket", bucket[column]).filter(F.col(column).isNotNull() & F.col("_bucket").isin(list(set(inside.values()))))
+        counts = counts.groupBy("_bucket", column).agg(F.count(F.lit(1)).alias("_ties"))
+        counts = counts.withColumn("_upto", F.sum("_ties").over(W.partitionBy("_bucket").orderBy(column)))
+        hit = reduce(Column.__or__, [(F.col("_bucket") == b) & F.lit(x - skipped[column][b]).between(F.col("_upto") - F.col("_ties") + 1, F.col("_upto"))
+                                     for x, b in inside.items()])
+        found.append(counts.filter(hit).withColumn("_column", F.lit(column)))
+    values = {c: [] for c in wanted}
+    for r in reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found).collect():
+        c = r["_column"]
+        values[c].append(Place(r[c], skipped[c][r["_bucket"]] + r["_upto"] - r["_ties"], r["_ties"]))
     return {c: [next(v for v in values[c] if v.before < x <= v.before + v.ties) for x in places] for c, places in wanted.items()}
 
 

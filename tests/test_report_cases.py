@@ -21,12 +21,16 @@ SCENARIOS = [
 STATUSES = [(1, "Success"), (-2, "Payment session expired"), (-9, "Payment failed")]
 
 
-@pytest.fixture()
-def dims(spark):
+def dims_of(spark):
     return (spark.createDataFrame(SCENARIOS, DIM_SCHEMAS["dim_scenario"]),
             spark.createDataFrame(STATUSES, DIM_SCHEMAS["dim_status"]))
 
 
+@pytest.fixture()
+def dims(spark):
+    return dims_of(spark)
+
+
 _ids = iter(range(1, 10_000_000))
 
 

@@ -39,6 +39,8 @@ from spendlens.session import persist_table
 #: Orders beside the first, and bits of the bitmap that holds a document's prefix under each.
 MORE_ORDERS, ORDER_BITS = 2, 256
 LEAST_PARITY_BITS = 256
+#: Shingles that share a counter, about, and the most counters (as a power of two) that tell common shingles from rare ones.
+SHINGLES_PER_CELL, MOST_RARITY_BITS = 16, 22
 
 
 def shingles(part: TextSlice, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +71,8 @@ def _binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """For each text: set size and hash, prefix under the first order, bitmaps for the others, parity sketch."""
-    counts = sketch.frequencies(docs.select("text"), sketch.of_texts(lambda part: shingles(part, size)[1]))
+    counters = min(sketch.sketch_bits(docs, 6 * SHINGLES_PER_CELL), MOST_RARITY_BITS)
+    counts = sketch.frequencies(docs.select("text"), sketch.of_texts(lambda part: shingles(part, size)[1]), counters)
     rarity = docs.sparkSession.sparkContext.broadcast(np.log2(counts + 1).astype(np.uint8))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +83,7 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 n = np.bincount(text, minlength=count)
                 starts = np.cumsum(n) - n
                 prefix = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
-                common = rarity.value[sketch.cells(hashes, sketch.LEAST_BITS)]
+                common = rarity.value[sketch.cells(hashes, counters)]
                 place = np.arange(len(text)) - starts[text]
                 firsts = []
                 for k in range(1 + MORE_ORDERS):

@@ -108,7 +108,7 @@ class RuleModel(NamedTuple):
         return 1 / (1 + F.exp(-total))
 
 
-def fit_rules(rows: DataFrame, trees: int = 12, depth: int = 3, penalty: float = 0.002) -> RuleModel:
+def fit_rules(rows: DataFrame, trees: int = 30, depth: int = 4, penalty: float = 0.002) -> RuleModel:
     """Fit a model on a bounded table of STATISTICS and `label` (0 or 1); with one class only, a constant one."""
     ones, n = rows.agg(F.sum("label"), F.count("*")).first()
     if not n or ones in (0, n):
@@ -132,7 +132,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, train: Column, threshold:
     """
     rows = persist_table(text_statistics(docs), "statistics")
     sample = training_labels(labels, "quality", train, MOST_TRAINING_ROWS)
-    model = fit_rules(persist_table(rows.join(F.broadcast(sample), "doc_id"), "training").repartition(4))
+    # Trees draw their samples by partition: one sorted partition makes the fit independent of how rows were dealt.
+    training = persist_table(rows.join(F.broadcast(sample), "doc_id"), "training")
+    model = fit_rules(training.repartition(1).sortWithinPartitions("doc_id", *STATISTICS))
     return rows.select("doc_id", model.score().alias("score")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

@@ -3,7 +3,7 @@
 Each task keeps two bits a cell, "seen" and "seen again"; the partition sketches are merged block by
 block on the executors. Two different hashes may share a cell, so a count can only be overestimated:
 a hash whose cell was seen once is certainly unique. The merged bitmap has at most 2**MOST_BITS bits
-(16 MB), which is what is sent to the driver and to every executor. On a corpus with many more hashes
+(64 MB), which is what is sent to the driver and to every executor. On a corpus with many more hashes
 than cells it rules out less, and the exact pass behind it gets more to do; results do not change.
 """
 
@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.bytescan import TextSlice, slices
+from spendlens.llm.bytescan import TextSlice, breaks, slices
 
-LEAST_BITS, MOST_BITS = 18, 27
+LEAST_BITS, MOST_BITS = 18, 29
 _BLOCK = 1 << 18
 
 
@@ -30,6 +30,17 @@ def cells(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
+def _read(bitmap: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return (bitmap[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
+
+
+def _set(bitmap: np.ndarray, at: np.ndarray) -> None:
+    """Set the bits of a packed bitmap at sorted places."""
+    if len(at):
+        cut = breaks(at >> 3)[:-1]
+        bitmap[at[cut] >> 3] |= np.bitwise_or.reduceat(np.uint8(128) >> (at & 7).astype(np.uint8), cut)
+
+
 def of_texts(hashes_of: Callable[[TextSlice], np.ndarray]) -> Callable[[pa.RecordBatch], Iterator[np.ndarray]]:
     """Hashes of column `text`, slice by slice."""
     return lambda batch: map(hashes_of, slices(batch.column("text")))
@@ -40,18 +51,16 @@ def repeated_cells(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterat
     block = min(_BLOCK, 1 << bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, again = np.zeros((2, 1 << bits), bool)
+        once, again = np.zeros((2, (1 << bits) // 8), np.uint8)
         for batch in batches:
             for hashes in hashes_of(batch):
                 found = np.sort(cells(hashes, bits))
-                same = found[1:] == found[:-1]
-                again[found[1:][same]] = True
-                again[found[once[found]]] = True
-                once[found] = True
-        for k in range(0, 1 << bits, block):
-            if once[k : k + block].any():
-                planes = [[np.packbits(x[k : k + block]).tobytes()] for x in (once, again)]
-                yield pa.RecordBatch.from_arrays([pa.array([k // block]), *map(pa.array, planes)], ["block", "once", "again"])
+                _set(again, found[1:][found[1:] == found[:-1]])
+                _set(again, found[_read(once, found)])
+                _set(once, found)
+        for k, planes in enumerate(zip(once.reshape(-1, block // 8), again.reshape(-1, block // 8), strict=True)):
+            if planes[0].any():
+                yield pa.RecordBatch.from_arrays([pa.array([k]), *(pa.array([x.tobytes()]) for x in planes)], ["block", "once", "again"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -77,8 +86,7 @@ def repeated_cells(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterat
 
 def may_repeat(bitmap: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
     """False for hashes that certainly occur once."""
-    at = cells(hashes, bits)
-    return (bitmap[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
+    return _read(bitmap, cells(hashes, bits))
 
 
 def frequencies(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int = LEAST_BITS) -> np.ndarray:
@@ -88,16 +96,19 @@ def frequencies(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[
         total = np.zeros(1 << bits, np.int64)
         for batch in batches:
             for hashes in hashes_of(batch):
-                total += np.bincount(cells(hashes, bits), minlength=1 << bits)
+                found = np.sort(cells(hashes, bits))
+                cut = breaks(found) if len(found) else np.zeros(1, np.int64)
+                total[found[cut[:-1]]] += np.diff(cut)
         for k, part in enumerate(np.split(total, 64)):
             if part.any():
-                yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([part.astype(np.uint32 if part.max() < 2**32 else np.int64).tobytes()])], ["block", "counts"])
+                narrow = part.astype(np.min_scalar_type(part.max()))
+                yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([narrow.tobytes()])], ["block", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                wide = np.frombuffer(counts, np.uint32 if len(counts) == 4 * (1 << bits) // 64 else np.int64).astype(np.int64)
+                wide = np.frombuffer(counts, f"u{64 * len(counts) >> bits}").astype(np.int64)
                 totals[k] = totals[k] + wide if k in totals else wide
         if totals:
             yield pa.RecordBatch.from_arrays([pa.array(list(totals)), pa.array([x.tobytes() for x in totals.values()])], ["block", "counts"])

@@ -47,3 +47,16 @@ def test_one_row_of_each_group_stays(spark):
         assert left(stage, apart * 3 + [(None, texts[2])]) == sorted(apart, key=str)
     near = [(i, t + end) for i, t in apart for end in ("", " end")]
     assert [i for i, _ in left(corpus_pipeline.drop_near_copies, near)] == [7, 7, None, None]
+
+
+def test_columns_named_like_results_stay(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    docs = spark.read.parquet(f"{base}/documents.parquet").limit(60)
+    names = ["key", "row", "score", "predicted", "n_hit", "spans", "document"]
+    docs = docs.withColumns({c: F.concat(F.lit(c), "doc_id") for c in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        for table in (docs, docs.limit(0)):
+            out = stage(spark, table, base)
+            rows = out.collect()
+            assert out.columns == docs.columns and bool(rows) == (table is docs)
+            assert all(r[c] == f"{c}{r['doc_id']}" for r in rows for c in names)

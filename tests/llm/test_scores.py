@@ -43,3 +43,10 @@ def test_tree_rules():
 """
     a, b = ("x", False, 0.5), ("x", True, 0.5)
     assert tree_rules(printed, ["x", "y"]) == {Rule((a,)), Rule((a, ("y", False, -1e-4))), Rule((a, ("y", True, -1e-4))), Rule((b,))}
+
+
+def test_quality_does_not_depend_on_partitions(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    docs, labels = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "labels"))
+    scores = [sorted(map(tuple, quality.score_quality(d, labels, F.lit(True)).collect())) for d in (docs, docs.repartition(7), docs.repartition(3, "text"))]
+    assert scores[0] == scores[1] == scores[2]

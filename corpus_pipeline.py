@@ -13,20 +13,26 @@ from spendlens.llm.samples import fold
 from spendlens.session import persist_table
 
 
-def _others(docs: DataFrame) -> list[str]:
-    return [c for c in docs.columns if c != "doc_id"]
+def _packed(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text` and the whole row in one column, so that its names cannot meet those of an operator."""
+    return docs.select("doc_id", "text", F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("document"))
+
+
+def _unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*[F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in columns])
 
 
 def _one_each(docs: DataFrame, key: Column, kept: DataFrame) -> DataFrame:
     """One row of `docs` for each `key` that is in `kept`."""
-    rows = docs.withColumn("key", key).join(kept, "key", "left_semi")
-    return rows.groupBy("key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row")).join(kept, "key", "left_semi")
+    return rows.groupBy("key").agg(F.min("row").alias("row")).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep documents that the toxicity score does not reject."""
-    scored = toxicity.score_toxicity(docs, spark.read.parquet(f"{base}/labels.parquet"), fold(3) != 1, keep=_others(docs))
-    return scored.where("predicted = 0").select(docs.columns)
+    labels = spark.read.parquet(f"{base}/labels.parquet")
+    scored = toxicity.score_toxicity(_packed(docs), labels, fold(3) != 1, keep=["text", "document"])
+    return _unpacked(scored.where("predicted = 0"), docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -43,8 +49,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep documents without any window of benchmark text."""
-    found = contamination.find_benchmark(docs, spark.read.parquet(f"{base}/benchmark.parquet"), keep=_others(docs))
-    return found.where("n_hit = 0").select(docs.columns)
+    benchmark = spark.read.parquet(f"{base}/benchmark.parquet")
+    found = contamination.find_benchmark(_packed(docs), benchmark, keep=["text", "document"])
+    return _unpacked(found.where("n_hit = 0"), docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -65,12 +65,14 @@ def repeated_cells(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterat
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for k, once, again in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                once, again = np.frombuffer(once, np.uint8), np.frombuffer(again, np.uint8)
-                if k in merged:
-                    was, twice = merged[k]
-                    once, again = was | once, twice | again | (was & once)
-                merged[k] = once, again
+            for k, *planes in zip(*batch.columns, strict=True):
+                once, again = (np.frombuffer(x.as_buffer(), np.uint8) for x in planes)
+                if k.as_py() in merged:
+                    was, twice = merged[k.as_py()]
+                    twice |= again | (was & once)
+                    was |= once
+                else:
+                    merged[k.as_py()] = once.copy(), again.copy()
         if merged:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(merged)), pa.array([again.tobytes() for _, again in merged.values()])], ["block", "again"]

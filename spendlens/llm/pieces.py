@@ -18,11 +18,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.bytescan import BYTE_CODES, TextSlice, breaks, mix, prefix_sums, range_hashes, slices
+from spendlens.llm.bytescan import BASE, BYTE_CODES, TextSlice, breaks, mix, prefix_sums, range_hashes, slices
 
 #: Bytes up to which the probability of any path fits a float.
 CHUNK = 32
@@ -100,7 +101,7 @@ def _lattice(data: np.ndarray, sums: np.ndarray, start: np.ndarray, size: np.nda
 
 def _draws(seed: np.ndarray, step: np.ndarray) -> np.ndarray:
     """Random numbers from 0 to 1 for a step of each walk."""
-    return (mix(seed + step) >> np.uint64(11)).astype(np.float64) / 2**53
+    return (mix(seed + step + np.uint64(BASE)) >> np.uint64(11)).astype(np.float64) / 2**53
 
 
 def _short_walks(data: np.ndarray, sums: np.ndarray, start: np.ndarray, size: np.ndarray, seed: np.ndarray, words: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -193,6 +194,23 @@ def _sample(part: TextSlice, keys: np.ndarray, words: Vocabulary) -> tuple[np.nd
     return out, np.append(0, ends)[np.searchsorted(start, part.offsets)]
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], words: Vocabulary) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = batch.column("doc_id").fill_null(-1).to_numpy()
+        for part in slices(batch.column("text")):
+            own = batch.slice(part.first, len(part.offsets) - 1)
+            ids, bounds = _sample(part, keys[part.first :][: own.num_rows], words)
+            pieces = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([own.column("doc_id"), own.column("text"), pieces], ["doc_id", "text", "pieces"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lists = batch.column("pieces")
+        decoded = [b"".join([texts[i] for i in lists[k].values.to_numpy()]).decode() for k in range(len(lists))]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.string())], ["doc_id", "text", "pieces", "decoded"])
+
+
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """`doc_id`, `text` and the sampled `pieces` (ids) of each text.
 
@@ -200,38 +218,32 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     no pieces; rows with the same doc_id and text get the same ones, and a null doc_id is a key like others.
     """
     words = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model_file))
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column("doc_id").fill_null(-1).to_numpy()
-            for part in slices(batch.column("text")):
-                own = batch.slice(part.first, len(part.offsets) - 1)
-                ids, bounds = _sample(part, keys[part.first :][: own.num_rows], words.value)
-                pieces = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([own.column("doc_id"), own.column("text"), pieces], ["doc_id", "text", "pieces"])
-
-    return docs.select("doc_id", "text").mapInArrow(sample, "doc_id long, text string, pieces array<int>")
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _encoded(batches, words.value), "doc_id long, text string, pieces array<int>")
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """`doc_id`, `text`, `pieces` and `decoded`, the text that the pieces spell."""
-    words = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(model_file).texts)
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("pieces")
-            decoded = [b"".join([words.value[i] for i in lists[k].values.to_numpy()]).decode() for k in range(len(lists))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.string())], ["doc_id", "text", "pieces", "decoded"])
-
-    return encoded.select("doc_id", "text", "pieces").mapInArrow(spell, "doc_id long, text string, pieces array<int>, decoded string")
+    texts = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(model_file).texts)
+    return encoded.select("doc_id", "text", "pieces").mapInArrow(
+        lambda batches: _decoded(batches, texts.value), "doc_id long, text string, pieces array<int>, decoded string"
+    )
 
 
 def piece_table(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """`doc_id`, `n_pieces`, `pieces` and whether they spell the text exactly; the model is by default the one in TOKENIZER_DIR."""
+    """`doc_id`, `n_pieces`, `pieces` and whether they spell the text exactly; the model is by default the one in TOKENIZER_DIR.
+
+    Texts are encoded and decoded a slice at a time in the same task, and only the ids leave it.
+    """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    out = decode(encode(docs, model_file), model_file)
-    lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return out.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", lossless.alias("lossless"))
+    words = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model_file))
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _decoded(_encoded(batches, words.value), words.value.texts):
+            lossless = pc.equal(batch.column("decoded"), batch.column("text").fill_null(""))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("pieces"), lossless], ["doc_id", "pieces", "lossless"])
+
+    out = docs.select("doc_id", "text").mapInArrow(check, "doc_id long, pieces array<int>, lossless boolean")
+    return out.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "lossless")
 
 
 def piece_report(spark, base: str) -> DataFrame:

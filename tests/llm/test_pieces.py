@@ -52,3 +52,17 @@ def test_pieces_reach_across_long_stretches():
     found = [words.texts[i] for i in ids]
     assert b"".join(found).decode() == "数据获取" * 2000 and not set(ids.tolist()) & set(words.of_byte.tolist())
     assert found.count("数据".encode()) > 1000
+
+
+def test_draws_of_any_key_are_spread():
+    """The first key and place are zero; their random numbers are like any others."""
+    seed = pieces.mix(np.zeros(1, np.uint64) ^ pieces.mix(np.zeros(1, np.uint64)))
+    draws = np.array([pieces._draws(seed, np.uint64(step))[0] for step in range(1000)])
+    assert draws.min() > 0 and abs(draws.mean() - 0.5) < 0.05 and draws[0] > 1e-6
+
+
+def test_encode_and_decode_apart(spark):
+    docs = spark.createDataFrame([(0, "one two"), (1, None)], "doc_id long, text string")
+    rows = pieces.decode(pieces.encode(docs, MODEL), MODEL).collect()
+    assert [(r.text, r.decoded) for r in rows] == [("one two", "one two"), (None, "")]
+    assert [r.pieces for r in rows] == [r.pieces for r in pieces.piece_table(docs, MODEL).collect()]

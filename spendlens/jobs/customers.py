@@ -61,6 +61,11 @@ def _totals(spark, base, period):
     return plan.customer_totals(w.fact([period]), w.scenario, "payment", w.unique)
 
 
+def _amounts(spark, base, period):
+    w = WalletTables(spark, base)
+    return plan.customer_amounts(w.fact([period]), w.scenario, "payment", w.unique)
+
+
 def _totals_sql(source: str) -> str:
     return f"""
 SELECT f.customer_id, count(*) AS number_trans, count(DISTINCT lower(rtrim(f.scenario_id))) AS number_scenario,
@@ -83,7 +88,7 @@ SELECT * FROM ({_totals_sql(F_Q1_2020)}) t ORDER BY total_amount DESC NULLS LAST
 
 def customer_vs_average(spark: SparkSession, base: str) -> DataFrame:
     """Each Q1 2020 payer's total against the mean customer total."""
-    return plan.customer_vs_average(_totals(spark, base, Q1_2020))
+    return plan.customer_vs_average(_amounts(spark, base, Q1_2020))
 
 
 CUSTOMER_VS_AVERAGE_SQL = f"""
@@ -110,7 +115,7 @@ SELECT number_customer_greater, total_customer, {pct_sql('number_customer_greate
 
 def customer_frequency_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Customers per number of successful 2019 payments."""
-    return plan.customer_frequency_histogram(_totals(spark, base, YEAR_2019))
+    return plan.customer_frequency_histogram(_amounts(spark, base, YEAR_2019))
 
 
 CUSTOMER_FREQUENCY_HISTOGRAM_SQL = f"""
@@ -120,7 +125,7 @@ SELECT number_trans, count(*) AS number_customers FROM ({_totals_sql(F_2019)}) t
 
 def customer_spend_bins(spark: SparkSession, base: str) -> DataFrame:
     """Customers of successful 2019 payments per one-million amount bin."""
-    return plan.customer_spend_bins(_totals(spark, base, YEAR_2019))
+    return plan.customer_spend_bins(_amounts(spark, base, YEAR_2019))
 
 
 CUSTOMER_SPEND_BINS_SQL = f"""
@@ -190,7 +195,7 @@ FROM ({CUSTOMER_PROFILE_SQL}) p
 
 def describe_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Descriptive statistics of successful 2019 payments per customer."""
-    return plan.describe_distribution(_totals(spark, base, YEAR_2019), "number_trans")
+    return plan.describe_distribution(_amounts(spark, base, YEAR_2019), "number_trans")
 
 
 DESCRIBE_DISTRIBUTION_SQL = f"""
@@ -205,7 +210,7 @@ FROM ({_totals_sql(F_2019)}) t
 
 def customer_spend_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     """Approximate quantiles of customer totals over successful 2019 payments."""
-    return plan.customer_spend_quantiles_approx(_totals(spark, base, YEAR_2019))
+    return plan.customer_spend_quantiles_approx(_amounts(spark, base, YEAR_2019))
 
 
 def customer_box_plot(spark: SparkSession, base: str) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.sources.wallet import MAX_BROADCAST_ROWS, fits_broadcast
+
 DEFAULT_FRACTION = 0.001
 
 
@@ -41,3 +43,11 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "left", s
                     .withColumn("_salt", F.explode(copies.cast("array<int>")))
                     .drop("_hot"))
     return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
+
+
+def balanced_join(big: DataFrame, small: DataFrame, key: str, how: str = "left", salt_by: str = "transaction_id",
+                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``big.join(small, key, how)``: ``small`` is broadcast while it is checked to be small, else the join is salted."""
+    if fits_broadcast(small, max_broadcast_rows):
+        return big.join(F.broadcast(small), key, how)
+    return salted_join(big, small, key, how, salt_by)

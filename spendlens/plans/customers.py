@@ -62,6 +62,17 @@ def customer_totals(tx: DataFrame, scenario: DataFrame, transaction_type: str =
         F.sum("charged_amount").alias("total_amount"))
 
 
+def customer_amounts(tx: DataFrame, scenario: DataFrame, transaction_type: str = "payment",
+                     unique: bool = False) -> DataFrame:
+    """``number_trans`` and ``total_amount`` per customer of successful rows (status 1) of one type.
+
+    The scenario only filters, so that no more than ids and amounts are shuffled to remove repeats.
+    """
+    rows = restrict(tx.filter(F.col("status_id") == 1), scenario, "scenario_id", ci_equals("transaction_type", transaction_type))
+    rows = distinct_rows(rows.select("transaction_id", "customer_id", "charged_amount"), unique)
+    return rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("number_trans"), F.sum("charged_amount").alias("total_amount"))
+
+
 def customer_monthly(tx: DataFrame, status: DataFrame, unique: bool = False) -> DataFrame:
     """Successful count, amount and distinct scenarios per (month, customer)."""
     rows = tx.select("transaction_id", "customer_id", "scenario_id", "status_id", "charged_amount",
@@ -108,12 +119,16 @@ def customer_frequency_histogram(totals: DataFrame) -> DataFrame:
 
 
 def spend_bin(total: str = "total_money", width: int = 1_000_000, n: int = 10):
-    """Bin label: ``0-1M`` (negatives included) up to ``9M-10M``, then ``10M+``; NULL goes to ``10M+``."""
+    """Bin label: ``0-1M`` (negatives included) up to ``9M-10M``, then ``10M+``; NULL goes to ``10M+``.
+
+    Bounds are written in millions, thousands (``K``) or units, whichever state the width exactly.
+    """
     idx = F.least(F.greatest(F.floor(F.col(total) / width), F.lit(0)), F.lit(n)).cast("int")
-    unit = width // 1_000_000
-    label = F.concat((idx * unit).cast("string"), F.lit("M-"), ((idx + 1) * unit).cast("string"), F.lit("M"))
-    label = F.when(idx == 0, F.lit(f"0-{unit}M")).otherwise(label)
-    top = F.lit(f"{n * unit}M+")
+    size, suffix = next((s, x) for s, x in ((1_000_000, "M"), (1_000, "K"), (1, "")) if width % s == 0)
+    unit = width // size
+    bound = lambda k: F.concat((k * F.lit(unit)).cast("string"), F.lit(suffix))
+    label = F.when(idx == 0, F.lit(f"0-{unit}{suffix}")).otherwise(F.concat(bound(idx), F.lit("-"), bound(idx + 1)))
+    top = F.lit(f"{n * unit}{suffix}+")
     return F.when(F.col(total).isNull() | (idx == n), top).otherwise(label)
 
 
@@ -209,9 +224,7 @@ def box_plot(values: DataFrame, column: str, reach: float = 1.5) -> DataFrame:
 
 def customer_box_plot(tx: DataFrame, scenario: DataFrame, unique: bool = False) -> DataFrame:
     """Box-plot rows of successful payments per customer (``number_trans``) and their amount (``total_money``)."""
-    rows = restrict(tx.filter(F.col("status_id") == 1), scenario, "scenario_id", ci_equals("transaction_type", "payment"))
-    rows = distinct_rows(rows.select("transaction_id", "customer_id", "charged_amount"), unique)
-    per = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("number_trans"), F.sum("charged_amount").alias("total_money"))
+    per = customer_amounts(tx, scenario, "payment", unique).withColumnRenamed("total_amount", "total_money")
     return box_plot(per, "number_trans").union(box_plot(per, "total_money"))
 
 

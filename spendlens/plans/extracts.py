@@ -144,5 +144,18 @@ def tx_with_benchmarks(rows: DataFrame, benchmark: DataFrame, unique: bool = Fal
 
 
 def tx_preview(tx: DataFrame, n: int = 3, unique: bool = False) -> DataFrame:
-    """Any ``n`` distinct rows of the slice (a preview; which rows is left open)."""
-    return distinct_rows(tx.select(*FACT_COLUMNS), unique).limit(n)
+    """``n`` distinct rows of the slice: those with the smallest transaction ids.
+
+    Each id is the least one above the last, found by an aggregate that reads ids alone; only the few rows
+    with these ids, repeats included, are shuffled.
+    """
+    rows = tx.select(*FACT_COLUMNS)
+    if unique:
+        return rows.limit(n)
+    ids = rows.agg(F.array(F.min("transaction_id")).alias("_ids"))
+    for _ in range(n - 1):
+        later = F.when(F.col("transaction_id") > F.element_at("_ids", -1), F.col("transaction_id"))
+        ids = rows.select("transaction_id").crossJoin(F.broadcast(ids)).agg(
+            F.concat(F.any_value("_ids"), F.array(F.min(later))).alias("_ids"))
+    chosen = ids.select(F.explode("_ids").alias("transaction_id"))
+    return distinct_rows(rows.join(F.broadcast(chosen), "transaction_id", "left_semi"), unique)

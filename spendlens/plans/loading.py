@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendlens.operators.skew import balanced_join
 from spendlens.sources.retail import RETAIL_REFERENCES, RETAIL_REQUIRED, RETAIL_SCHEMAS
 from spendlens.sources.wallet import FACT_COLUMNS, FACT_REQUIRED, FACT_SCHEMA
 
@@ -85,8 +86,8 @@ def table_report(name: str, table: DataFrame, tables: dict[str, DataFrame]) -> D
     for i, (child, column, parent, parent_key) in enumerate(RETAIL_REFERENCES):
         if child != name:
             continue
-        keys = tables[parent].select(F.col(parent_key).alias(f"_ref{i}")).distinct().withColumn(f"_hit{i}", F.lit(True))
-        flagged = flagged.join(keys, flagged[column] == keys[f"_ref{i}"], "left").drop(f"_ref{i}")
+        keys = tables[parent].select(F.col(parent_key).alias(column)).distinct().withColumn(f"_hit{i}", F.lit(True))
+        flagged = balanced_join(flagged, keys, column, "left", salt_by=key)
         flags.append(F.col(column).isNotNull() & F.col(f"_hit{i}").isNull())
     dangling = reduce(lambda a, b: a | b, flags) if flags else F.lit(False)
     return flagged.agg(

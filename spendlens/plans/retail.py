@@ -2,8 +2,7 @@
 
 Small lookup tables (categories, models) arrive from ``RetailTables`` already marked for
 broadcast behind a row-count check; order headers, lines and products grow with the data and are
-joined by Spark's shuffle joins, with adaptive execution splitting the partitions of very popular
-products.
+joined by Spark's shuffle joins. Lines of very popular products are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from spendlens.functions import dates as D
 from spendlens.functions import text as X
 from spendlens.operators.ranking import top_fraction
 from spendlens.operators.relational import distinct_ignoring_case, not_in, without_match
+from spendlens.operators.skew import balanced_join
+from spendlens.sources.wallet import MAX_BROADCAST_ROWS
 
 # Price-band labels (low, medium, high) exactly as the source reports spell them.
 PRICE_LOW, PRICE_MEDIUM, PRICE_HIGH = "thấp", "trung bình", "cao"
@@ -189,12 +190,18 @@ def retail_category_products(product: DataFrame, category: DataFrame, pattern: s
             .select("ProductID", "Name", "Color", "ProductCategoryID"))
 
 
-def retail_order_lines(header: DataFrame, detail: DataFrame, product: DataFrame) -> DataFrame:
-    """Order lines with product name, order date, line total and order subtotal (inner joins)."""
+def retail_order_lines(header: DataFrame, detail: DataFrame, product: DataFrame,
+                       max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Order lines with product name, order date, line total and order subtotal (inner joins).
+
+    Popular products hold a large share of the lines: product names are broadcast while they are few, and
+    beyond that the lines of popular products are spread over many tasks.
+    """
     lines = detail.select("SalesOrderID", "SalesOrderDetailID", "ProductID", "LineTotal")
     heads = header.select("SalesOrderID", "OrderDate", "SubTotal")
     names = product.select("ProductID", "Name")
-    joined = lines.join(heads, "SalesOrderID").join(names, "ProductID")
+    named = balanced_join(lines, names, "ProductID", "inner", "SalesOrderDetailID", max_broadcast_rows)
+    joined = named.join(heads, "SalesOrderID")
     return joined.select("SalesOrderID", "SalesOrderDetailID", "ProductID", "Name", "OrderDate", "LineTotal",
                          "SubTotal")
 

@@ -88,7 +88,7 @@ class RetailTables:
         path = table_path(self.base, name)
         df = self.spark.read.schema(RETAIL_SCHEMAS[name]).parquet(path)
         if name in LOOKUP_TABLES:
-            return bounded_broadcast(df, path, self.max_broadcast_rows)
+            return bounded_broadcast(df, self.max_broadcast_rows)
         return df
 
     @property

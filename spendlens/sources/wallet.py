@@ -8,8 +8,8 @@ Loading rules shared by every analysis:
   removed with a whole-row ``distinct`` *after* the caller's filters and projection, which keeps the
   de-duplicating shuffle as small as the slice. A fact already written by the loader
   (``plans.loading.load_fact``) is unique and skips that shuffle (``unique=True``).
-- Dimensions are broadcast only after their row count is checked against ``max_broadcast_rows``;
-  a larger dimension is joined by Spark's normal shuffle join.
+- Dimensions are broadcast only after their rows and bytes are checked; a larger dimension is joined by
+  Spark's normal shuffle join.
 """
 
 from __future__ import annotations
@@ -61,8 +61,9 @@ DIM_SCHEMAS = {
 
 # Dimensions are lookup lists of a few dozen rows; anything past this bound is not broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
-_checked_sizes: dict[tuple[str, int], int] = {}
+_checked_sizes: dict[tuple, bool] = {}
 
 
 def _as_datetime(value) -> _dt.datetime:
@@ -88,13 +89,24 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def bounded_broadcast(df: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows, checked once per ``key`` and
-    bound (the count stops at ``max_rows + 1``, so it is only valid for that bound)."""
-    memo = (key, max_rows)
-    if memo not in _checked_sizes:
-        _checked_sizes[memo] = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if _checked_sizes[memo] <= max_rows else df
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether a table, or a projection of one, is small enough to be copied to every executor.
+
+    Reads at most ``max_rows + 1`` rows. The answer is kept for the same files and columns, so a table that has
+    grown is checked again; rows that come from no files are counted each time.
+    """
+    files = df.inputFiles()
+    memo = (*sorted(files), *df.columns, max_rows, max_bytes)
+    if not files or memo not in _checked_sizes:
+        width = F.octet_length(F.concat_ws("", *[df[c].cast("string") for c in df.columns]))
+        rows, size = df.select(width.alias("width")).limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum("width")).first()
+        _checked_sizes[memo] = rows <= max_rows and (size or 0) <= max_bytes
+    return _checked_sizes[memo]
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast if :func:`fits_broadcast` finds it small enough."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 class WalletTables:
@@ -128,7 +140,7 @@ class WalletTables:
         """A dimension with its declared schema, marked for broadcast behind a size check."""
         path = table_path(self.base, name)
         df = self.spark.read.schema(DIM_SCHEMAS[name]).parquet(path)
-        return bounded_broadcast(df, path, self.max_broadcast_rows)
+        return bounded_broadcast(df, self.max_broadcast_rows)
 
     @property
     def scenario(self) -> DataFrame:

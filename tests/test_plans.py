@@ -102,3 +102,40 @@ def test_distribution_compares_positions_in_one_pass(spark, sf001):
     finally:
         for k, v in previous.items():
             spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("report", [customers.customer_vs_average, customers.customer_spend_bins, customers.customer_frequency_histogram])
+def test_repeats_are_removed_from_ids_and_amounts_alone(spark, sf001, report):
+    plan = report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    removed = re.findall(r"Aggregate \[([^\]]*transaction_id[^\]]*)\]", plan)
+    assert removed and all(set(re.findall(r"(\w+)#", x)) == {"transaction_id", "customer_id", "charged_amount"} for x in removed)
+
+
+def test_a_grown_table_is_no_longer_broadcast(spark, tmp_path):
+    from spendlens.sources.wallet import fits_broadcast
+
+    rows, path = spark.range(8).selectExpr("id", "repeat('x', 10) as name"), str(tmp_path / "dim")
+    rows.write.parquet(path)
+    assert fits_broadcast(spark.read.parquet(path), 10) and not fits_broadcast(spark.read.parquet(path), 10, max_bytes=50)
+    rows.write.mode("append").parquet(path)
+    assert not fits_broadcast(spark.read.parquet(path), 10)
+
+
+def test_preview_shuffles_only_the_chosen_ids(spark):
+    from pyspark.sql import functions as F
+    from spendlens.plans.extracts import tx_preview
+    from spendlens.sources.wallet import FACT_SCHEMA
+
+    raw = spark.range(50).select(*[(F.col("id") % 7 if f.name == "transaction_id" else F.lit(None)).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA])
+    assert sorted(r.transaction_id for r in tx_preview(raw).collect()) == [0, 1, 2]
+    assert tx_preview(raw, 9).count() == 7 and tx_preview(raw.limit(0)).count() == 0
+
+
+def test_bins_are_labelled_by_their_width(spark):
+    from spendlens.plans.customers import spend_bin
+
+    rows = spark.createDataFrame([(0,), (1500,), (99_000,), (None,)], "total_money long")
+    label = lambda width: [r[0] for r in rows.select(spend_bin(width=width)).collect()]
+    assert label(1000) == ["0-1K", "1K-2K", "10K+", "10K+"]
+    assert label(250) == ["0-250", "1500-1750", "2500+", "2500+"]
+    assert label(1_000_000) == ["0-1M", "0-1M", "0-1M", "10M+"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from spendlens.operators.skew import hot_keys, salted_join
+from spendlens.operators.skew import balanced_join, hot_keys, salted_join
 
 
 def _sorted(df):
@@ -25,3 +25,12 @@ def test_salted_join_equals_plain_join(spark):
         want = big.join(small, "customer_id", how)
         assert got.columns == want.columns, how
         assert _sorted(got) == _sorted(want), how
+
+
+def test_balanced_join_broadcasts_only_small_tables(spark):
+    big = spark.range(0, 300).select(F.col("id").alias("transaction_id"), F.least("id", F.lit(20)).alias("k"))
+    small = spark.range(0, 30).select(F.col("id").alias("k"), F.lit("x").alias("name"))
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    few, many = balanced_join(big, small, "k", "inner"), balanced_join(big, small, "k", "inner", max_broadcast_rows=10)
+    assert "_salt" not in plan(few) and "_salt" in plan(many)
+    assert _sorted(few) == _sorted(many) == _sorted(big.join(small, "k"))

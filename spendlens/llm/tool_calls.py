@@ -6,6 +6,7 @@ spaces, no escapes but the necessary ones.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from spendlens.operators.skew import salted_join
 from spendlens.session import persist_table
 
+#: Calls and dependencies up to which a conversation is ordered within one task.
+TASK_LINKS = 100_000
 _TYPES = {
     "object": dict, "array": list, "string": str, "boolean": bool, "null": type(None), "number": (int, float), "integer": int,
 }
@@ -53,12 +56,39 @@ def _message(call: dict, schemas: dict[str, dict]) -> tuple[list[str], str]:
     return errors, canonical_json({"id": call["call_id"], "name": call["name"], "arguments": arguments, "result": call["content"]})
 
 
-def _positions(calls: DataFrame) -> DataFrame:
+def _depths(links: list[dict]) -> dict[str, int | None]:
+    """How many calls in a row each call waits for, at most; None for calls in a cycle and those behind one."""
+    depth = {link["call_id"]: 0 for link in links}
+    open_, followers = dict.fromkeys(depth, 0), defaultdict(list)
+    for link in links:
+        if link["before"] is not None:
+            open_[link["call_id"]] += 1
+            followers[link["before"]].append(link["call_id"])
+    ready = [call for call, n in open_.items() if not n]
+    for call in ready:
+        for follower in followers[call]:
+            depth[follower] = max(depth[follower], depth[call] + 1)
+            open_[follower] -= 1
+            if not open_[follower]:
+                ready.append(follower)
+    return {call: None if open_[call] else n for call, n in depth.items()}
+
+
+def _order_chats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chat in (row for k in range(batch.num_rows) for row in batch.slice(k, 1).to_pylist()):
+            depths = _depths(chat["links"])
+            columns = [pa.array([chat["conv_id"]] * len(depths), pa.int64()), pa.array(depths, pa.string()), pa.array(depths.values(), pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["conv_id", "call_id", "position"])
+
+
+def _positions(calls: DataFrame, task_links: int) -> DataFrame:
     """`conv_id`, `call_id` and `position`: sorted by position and turn, every call follows those it waits for.
 
     Where calls wait only for calls of earlier turns, turns are such an order already and all positions are 0.
-    Only other conversations are ordered in rounds, one for each link of their longest chain: there calls that
-    wait for none have position 0, and others one more than the last they wait for.
+    In other conversations, calls that wait for none have position 0, and others one more than the last they
+    wait for. Each such conversation is ordered within a task; only those of more than `task_links` calls and
+    dependencies are ordered in rounds over the cluster, one for each link of their longest chain.
     """
     key = ["conv_id", "call_id"]
     known = calls.where("conv_id is not null and call_id is not null")
@@ -66,13 +96,17 @@ def _positions(calls: DataFrame) -> DataFrame:
     waits = known.select(*key, "turn", F.explode("after").alias("before")).where("before is not null")
     waits = waits.groupBy(*key, "before").agg(F.min(F.coalesce("turn", F.lit(-(2**63)))).alias("first"))
     waits = waits.join(nodes.toDF("conv_id", "before", "last"), ["conv_id", "before"])
-    waits = persist_table(waits.select(*key, "before", (F.col("last") >= F.col("first")).alias("late")), "waits")
-    tangled = waits.where("late").select("conv_id", "late").distinct()
-    nodes = persist_table(salted_join(nodes.select(key), tangled, "conv_id", salt_by="call_id"), "calls")
-    done = [nodes.where("late is null").select(*key, F.lit(0).alias("position"))]
-    left, position = nodes.where("late").select(key), 0
-    waits = waits.drop("late").join(left, key, "left_semi")
-    while True:
+    links = waits.select(*key, "before", (F.col("last") >= F.col("first")).alias("late"))
+    links = persist_table(links.union(nodes.select(*key, F.lit(None), F.lit(False))), "links")
+    size = F.when(~F.max("late"), "in turn").when(F.count(F.lit(1)) <= task_links, "small").otherwise("large")
+    links = persist_table(salted_join(links.drop("late"), links.groupBy("conv_id").agg(size.alias("chat")), "conv_id", salt_by="call_id"), "chats")
+    in_turn = links.where("chat = 'in turn' and before is null").select(*key, F.lit(0).alias("position"))
+    chats = links.where("chat = 'small'").groupBy("conv_id").agg(F.collect_list(F.struct("call_id", "before")).alias("links"))
+    done = [in_turn, chats.mapInArrow(_order_chats, "conv_id long, call_id string, position int")]
+
+    large = links.where("chat = 'large'")
+    left, waits, position = large.where("before is null").select(key), large.where("before is not null").select(*key, "before"), 0
+    while not left.isEmpty():
         ready = persist_table(left.join(waits, key, "left_anti"), "ready")
         if ready.isEmpty():
             break
@@ -86,7 +120,7 @@ def _positions(calls: DataFrame) -> DataFrame:
     return found
 
 
-def format_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
+def format_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict], task_links: int = TASK_LINKS) -> DataFrame:
     """One message per call, with its place in its conversation.
 
     `calls` has `conv_id`, `turn`, `call_id`, `name`, `arguments` (JSON text) and `after` (call ids that it
@@ -99,7 +133,7 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, d
     key = ["conv_id", "call_id"]
     answers = results.groupBy(key).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
     calls = calls.select(*key, "turn", "name", "arguments", "after")
-    linked = calls.join(answers.hint("shuffle_hash"), key, "left").join(_positions(calls), key, "left")
+    linked = calls.join(answers.hint("shuffle_hash"), key, "left").join(_positions(calls, task_links), key, "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,5 +1,9 @@
 """Tool calls of chats made up for the test."""
 
+import random
+
+import pytest
+
 from spendlens.llm.tool_calls import format_tool_calls, schema_errors
 
 CALLS = "conv_id long, turn long, call_id string, name string, arguments string, after array<string>, content string"
@@ -7,13 +11,14 @@ RESULTS = "conv_id long, call_id string, content string, answered int"
 SCHEMAS = {"add": {"type": "object", "required": ["x"], "properties": {"x": {"type": "integer"}}, "additionalProperties": False}}
 
 
-def test_links_orders_and_validates(spark):
+@pytest.mark.parametrize("task_links", [100, 0])
+def test_links_orders_and_validates(spark, task_links):
     calls = [
         (1, 5, "a", "add", '{"x": 1}', ["b", "gone"], "-"), (1, 6, "b", "add", '{ "x" :true, "y":"é"}', ["c"], None), (1, 7, "c", "add", "{", None, None),
         (2, 1, "a", "none", '{"b":1,"a":[2]}', ["b"], None), (2, 2, "b", "add", None, ["a"], None), (None, None, None, None, None, None, None),
     ]
     results = [(1, "a", "z", 0), (1, "a", "ok", 0), (1, "b", None, 0), (3, "a", "other chat", 0)]
-    rows = format_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS), SCHEMAS).collect()
+    rows = format_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS), SCHEMAS, task_links).collect()
     got = {(r.conv_id, r.call_id): (r.position, r.errors, r.message) for r in rows}
     assert len(rows) == 6
     assert got[1, "a"] == (2, [], '{"arguments":{"x":1},"id":"a","name":"add","result":"ok"}')
@@ -36,3 +41,16 @@ def test_empty_tables(spark):
     none = format_tool_calls(spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS), SCHEMAS)
     assert none.count() == 0
     assert schema_errors([1, "a"], {"items": {"enum": [1]}}) == ["$[1]: not an allowed value"]
+
+
+def test_no_call_comes_before_one_it_waits_for(spark):
+    """Random chats without cycles, whose calls run in another order than their turns; one is far longer than the rest."""
+    rng, calls = random.Random(5), []
+    for chat, n in enumerate([3000, *[12] * 40]):
+        turns = rng.sample(range(n), n)
+        calls += [(chat, turns[k], str(k), "add", '{"x": 1}', [str(rng.randrange(k)) for _ in range(min(k, 2))], None) for k in range(n)]
+    rows = format_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame([], RESULTS), SCHEMAS).collect()
+    place = {(r.conv_id, r.call_id): (r.position, r.turn) for r in rows}
+    assert len(place) == len(calls)
+    assert all(place[chat, before] < place[chat, call] for chat, _, call, _, _, after, _ in calls for before in after)
+    assert max(r.position for r in rows) > 5

@@ -93,3 +93,21 @@ SELECT year, month, coalesce(t, 'all') AS transaction_type, coalesce(p, 'all') A
        sum(CASE WHEN status_id = 1 THEN charged_amount END) AS success_amount, count(DISTINCT CASE WHEN status_id = 1 THEN customer_id END) AS customers
 FROM r GROUP BY year, month, CUBE (t, p, m)
 """
+
+
+def service_adoption_paths(spark: SparkSession, base: str) -> DataFrame:
+    """Which service customers take up after each one, how many do, and after how many days."""
+    w = WalletTables(spark, base)
+    return plan.service_adoption_paths(w.fact(), w.scenario)
+
+
+SERVICE_ADOPTION_PATHS_SQL = """
+WITH s AS (SELECT lower(rtrim(scenario_id)) AS k, coalesce(category, transaction_type) AS service FROM dim_scenario),
+n AS (SELECT k, min(service) OVER (PARTITION BY lower(rtrim(service))) AS service FROM s),
+u AS (SELECT customer_id, service, transaction_time AS t, transaction_id AS id,
+             row_number() OVER (PARTITION BY customer_id, service ORDER BY transaction_time, transaction_id) AS r
+      FROM (SELECT DISTINCT * FROM fact_transaction) f JOIN n ON lower(rtrim(f.scenario_id)) = n.k WHERE status_id = 1),
+p AS (SELECT service, lead(service) OVER w AS next_service, date_diff('day', CAST(t AS DATE), CAST(lead(t) OVER w AS DATE)) AS days
+      FROM u WHERE r = 1 WINDOW w AS (PARTITION BY customer_id ORDER BY t, id))
+SELECT service, next_service, count(*) AS customers, median(days) AS median_days FROM p GROUP BY service, next_service
+"""

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.jobs.common import (F_2019, F_2020, F_FEB_2019, F_JAN_2020, FEB_2019, JAN_2020, YEAR_2019,
+from spendlens.jobs.common import (BOTH_YEARS, F_2019, F_2020, F_BOTH, F_FEB_2019, F_JAN_2020, FEB_2019, JAN_2020, YEAR_2019,
                                    YEAR_2020, pct_sql, scen_join, week_sql)
 from spendlens.plans import reliability as plan
 from spendlens.sources.wallet import WalletTables
@@ -281,3 +281,30 @@ SELECT d.status_description, count(*) AS failed_trans, count(next) AS recovered_
        avg(date_diff('microsecond', t, next)) / 60000000 AS avg_minutes
 FROM r LEFT JOIN d USING (status_id) GROUP BY d.status_description
 """
+
+
+def success_rate_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """What moved the success rate from 2019 to 2020, by transaction type, platform, payment method and promotion."""
+    w = WalletTables(spark, base)
+    return plan.success_rate_drivers(w.fact([BOTH_YEARS]), w.scenario, w.platform, w.channel, (2019, 2020), w.unique)
+
+
+SUCCESS_RATE_DRIVERS_SQL = f"""
+WITH s AS (SELECT lower(rtrim(scenario_id)) AS k, min(transaction_type) OVER (PARTITION BY lower(rtrim(transaction_type))) AS v FROM dim_scenario),
+p AS (SELECT lower(rtrim(platform_id)) AS k, min(payment_platform) OVER (PARTITION BY lower(rtrim(payment_platform))) AS v FROM dim_platform),
+c AS (SELECT payment_channel_id AS k, min(payment_method) OVER (PARTITION BY lower(rtrim(payment_method))) AS v FROM dim_payment_channel),
+f AS (SELECT s.v AS a, p.v AS b, c.v AS c, CASE WHEN coalesce(promotion_id, '0') = '0' THEN 'no' ELSE 'yes' END AS d,
+             year(transaction_time) AS y, CASE WHEN status_id = 1 THEN 1 ELSE 0 END AS ok
+      FROM {F_BOTH} t LEFT JOIN s ON lower(rtrim(t.scenario_id)) = s.k LEFT JOIN p ON lower(rtrim(t.platform_id)) = p.k
+      LEFT JOIN c ON t.payment_channel_id = c.k),
+u AS (SELECT 'transaction_type' AS factor, a AS value, y, ok FROM f UNION ALL SELECT 'payment_platform', b, y, ok FROM f
+      UNION ALL SELECT 'payment_method', c, y, ok FROM f UNION ALL SELECT 'promotion', d, y, ok FROM f),
+g AS (SELECT factor, value, count(CASE WHEN y = 2019 THEN 1 END) AS n1, count(CASE WHEN y = 2019 AND ok = 1 THEN 1 END) AS s1,
+             count(CASE WHEN y = 2020 THEN 1 END) AS n2, count(CASE WHEN y = 2020 AND ok = 1 THEN 1 END) AS s2 FROM u GROUP BY 1, 2),
+o AS (SELECT count(CASE WHEN y = 2019 THEN 1 END) AS t1, count(CASE WHEN y = 2020 THEN 1 END) AS t2,
+             avg(CASE WHEN y = 2019 THEN ok END) AS r1 FROM f)
+SELECT factor, value, n1 AS trans_2019, s1 AS success_2019, n2 AS trans_2020, s2 AS success_2020,
+       CASE WHEN n2 = 0 THEN 0.0 ELSE n2 / t2 * (s2 / n2 - CASE WHEN n1 = 0 THEN r1 ELSE s1 / n1 END) END AS rate_effect,
+       (n2 / t2 - n1 / t1) * (CASE WHEN n1 = 0 THEN r1 ELSE s1 / n1 END - r1) AS mix_effect
+FROM g, o
+"""

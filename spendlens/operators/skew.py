@@ -29,8 +29,8 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "left", s
                 fraction: float = DEFAULT_FRACTION, salts: int | None = None) -> DataFrame:
     """``big.join(small, key, how)`` with the rows of hot keys spread over ``salts`` tasks, by default one per shuffle partition.
 
-    ``small`` must hold at most one row per key (a per-key table), so copying it per salt does not
-    change the result. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``small`` is copied per salt for hot keys. A row of ``big`` meets one of the copies, so the result does
+    not change; ``small`` should have few rows per key. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     salts = salts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = F.broadcast(hot_keys(big, key, fraction))

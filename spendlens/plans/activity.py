@@ -1,4 +1,4 @@
-"""Customer activity over time: daily and trailing active customers, and customers who stopped paying."""
+"""Customer activity over time: active customers, customers who stopped paying, and the services they take up."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.dates import ts
 from spendlens.functions.numbers import percent_text, ratio
 from spendlens.functions.text import ci_equals
-from spendlens.operators.star import restrict
+from spendlens.operators.star import lookup, one_spelling, restrict
 
 
 def active_customers_daily(tx: DataFrame, first: dt.date, last: dt.date, days: int = 30) -> DataFrame:
@@ -56,3 +56,18 @@ def customer_lapse(tx: DataFrame, scenario: DataFrame, acquired: tuple, quiet: t
     out = per.filter(F.col("_first").isNotNull()).groupBy(F.month("_first").cast("int").alias("acquisition_month")).agg(
         F.count(F.lit(1)).alias("acquired_customers"), F.count(F.when(~F.col("_paid"), 1)).alias("lapsed_customers"))
     return out.withColumn("pct_lapsed", percent_text("lapsed_customers", "acquired_customers"))
+
+
+def service_adoption_paths(tx: DataFrame, scenario: DataFrame) -> DataFrame:
+    """Customers who took up ``next_service`` right after ``service``, and the median days between.
+
+    A service is the scenario's category, or its type if it has none. First uses are minima, which repeated
+    rows cannot change; the ordering then sees one row per customer and service.
+    """
+    services = one_spelling(scenario.select("scenario_id", F.coalesce("category", "transaction_type").alias("service")), "service")
+    used = lookup(tx.filter(F.col("status_id") == 1), services, "scenario_id", "inner", ["service"])
+    first = used.groupBy("customer_id", "service").agg(F.min(F.struct("transaction_time", "transaction_id")).alias("_first"))
+    after = W.partitionBy("customer_id").orderBy("_first")
+    steps = first.select("service", F.lead("service").over(after).alias("next_service"),
+                         F.datediff(F.lead("_first").over(after)["transaction_time"], F.col("_first.transaction_time")).alias("_days"))
+    return steps.groupBy("service", "next_service").agg(F.count(F.lit(1)).alias("customers"), F.median("_days").alias("median_days"))

@@ -235,3 +235,36 @@ def failure_recovery(tx: DataFrame, scenario: DataFrame, status: DataFrame, fail
     out = per.agg(F.count(F.lit(1)).alias("failed_trans"), F.count("_taken").alias("recovered_trans"), F.sum("_taken").alias("_total"))
     return out.select("status_description", "failed_trans", "recovered_trans", ratio("recovered_trans", "failed_trans").alias("recovery_rate"),
                       (ratio("_total", "recovered_trans") / 60_000_000).alias("avg_minutes"))
+
+
+def success_rate_drivers(tx: DataFrame, scenario: DataFrame, platform: DataFrame, channel: DataFrame, years: tuple[int, int],
+                         unique: bool = False) -> DataFrame:
+    """How much each value of four factors moved the success rate between two ``years``, by its own rate and by its volume.
+
+    The fact is counted once per combination of its keys; the factors are looked up and split on those counts.
+    A value without rows in the earlier year starts from that year's overall rate, so all effects of a
+    factor add up to the change of the overall rate.
+    """
+    before, after = years
+    rows = distinct_rows(tx.select("transaction_id", "scenario_id", "platform_id", "payment_channel_id", "promotion_id", "status_id",
+                                   "transaction_time"), unique)
+    counts = rows.groupBy(ci("scenario_id").alias("scenario_id"), ci("platform_id").alias("platform_id"), "payment_channel_id",
+                          F.when(is_promoted(), "yes").otherwise("no").alias("promotion"), F.year("transaction_time").alias("_year")).agg(
+        F.count(F.lit(1)).alias("_trans"), F.count(F.when(F.col("status_id") == 1, 1)).alias("_success"))
+    for dim, key, label in ((scenario, "scenario_id", "transaction_type"), (platform, "platform_id", "payment_platform"),
+                            (channel, "payment_channel_id", "payment_method")):
+        counts = lookup(counts, one_spelling(dim, label), key, columns=[label], text_key=dim is not channel)
+    factors = ("transaction_type", "payment_platform", "payment_method", "promotion")
+    split = F.explode(F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).alias("value")) for f in factors]))
+    split = counts.select(split.alias("_f"), "_year", "_trans", "_success").select("_f.*", "_year", "_trans", "_success")
+    per_year = {f"{name}_{year}": F.coalesce(F.sum(F.when(F.col("_year") == year, F.col(f"_{name}"))), F.lit(0).cast("long"))
+                for year in years for name in ("trans", "success")}
+    per = split.groupBy("factor", "value").agg(*[c.alias(name) for name, c in per_year.items()])
+    # A factor has one row per value here.
+    total = lambda c: F.sum(c).over(W.partitionBy("factor"))
+    share = {y: ratio(f"trans_{y}", total(f"trans_{y}")) for y in years}
+    overall = ratio(total(f"success_{before}"), total(f"trans_{before}"))
+    old = F.coalesce(ratio(f"success_{before}", f"trans_{before}"), overall)
+    rate_effect = F.when(F.col(f"trans_{after}") == 0, 0.0).otherwise(share[after] * (ratio(f"success_{after}", f"trans_{after}") - old))
+    return per.select("factor", "value", *per_year, rate_effect.alias("rate_effect"),
+                      ((share[after] - share[before]) * (old - overall)).alias("mix_effect"))

@@ -253,14 +253,13 @@ def retail_product_ranking(product: DataFrame, detail: DataFrame) -> DataFrame:
         "ProductID", "Name", "ProductCategoryID", "units_sold", "sales", "rank", "dense_rank")
 
 
-def retail_product_pairs(detail: DataFrame, block: int = 256) -> DataFrame:
-    """How often two products share an order, and how much more often than if they were ordered independently.
+def products_together(items: DataFrame, block: int = 256) -> DataFrame:
+    """The number of orders that hold both ``product_a`` and ``product_b``, the smaller id first.
 
-    Pairs are made inside an order. An order of more than ``block`` products is cut into blocks by a hash
-    of the product, and every two blocks meet in a group of their own, so that a huge order is spread over
-    many tasks and each pair is still made once.
+    ``items`` has one row per order and product. Pairs are made inside an order. An order of more than
+    ``block`` products is cut into blocks by a hash of the product, and every two blocks meet in a group of
+    their own, so that a huge order is spread over many tasks and each pair is still made once.
     """
-    items = detail.select("SalesOrderID", "ProductID").distinct()
     sizes = items.groupBy("SalesOrderID").agg(F.count(F.lit(1)).alias("_size"))
     blocks = F.ceil(F.col("_size") / block).cast("int")
     cut = items.join(sizes, "SalesOrderID").withColumns({"_blocks": blocks, "_own": F.pmod(F.xxhash64("ProductID"), blocks).cast("int")})
@@ -271,9 +270,15 @@ def retail_product_pairs(detail: DataFrame, block: int = 256) -> DataFrame:
     b = cut.select("_group", F.col("ProductID").alias("product_b"), F.col("_own").alias("_b"))
     met = (F.col("_group.low") == F.col("_group.high")) | (F.col("_a") != F.col("_b"))
     pairs = a.join(b, "_group").filter((F.col("product_a") < F.col("product_b")) & met)
-    pairs = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+
+
+def retail_product_pairs(detail: DataFrame, block: int = 256) -> DataFrame:
+    """How often two products share an order, and how much more often than if they were ordered independently."""
+    items = detail.select("SalesOrderID", "ProductID").distinct()
+    pairs = products_together(items, block)
     held = items.groupBy("ProductID").agg(F.count(F.lit(1)).alias("_orders"))
-    total = sizes.agg(F.count(F.lit(1)).alias("_n"))
+    total = items.agg(F.count_distinct("SalesOrderID").alias("_n"))
     pairs = pairs.join(held.toDF("product_a", "orders_a"), "product_a").join(held.toDF("product_b", "orders_b"), "product_b")
     lift = F.col("orders_together").cast("double") * F.col("_n") / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.crossJoin(F.broadcast(total)).select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))

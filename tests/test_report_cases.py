@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from spendlens.plans import cohorts, customers, promotions, reliability, rfm, trends
+from spendlens.plans import activity, cohorts, customers, fraud, promotions, reliability, rfm, trends
 from spendlens.sources.wallet import DIM_SCHEMAS, FACT_SCHEMA
 
 # Made-up dimension rows for the tests, in the shape of the wallet star.
@@ -169,3 +171,41 @@ def test_multi_grain_sums(spark):
         total = sum(x["number_trans_month"] for x in rows if x["customer_id"] == r["customer_id"])
         assert r["number_trans_3months"] == total
     assert len(rows) == 3
+
+
+def test_fraud_features_count_exactly_one_day_back(spark):
+    rows = tx(spark, [(1, "SC01", 1, 10, "2019-01-01 12:00:00"), (1, "SC01", -2, 20, "2019-01-02 11:00:00.5"),
+                      (1, "SC01", 1, None, "2019-01-02 11:00:00.5"), (1, "SC01", -14, 40, "2019-01-02 12:00:00"),
+                      (1, "SC01", 1, 50, "2019-01-02 12:00:00.000001"), (1, "SC01", -10, 60, "2019-01-09 00:00:00"),
+                      (2, "SC01", 1, 70, "2019-01-02 12:00:00")])
+    got = [tuple(r)[2:] for r in fraud.fraud_features(rows.union(rows)).orderBy("transaction_id").collect()]
+    assert got == [
+        (0, 0, 0, None, True, False), (1, 0, 10, 82800.5, False, False), (1, 0, 10, 82800.5, False, False), (3, 1, 10, 3599.5, False, True),
+        (3, 2, 0, 1e-06, False, False), (0, 0, 0, 561599.999999, False, True), (0, 0, 0, None, True, False)]
+
+
+def test_fraud_features_of_new_and_unknown_platforms(spark):
+    rows = tx(spark, [(1, "SC01", 1, 10, f"2019-01-0{d} 12:00:00") for d in (1, 2, 3, 4)]).coalesce(1)
+    place = F.row_number().over(Window.orderBy("transaction_id"))
+    rows = rows.withColumn("platform_id", F.element_at(F.array(F.lit("P1"), F.lit(None), F.lit("p2"), F.lit("P1 ")), place))
+    got = [r["new_platform"] for r in fraud.fraud_features(rows).orderBy("transaction_id").collect()]
+    assert got == [True, None, True, False]
+
+
+def test_service_adoption(spark, dims):
+    rows = tx(spark, [(1, "SC01", 1, 1, "2019-01-01 23:00:00"), (1, "SC07", 1, 1, "2019-01-02 01:00:00"), (1, "SC01", 1, 1, "2019-01-03 01:00:00"),
+                      (2, "sc01 ", 1, 1, "2019-01-01 10:00:00"), (2, "SC09", 1, 1, "2019-01-05 09:00:00"), (2, "SC15", -2, 1, "2019-01-02 09:00:00")])
+    got = {tuple(r) for r in activity.service_adoption_paths(rows.union(rows), dims[0]).collect()}
+    assert got == {("Telco", "Billing", 2, 2.5), ("Billing", None, 2, None)}
+
+
+def test_effects_add_up_to_the_change_in_success_rate(spark, dims):
+    platform = spark.createDataFrame([("P1", "Android")], DIM_SCHEMAS["dim_platform"])
+    channel = spark.createDataFrame([(13, "Bank")], DIM_SCHEMAS["dim_payment_channel"])
+    rows = tx(spark, [(1, "SC01", 1, 1, "2019-01-01"), (1, "SC01", -2, 1, "2019-01-01"), (1, "SC17", 1, 1, "2019-01-01"), (1, "SC17", 1, 1, "2019-02-01"),
+                      (1, "SC01", 1, 1, "2020-01-01", "77"), (1, "SC15", -2, 1, "2020-01-01")])
+    got = reliability.success_rate_drivers(rows, dims[0], platform, channel, (2019, 2020)).collect()
+    by_type = {r["value"]: tuple(r)[2:] for r in got if r["factor"] == "transaction_type"}
+    assert by_type == {"Payment": (2, 1, 1, 1, 0.25, 0.0), "Withdraw": (2, 2, 0, 0, 0.0, -0.125), "Top-up account": (0, 0, 1, 0, -0.375, 0.0)}
+    for factor in {r["factor"] for r in got}:
+        assert sum(r["rate_effect"] + r["mix_effect"] for r in got if r["factor"] == factor) == pytest.approx(0.5 - 0.75)

@@ -8,8 +8,9 @@ that differ in few bits; the number of differing bits never exceeds the number o
 so no similar pair is lost. What remains is verified on the texts.
 
 Groups of copies never become all pairs. Documents with equal sets are one node. Each task keeps only a
-spanning forest of its candidates, nearest pairs first; where a tree edge fails verification, a second
-round tests every candidate pair between the parts that it left unconnected.
+spanning forest of its candidates, nearest pairs first. Where a tree edge fails verification, the documents
+around it get finer parity sketches, which let few pairs pass in vain: a second forest joins what it can, and
+then every candidate pair between parts that are still unconnected is tested.
 """
 
 from collections.abc import Iterator
@@ -39,6 +40,8 @@ from spendlens.session import persist_table
 #: Orders beside the first, and bits of the bitmap that holds a document's prefix under each.
 MORE_ORDERS, ORDER_BITS = 2, 256
 LEAST_PARITY_BITS = 256
+#: How many times larger the parity sketches are that look again at documents around a failed pair.
+FINER = 4
 #: Shingles that share a counter, about, and the most counters (as a power of two) that tell common shingles from rare ones.
 SHINGLES_PER_CELL, MOST_RARITY_BITS = 16, 22
 
@@ -59,9 +62,9 @@ def shingles(part: TextSlice, size: int) -> tuple[np.ndarray, np.ndarray]:
     return text[keep], hashes[keep]
 
 
-def _parity_bits(n: np.ndarray) -> np.ndarray:
-    """A power of two of at least half the set's size."""
-    return np.maximum(LEAST_PARITY_BITS, 1 << np.ceil(np.log2(np.maximum(n, 2) / 2)).astype(np.int64))
+def _parity_bits(n: np.ndarray, finer: int = 1) -> np.ndarray:
+    """A power of two of at least half the set's size, times `finer`, itself a power of two."""
+    return finer * np.maximum(LEAST_PARITY_BITS, 1 << np.ceil(np.log2(np.maximum(n, 2) / 2)).astype(np.int64))
 
 
 def _binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -69,6 +72,14 @@ def _binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
 
 
+def _parity(text: np.ndarray, hashes: np.ndarray, n: np.ndarray, finer: int = 1) -> pa.Array:
+    """For each text, the parity of the number of its shingles in each cell."""
+    bits = _parity_bits(n, finer)
+    cell = (mix(hashes) % bits[text].astype(np.uint64)).astype(np.int64) + (np.cumsum(bits) - bits)[text]
+    parity = np.packbits((np.bincount(cell, minlength=bits.sum()) & 1).astype(bool), bitorder="little")
+    return _binary(parity, bits // 8)
+
+
 def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """For each text: set size and hash, prefix under the first order, bitmaps for the others, parity sketch."""
     counters = min(sketch.sketch_bits(docs, 6 * SHINGLES_PER_CELL), MOST_RARITY_BITS)
@@ -92,16 +103,13 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 bitmap = np.zeros(count * MORE_ORDERS * ORDER_BITS, bool)
                 for k, first in enumerate(firsts[1:]):
                     bitmap[(text[first] * MORE_ORDERS + k) * ORDER_BITS + (hashes[first] % np.uint64(ORDER_BITS)).astype(np.int64)] = True
-                bits = _parity_bits(n)
-                cell = (mix(hashes) % bits[text].astype(np.uint64)).astype(np.int64) + (np.cumsum(bits) - bits)[text]
-                parity = np.packbits((np.bincount(cell, minlength=bits.sum()) & 1).astype(bool), bitorder="little")
                 sums = [np.concatenate([[0], np.cumsum(mix(hashes ^ np.uint64(seed)))]).astype(np.uint64) for seed in (11, 12)]
                 total = [(s[starts + n] - s[starts]).view(np.int64) for s in sums]
                 tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(prefix)]).astype(np.int32)), pa.array(hashes[firsts[0]].view(np.int64)))
                 own = batch.slice(part.first, count)
                 yield pa.RecordBatch.from_arrays(
                     [own.column("doc_id"), own.column("row"), pa.array(n), *map(pa.array, total), tokens,
-                     _binary(np.packbits(bitmap, bitorder="little"), np.full(count, MORE_ORDERS * ORDER_BITS // 8)), _binary(parity, bits // 8)],
+                     _binary(np.packbits(bitmap, bitorder="little"), np.full(count, MORE_ORDERS * ORDER_BITS // 8)), _parity(text, hashes, n)],
                     ["doc_id", "row", "n", "sum1", "sum2", "tokens", "orders", "parity"],
                 )
 
@@ -135,12 +143,12 @@ class _Nodes(NamedTuple):
     parity: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
-def _nodes(table: pa.Table) -> _Nodes:
+def _nodes(table: pa.Table, finer: int) -> _Nodes:
     n = table["n"].to_numpy()
     orders = np.frombuffer(b"".join(table["orders"].to_pylist()), np.uint64).reshape(len(n), MORE_ORDERS, -1)
-    level, sketches = _parity_bits(n), table["parity"].to_pylist()
+    level, sketches = _parity_bits(n, finer), table["parity"].to_pylist()
     parity = {}
-    for size in np.unique(np.concatenate([level, np.maximum(level // 2, LEAST_PARITY_BITS)])).tolist():
+    for size in np.unique(np.concatenate([level, np.maximum(level // 2, finer * LEAST_PARITY_BITS)])).tolist():
         where, rows = np.full(len(n), -1), []
         for i in np.flatnonzero((level == size) | (level == 2 * size)).tolist():
             own = np.frombuffer(sketches[i], np.uint64)
@@ -150,12 +158,12 @@ def _nodes(table: pa.Table) -> _Nodes:
     return _Nodes(table["row"].to_numpy(), table["part"].to_numpy(), n, orders, parity)
 
 
-def _close(nodes: _Nodes, a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _close(nodes: _Nodes, a: np.ndarray, b: np.ndarray, percent: int, finer: int) -> tuple[np.ndarray, np.ndarray]:
     """Which pairs pass every filter, and in how many bits those differ."""
     small, large = np.minimum(nodes.n[a], nodes.n[b]), np.maximum(nodes.n[a], nodes.n[b])
     keep = np.flatnonzero((100 * small >= percent * large) & (nodes.part[a] != nodes.part[b]))
     keep = keep[((nodes.orders[a[keep]] & nodes.orders[b[keep]]) != 0).any(2).all(1)]
-    apart, level = np.zeros(len(keep), np.int64), _parity_bits(small[keep])
+    apart, level = np.zeros(len(keep), np.int64), _parity_bits(small[keep], finer)
     for size in np.unique(level).tolist():
         where, rows = nodes.parity[size]
         at = np.flatnonzero(level == size)
@@ -165,7 +173,7 @@ def _close(nodes: _Nodes, a: np.ndarray, b: np.ndarray, percent: int) -> tuple[n
     return keep[near], apart[near]
 
 
-def _pairs(keys: DataFrame, percent: int, every: bool) -> DataFrame:
+def _pairs(keys: DataFrame, percent: int, every: bool, finer: int = 1) -> DataFrame:
     """Candidate pairs `a`, `b` of rows that share a token and lie in different parts: all, or a spanning forest of each task's."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +183,7 @@ def _pairs(keys: DataFrame, percent: int, every: bool) -> DataFrame:
         table = pa.Table.from_batches(found)
         token, row = table["token"].to_numpy(), table["row"].to_numpy()
         _, first, node = np.unique(row, return_index=True, return_inverse=True)
-        nodes = _nodes(table.take(pa.array(first)))
+        nodes = _nodes(table.take(pa.array(first)), finer)
         del table, found
         order = np.lexsort((node, token))
         token, node = token[order], node[order]
@@ -195,7 +203,7 @@ def _pairs(keys: DataFrame, percent: int, every: bool) -> DataFrame:
         while len(at := at[at + lag < len(token)]) and len(at := at[token[at] == token[at + lag]]):
             for k in range(0, len(at), 1 << 18):
                 a, b = node[at[k : k + (1 << 18)]], node[at[k : k + (1 << 18)] + lag]
-                keep, apart = _close(nodes, a, b, percent)
+                keep, apart = _close(nodes, a, b, percent, finer)
                 waiting.append((a[keep], b[keep], apart))
                 held += len(keep)
             if held > 1 << 21:
@@ -210,6 +218,34 @@ def _pairs(keys: DataFrame, percent: int, every: bool) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _only(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Leave out most texts whose `row` is not in `rows`, before they are shuffled."""
+    row_hashes = lambda batch: [np.repeat(mix(batch.column(0).to_numpy().view(np.uint64)), 2)]
+    bits = int(np.clip(np.ceil(np.log2(8 * rows.count() + 1)), sketch.LEAST_BITS, sketch.MOST_BITS))
+    bitmap = docs.sparkSession.sparkContext.broadcast(sketch.repeated_cells(rows, row_hashes, bits))
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(sketch.may_repeat(bitmap.value, mix(batch.column("row").to_numpy().view(np.uint64)), bits)))
+
+    return docs.mapInArrow(wanted, "row long, text string")
+
+
+def _finer(nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """`nodes` with parity sketches that are FINER times larger, made anew from the texts."""
+
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column("text")):
+                text, hashes = shingles(part, size)
+                count = len(part.offsets) - 1
+                parity = _parity(text, hashes, np.bincount(text, minlength=count), FINER)
+                yield pa.RecordBatch.from_arrays([batch.column("row").slice(part.first, count), parity], ["row", "parity"])
+
+    made = _only(docs, nodes.select("row")).mapInArrow(sketches, "row long, parity binary")
+    return nodes.drop("parity").join(made, "row").dropDuplicates(["row"])
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose exact similarity is high enough."""
 
@@ -224,17 +260,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
                 good.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    row_hashes = lambda batch: [np.repeat(mix(c.to_numpy().view(np.uint64)), 2) for c in batch.columns]
-    bits = int(np.clip(np.ceil(np.log2(16 * pairs.count() + 1)), sketch.LEAST_BITS, sketch.MOST_BITS))
-    bitmap = docs.sparkSession.sparkContext.broadcast(sketch.repeated_cells(pairs.select("a", "b"), row_hashes, bits))
-
-    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Leave out most texts that are in no pair, before the shuffle."""
-        for batch in batches:
-            yield batch.filter(pa.array(sketch.may_repeat(bitmap.value, mix(batch.column("row").to_numpy().view(np.uint64)), bits)))
-
-    docs = docs.mapInArrow(wanted, "row long, text string")
-    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("row")).join(docs, "row")
+    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("row"))
+    sides = sides.join(_only(docs, sides.select("row")), "row")
     both = sides.groupBy("a", "b").agg(F.collect_list(F.struct("row", "text")).alias("texts"))
     return both.mapInArrow(verify, "a long, b long")
 
@@ -285,13 +312,17 @@ def _groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     tree = persist_table(_pairs(nodes.withColumn("part", F.col("row")).mapInArrow(keys, schema), percent, False), "pairs")
     links = persist_table(_verified(tree, texts, size, percent), "links")
     if tree.count() > links.count():
-        near, linked = components(tree), components(links)
-        part = sets.select("row").join(near.toDF("row", "near"), "row", "left").join(linked.toDF("row", "part"), "row", "left")
-        part = part.select("row", F.coalesce("near", "row").alias("near"), F.coalesce("part", "row").alias("part"))
-        split = part.groupBy("near").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("near")
-        torn = nodes.join(part.join(split, "near", "left_semi").select("row", "part"), "row")
-        rest = persist_table(_pairs(torn.mapInArrow(keys, schema), percent, True).join(tree, ["a", "b"], "left_anti"), "pairs")
-        links = links.union(persist_table(_verified(rest, texts, size, percent), "links"))
+        near, tested, fine = components(tree).toDF("row", "near"), tree, None
+        for every in (False, True):
+            part = sets.select("row").join(near, "row", "left").join(components(links).toDF("row", "part"), "row", "left")
+            part = part.select("row", F.coalesce("near", "row").alias("near"), F.coalesce("part", "row").alias("part"))
+            split = part.groupBy("near").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("near")
+            torn = part.join(split, "near", "left_semi").select("row", "part")
+            fine = fine or persist_table(_finer(nodes.join(torn.select("row"), "row", "left_semi"), texts, size), "nodes")
+            found = _pairs(fine.join(torn, "row").mapInArrow(keys, schema), percent, every, FINER)
+            found = persist_table(found.join(tested, ["a", "b"], "left_anti"), "pairs")
+            tested = tested.union(found)
+            links = links.union(persist_table(_verified(found, texts, size, percent), "links"))
     roots = components(links).toDF("row", "root")
     groups = sets.join(roots, "row", "left").withColumn("root", F.coalesce("root", "row"))
     least = groups.groupBy("root").agg(F.min("least").alias("component_id"))

@@ -28,8 +28,9 @@ from spendlens.session import persist_table
 CHUNK_WORDS = 16
 #: The bitmap of frequent hashes has 2**BITMAP_BITS bits (16 MB).
 BITMAP_BITS = 27
-#: Hashes, and then sequences, that a task gathers before it adds up equal ones.
-GATHERED = 1 << 22
+#: Sequences, and four times as many of the smaller hashes, that a task gathers before it adds up equal ones.
+#: Spark adds up the rest, and can spill it; a task's own memory stays near 100 MB.
+GATHERED = 1 << 19
 
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _WORD = ~_BREAK & ~np.isin(np.arange(256), list(b" \t"))
@@ -107,7 +108,7 @@ def _frequent(chunks: DataFrame, least: int, buckets: int) -> np.ndarray:
         order = np.argsort(hashes)
         hashes, counts = hashes[order], counts[order]
         cut = breaks(hashes)[:-1]
-        return hashes[cut], np.minimum(np.add.reduceat(counts, cut), least)
+        return hashes[cut], np.minimum(np.add.reduceat(counts, cut, dtype=np.int64), least)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, held = [], 0
@@ -126,9 +127,9 @@ def _frequent(chunks: DataFrame, least: int, buckets: int) -> np.ndarray:
             for part in slices(batch.column("chunk")):
                 s = _sequences(batch, part, 2)
                 for k, at in enumerate(s.at):
-                    waiting.append((range_hashes(s.hashes, at, at + k + 1), s.weight[at]))
+                    waiting.append((range_hashes(s.hashes, at, at + k + 1), np.minimum(s.weight[at], least).astype(np.uint8)))
                     held += len(at)
-                if held > GATHERED:
+                if held > 4 * GATHERED:
                     yield from settle()
                     waiting, held = [], 0
         yield from settle()
@@ -141,7 +142,7 @@ def _frequent(chunks: DataFrame, least: int, buckets: int) -> np.ndarray:
         def settle() -> Iterator[pa.RecordBatch]:
             if now is not None:
                 low, counts = map(np.concatenate, zip(*waiting, strict=True))
-                low, counts = add_up(low, counts.astype(np.int64))
+                low, counts = add_up(low, counts)
                 bits = np.zeros(cells, bool)
                 bits[low[counts >= least] >> np.uint32(32 - (cells.bit_length() - 1))] = True
                 yield pa.RecordBatch.from_arrays([pa.array([now]), pa.array([np.packbits(bits).tobytes()])], ["bucket", "bits"])
@@ -161,6 +162,29 @@ def _frequent(chunks: DataFrame, least: int, buckets: int) -> np.ndarray:
     return bitmap.ravel()
 
 
+_COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int64()), ("n", pa.int64())])
+
+
+def _added_up(found: Iterator[pa.Table], most: int) -> Iterator[pa.RecordBatch]:
+    """Add up `n` of equal sequences, as far as that leaves about `most` of them; otherwise they are passed on."""
+    waiting, held = [], 0
+
+    def add_up() -> pa.Table:
+        sums = pa.concat_tables(waiting).group_by(["lang", "phrase", "words"], use_threads=False).aggregate([("n", "sum")])
+        return sums.rename_columns(["lang", "phrase", "words", "n"])
+
+    for table in found:
+        waiting.append(table)
+        held += len(table)
+        if held > most:
+            waiting, held = [add_up()], 0
+            if len(waiting[0]) > most:
+                yield from waiting[0].cast(_COUNTS).to_batches()
+                waiting = []
+    if waiting:
+        yield from add_up().cast(_COUNTS).to_batches()
+
+
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """`lang`, `phrase`, `words` and `n` of every sequence of up to `longest` words found at least `least` times.
 
@@ -169,26 +193,20 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     docs = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     chunks = persist_table(_dictionary(docs, longest), "chunks")
     total = chunks.agg(F.sum(F.octet_length("chunk"))).first()[0] or 0
-    # A bucket holds the hashes of some 16 MB of text.
-    buckets = 1 << int(np.clip(np.ceil(np.log2(max(total, 1) / (1 << 24))), 6, 20))
+    # A bucket holds the hashes of some 4 MB of text.
+    buckets = 1 << int(np.clip(np.ceil(np.log2(max(total, 1) / (1 << 22))), 6, 20))
     bitmap = docs.sparkSession.sparkContext.broadcast(_frequent(chunks, min(least, 255), buckets))
 
     def is_frequent(hashes: np.ndarray) -> np.ndarray:
         cell = hashes >> np.uint64(64 - BITMAP_BITS)
         return (bitmap.value[(cell >> np.uint64(3)).astype(np.int64)] >> (7 - (cell & np.uint64(7))).astype(np.uint8)) & 1 == 1
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, held = [], 0
-
-        def add_up() -> pa.Table:
-            return pa.concat_tables(waiting).group_by(["lang", "phrase", "words"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "words", "n"])
-
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
             for part in slices(batch.column("chunk")):
                 s = _sequences(batch, part, longest)
                 lang = batch.column("lang").slice(part.first, len(part.offsets) - 1).dictionary_encode()
                 word, pair = (is_frequent(range_hashes(s.hashes, at, at + k + 1)) for k, at in enumerate((np.arange(len(s.starts)), np.arange(len(s.starts) - 1))))
-                own = s.at[0]
                 for size, first in enumerate(s.at, 1):
                     first = first[word[first] if size == 1 else np.logical_and.reduce([pair[first + k] for k in range(size - 1)])]
                     last = first + size - 1
@@ -197,24 +215,15 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
                     data = part.data[np.arange(offsets[-1]) + np.repeat(s.starts[first] - offsets[:-1], length)]
                     phrase = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data))
                     row = pa.array(s.row[first])
-                    waiting.append(pa.table({"lang": pc.take(lang, row).cast(pa.string()), "phrase": phrase, "words": np.full(len(first), size), "n": s.weight[first]}))
-                    held += len(first)
-                waiting.append(pa.table({"lang": pc.take(lang, pa.array(s.row[own])).cast(pa.string()), "phrase": pa.repeat(pa.scalar("", pa.large_string()), len(own)),
-                                         "words": np.zeros(len(own), np.int64), "n": s.weight[own]}))
-                if held > GATHERED:
-                    waiting = [add_up()]
-                    held = 0
-                    if len(waiting[0]) > GATHERED:
-                        yield from waiting[0].cast(_COUNTS).to_batches()
-                        waiting = []
-        if waiting:
-            yield from add_up().cast(_COUNTS).to_batches()
-
-    counts = chunks.mapInArrow(count, "lang string, phrase string, words long, n long")
-    return counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
+                    yield pa.table({"lang": pc.take(lang, row).cast(pa.string()), "phrase": phrase, "words": np.full(len(first), size), "n": s.weight[first]})
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _added_up(frequent(batches), GATHERED)
 
-_COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int64()), ("n", pa.int64())])
+    counts = chunks.mapInArrow(count, "lang string, phrase string, words long, n long")
+    counts = counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    totals = chunks.groupBy("lang").agg(F.sum(F.col("own") * F.col("frequency")).alias("n"))
+    return counts.union(totals.select("lang", F.lit(""), F.lit(0).cast("long"), "n"))
 
 
 def _part(first: Column, size: Column) -> Column:

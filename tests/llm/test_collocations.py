@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from spendlens.llm import collocations
@@ -50,3 +51,17 @@ def test_odd_tables(spark):
     assert mine_collocations(empty).count() == 0
     few = spark.createDataFrame([("en", "a b", 1, "x")] * 10, "lang string, text string, phrase int, n string")
     assert [tuple(r) for r in mine_collocations(few).collect()] == [("en", 1, "a b", 10, 10, 10, 20, 10**6)]
+
+
+def test_rare_sequences_are_passed_on_before_they_fill_a_task():
+    taken = []
+
+    def found():
+        for k in range(64):
+            taken.append(k)
+            yield pa.table({"lang": ["en"] * 65536, "phrase": pa.array(map(str, range(k << 16, k + 1 << 16)), pa.large_string()), "words": [1] * 65536, "n": [2] * 65536})
+
+    batch = next(collocations._added_up(found(), collocations.GATHERED))
+    assert batch.num_rows and len(taken) <= 16
+    again = collocations._added_up(iter([pa.table({"lang": ["en"], "phrase": pa.array(["a"], pa.large_string()), "words": [1], "n": [2]})] * 9), 3)
+    assert [b.to_pylist() for b in again] == [[{"lang": "en", "phrase": "a", "words": 1, "n": 18}]]

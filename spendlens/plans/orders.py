@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from spendlens.functions.text import ci
 from spendlens.operators.linking import linked_groups
+from spendlens.operators.partners import best_partners
 from spendlens.operators.skew import balanced_join, salted_join
 from spendlens.operators.star import one_spelling
 from spendlens.plans.retail import products_together
@@ -66,23 +66,16 @@ def retail_profit_monthly(header: DataFrame, detail: DataFrame, product: DataFra
 def retail_recommendations(header: DataFrame, detail: DataFrame, product: DataFrame, places: int = 5) -> DataFrame:
     """The products on sale that share most orders with what a customer bought, and that the customer has not.
 
-    A product's score is the number of orders it shares with each product bought, added up. Buyers of a
-    popular product are spread over many tasks, and scores are added up before they meet.
+    A product's score is the number of orders it shares with each product bought, added up.
     """
     items = detail.select("SalesOrderID", "ProductID").distinct()
     bought = items.join(header.select("SalesOrderID", "CustomerID"), "SalesOrderID").select("CustomerID", "ProductID").distinct()
     pairs = products_together(items)
-    both = pairs.select(F.col("product_a").alias("ProductID"), F.col("product_b").alias("_other"), "orders_together").union(
+    both = pairs.select(F.col("product_a").alias("item"), F.col("product_b").alias("other"), F.col("orders_together").alias("weight")).union(
         pairs.select("product_b", "product_a", "orders_together"))
-    on_sale = product.filter(F.col("SellEndDate").isNull()).select(F.col("ProductID").alias("_other"))
-    partners = both.join(on_sale, "_other", "left_semi")
-    offered = salted_join(bought, partners, "ProductID", "inner", "CustomerID").select(
-        "CustomerID", F.col("_other").alias("ProductID"), "orders_together", F.lit(False).alias("_has"))
-    owned = bought.select("CustomerID", "ProductID", F.lit(0).cast("long"), F.lit(True))
-    scores = offered.union(owned).groupBy("CustomerID", "ProductID").agg(F.sum("orders_together").alias("score"), F.max("_has").alias("_has"))
-    best = W.partitionBy("CustomerID").orderBy(F.col("score").desc(), "ProductID")
-    ranked = scores.filter(~F.col("_has")).withColumn("place", F.row_number().over(best)).filter(F.col("place") <= places)
-    return ranked.select("CustomerID", "place", "ProductID", "score")
+    on_sale = product.filter(F.col("SellEndDate").isNull()).select(F.col("ProductID").alias("other"))
+    best = best_partners(bought.toDF("owner", "item"), both.join(on_sale, "other", "left_semi"), places)
+    return best.select(F.col("owner").alias("CustomerID"), "place", F.col("item").alias("ProductID"), "score")
 
 
 def retail_customer_identity(customer: DataFrame) -> DataFrame:

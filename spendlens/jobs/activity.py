@@ -10,6 +10,7 @@ from spendlens.jobs.common import BOTH_YEARS, F_BOTH, YEAR_2019, pct_sql, scen_j
 from spendlens.jobs.loading import fresh_folder
 from spendlens.plans import activity as plan
 from spendlens.plans import dashboard, lapse
+from spendlens.session import shuffles_for
 from spendlens.sources.wallet import WalletTables, table_path
 from spendlens.streaming import customer_state, fact_stream
 
@@ -75,8 +76,10 @@ FROM f LEFT JOIN s USING (customer_id) GROUP BY customer_id
 def wallet_monthly_cube(spark: SparkSession, base: str) -> DataFrame:
     """Write and return the dashboard table: monthly measures by type, platform and method, with every subtotal."""
     w = WalletTables(spark, base)
-    cube = dashboard.wallet_monthly_cube(w.fact([BOTH_YEARS]), w.scenario, w.platform, w.channel, w.unique)
-    return dashboard.write_cube(cube, fresh_folder(spark, "monthly-cube"))
+    tx = w.fact([BOTH_YEARS])
+    cube = dashboard.wallet_monthly_cube(tx, w.scenario, w.platform, w.channel, w.unique)
+    with shuffles_for(spark, tx.count()):
+        return dashboard.write_cube(cube, fresh_folder(spark, "monthly-cube"))
 
 
 WALLET_MONTHLY_CUBE_SQL = f"""

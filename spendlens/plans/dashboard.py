@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -19,8 +20,9 @@ def wallet_monthly_cube(tx: DataFrame, scenario: DataFrame, platform: DataFrame,
     """Rows, successes, successful amount and successful customers per month and combination of labels.
 
     Each label may also be ``all``. Distinct customers cannot be added up, so rows are first reduced to one
-    per month, labels and customer, then copied to the eight combinations and reduced again to one per
-    customer; only then are customers counted. A busy customer is small from the first step on.
+    per month, labels and customer. Each of the eight combinations reduces these again to one per customer, and
+    only then are customers counted. Every combination has tasks of its own, so that none holds eight copies
+    of its rows. A busy customer is small from the first step on.
     """
     rows = distinct_rows(tx.select("transaction_id", "customer_id", "scenario_id", "platform_id", "payment_channel_id",
                                    "status_id", "charged_amount", "transaction_time"), unique)
@@ -32,13 +34,16 @@ def wallet_monthly_cube(tx: DataFrame, scenario: DataFrame, platform: DataFrame,
     per = rows.groupBy(*month, *[F.coalesce(c, F.lit(UNKNOWN)).alias(c) for c in LABELS], "customer_id").agg(
         F.count(F.lit(1)).alias("total_trans"), F.count(F.when(success, 1)).alias("success_trans"),
         F.sum(F.when(success, F.col("charged_amount"))).alias("success_amount"))
-    views = F.array(*[F.struct(*[F.lit(ALL).alias(c) if gone else F.col(c) for c, gone in zip(LABELS, mask)])
-                      for mask in product((False, True), repeat=len(LABELS))])
     sums = [F.sum(c).alias(c) for c in ("total_trans", "success_trans", "success_amount")]
-    copied = per.withColumn("_view", F.explode(views)).drop(*LABELS).select("*", "_view.*")
     keys = ["year", "month", *LABELS]
-    customers = copied.groupBy(*keys, "customer_id").agg(*sums)
-    return customers.groupBy(*keys).agg(*sums, F.count(F.when(F.col("success_trans") > 0, 1)).alias("customers"))
+
+    def view(gone: tuple[bool, ...]) -> DataFrame:
+        kept = ["year", "month", *[c for c, out in zip(LABELS, gone) if not out]]
+        cells = per.groupBy(*kept, "customer_id").agg(*sums).groupBy(*kept).agg(*sums, F.count(F.when(F.col("success_trans") > 0, 1)).alias("customers"))
+        return cells.withColumns({c: F.lit(ALL) for c, out in zip(LABELS, gone) if out}).select(
+            *keys, "total_trans", "success_trans", "success_amount", "customers")
+
+    return reduce(DataFrame.union, [view(gone) for gone in product((False, True), repeat=len(LABELS))])
 
 
 def write_cube(cube: DataFrame, path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from spendlens.jobs.activity import CUSTOMER_LIVE_STATE_SQL
 from spendlens.operators.following import next_match
 from spendlens.operators.ranking import group_previous, rank_tiers
 from spendlens.plans import activity, customers, dashboard, lapse, promotions, reliability, retail
+from spendlens.session import shuffles_for
 from spendlens.sources.wallet import DIM_SCHEMAS, FACT_SCHEMA
 from spendlens.streaming import customer_state
 from tests.oracle import assert_same
@@ -103,6 +104,17 @@ def test_cube_is_replaced_on_rerun(spark, tmp_path):
     assert rows["all", "all", "all"] == (3, 2, 5, 1) and rows["Withdraw", "android", "unknown"] == (1, 1, None, 1)
 
 
+def test_shuffles_grow_with_the_table(spark):
+    name = "spark.sql.shuffle.partitions"
+    own = spark.conf.get(name)
+    with shuffles_for(spark, 10):
+        assert spark.conf.get(name) == own
+    with pytest.raises(ZeroDivisionError), shuffles_for(spark, 240_000_001):
+        assert spark.conf.get(name) == "241"
+        1 / 0
+    assert spark.conf.get(name) == own
+
+
 @pytest.mark.parametrize("files_per_batch", [1, 3])
 def test_live_state_with_late_and_repeated_rows_and_a_restart(spark, tmp_path, files_per_batch):
     start, rows = dt.datetime(2020, 1, 1), []

@@ -13,7 +13,7 @@ around it get finer parity sketches, which let few pairs pass in vain: a second
 then every candidate pair between parts that are still unconnected is tested.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -218,31 +218,31 @@ def _pairs(keys: DataFrame, percent: int, every: bool, finer: int = 1) -> DataFr
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _only(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Leave out most texts whose `row` is not in `rows`, before they are shuffled."""
+def _only(rows: DataFrame) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """A filter that leaves out most texts whose `row` is not in `rows`, before they are shuffled."""
     row_hashes = lambda batch: [np.repeat(mix(batch.column(0).to_numpy().view(np.uint64)), 2)]
     bits = int(np.clip(np.ceil(np.log2(8 * rows.count() + 1)), sketch.LEAST_BITS, sketch.MOST_BITS))
-    bitmap = docs.sparkSession.sparkContext.broadcast(sketch.repeated_cells(rows, row_hashes, bits))
+    bitmap = rows.sparkSession.sparkContext.broadcast(sketch.repeated_cells(rows, row_hashes, bits))
 
-    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(sketch.may_repeat(bitmap.value, mix(batch.column("row").to_numpy().view(np.uint64)), bits)))
-
-    return docs.mapInArrow(wanted, "row long, text string")
+    return lambda batch: batch.filter(pa.array(sketch.may_repeat(bitmap.value, mix(batch.column("row").to_numpy().view(np.uint64)), bits)))
 
 
 def _finer(nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """`nodes` with parity sketches that are FINER times larger, made anew from the texts."""
+    """`nodes` with parity sketches that are FINER times larger, made anew from the texts.
+
+    Texts are chosen and sketched by the same Python worker; a second one a task would hold as much memory again.
+    """
+    wanted = _only(nodes.select("row"))
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(wanted, batches):
             for part in slices(batch.column("text")):
                 text, hashes = shingles(part, size)
                 count = len(part.offsets) - 1
                 parity = _parity(text, hashes, np.bincount(text, minlength=count), FINER)
                 yield pa.RecordBatch.from_arrays([batch.column("row").slice(part.first, count), parity], ["row", "parity"])
 
-    made = _only(docs, nodes.select("row")).mapInArrow(sketches, "row long, parity binary")
+    made = docs.mapInArrow(sketches, "row long, parity binary")
     return nodes.drop("parity").join(made, "row").dropDuplicates(["row"])
 
 
@@ -261,7 +261,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("row"))
-    sides = sides.join(_only(docs, sides.select("row")), "row")
+    wanted = _only(sides.select("row"))
+    sides = sides.join(docs.mapInArrow(lambda batches: map(wanted, batches), "row long, text string"), "row")
     both = sides.groupBy("a", "b").agg(F.collect_list(F.struct("row", "text")).alias("texts"))
     return both.mapInArrow(verify, "a long, b long")
 

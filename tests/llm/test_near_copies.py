@@ -6,7 +6,7 @@ import re
 import pytest
 
 from spendlens.llm.components import components
-from spendlens.llm.near_copies import group_near_copies
+from spendlens.llm.near_copies import _finer, group_near_copies
 
 
 def shingle_set(text, size=3):
@@ -52,6 +52,14 @@ def test_equals_brute_force(spark, percent):
     assert sorted(map(tuple, got)) == brute(docs, percent)
 
 
+def test_finer_sketches_take_one_python_worker(spark, capsys):
+    texts = spark.createDataFrame([(k, f"{k} b c d e") for k in range(20)], "row long, text string")
+    finer = _finer(texts.where("row < 5").selectExpr("row", "binary('') AS parity"), texts, 3)
+    assert sorted(r.row for r in finer.collect()) == list(range(5))
+    finer.explain("simple")
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("MapInArrow") == 1
+
+
 def test_empty_table(spark):
     assert group_near_copies(spark.createDataFrame([], "doc_id long, text string, n int, row int")).count() == 0
 

@@ -1,9 +1,8 @@
 """Groups documents whose sets of word shingles have a high Jaccard similarity.
 
-Candidates come from prefix filtering under several global orders of the shingles: two similar sets
-must share a shingle among the first of each under every order. All orders put common shingles last,
-by counts that a fixed-size table estimates, and break ties by a hash of their own. Pairs that meet
-under the first order must also meet under the others, have similar sizes, and have parity sketches
+Candidates come from prefix filtering under a global order of the shingles: two similar sets must share
+a shingle among the first of each. The order puts common shingles last, by counts that a fixed-size table
+estimates, and breaks ties by a hash. Pairs that meet must also have similar sizes, and parity sketches
 that differ in few bits; the number of differing bits never exceeds the number of differing shingles,
 so no similar pair is lost. What remains is verified on the texts.
 
@@ -37,8 +36,6 @@ from spendlens.llm.bytescan import (
 from spendlens.llm.components import Forest, components
 from spendlens.session import persist_table
 
-#: Orders beside the first, and bits of the bitmap that holds a document's prefix under each.
-MORE_ORDERS, ORDER_BITS = 2, 256
 LEAST_PARITY_BITS = 256
 #: How many times larger the parity sketches are that look again at documents around a failed pair.
 FINER = 4
@@ -81,7 +78,7 @@ def _parity(text: np.ndarray, hashes: np.ndarray, n: np.ndarray, finer: int = 1)
 
 
 def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """For each text: set size and hash, prefix under the first order, bitmaps for the others, parity sketch."""
+    """For each text: set size and hash, prefix, parity sketch."""
     counters = min(sketch.sketch_bits(docs, 6 * SHINGLES_PER_CELL), MOST_RARITY_BITS)
     counts = sketch.frequencies(docs.select("text"), sketch.of_texts(lambda part: shingles(part, size)[1]), counters)
     rarity = docs.sparkSession.sparkContext.broadcast(np.log2(counts + 1).astype(np.uint8))
@@ -96,24 +93,17 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 prefix = np.where(n > 0, n - -(-percent * n // 100) + 1, 0)
                 common = rarity.value[sketch.cells(hashes, counters)]
                 place = np.arange(len(text)) - starts[text]
-                firsts = []
-                for k in range(1 + MORE_ORDERS):
-                    order = np.lexsort((mix(hashes + np.uint64(k)), common, text))
-                    firsts.append(order[place < prefix[text]])
-                bitmap = np.zeros(count * MORE_ORDERS * ORDER_BITS, bool)
-                for k, first in enumerate(firsts[1:]):
-                    bitmap[(text[first] * MORE_ORDERS + k) * ORDER_BITS + (hashes[first] % np.uint64(ORDER_BITS)).astype(np.int64)] = True
+                first = np.lexsort((mix(hashes), common, text))[place < prefix[text]]
                 sums = [np.concatenate([[0], np.cumsum(mix(hashes ^ np.uint64(seed)))]).astype(np.uint64) for seed in (11, 12)]
                 total = [(s[starts + n] - s[starts]).view(np.int64) for s in sums]
-                tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(prefix)]).astype(np.int32)), pa.array(hashes[firsts[0]].view(np.int64)))
+                tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(prefix)]).astype(np.int32)), pa.array(hashes[first].view(np.int64)))
                 own = batch.slice(part.first, count)
                 yield pa.RecordBatch.from_arrays(
-                    [own.column("doc_id"), own.column("row"), pa.array(n), *map(pa.array, total), tokens,
-                     _binary(np.packbits(bitmap, bitorder="little"), np.full(count, MORE_ORDERS * ORDER_BITS // 8)), _parity(text, hashes, n)],
-                    ["doc_id", "row", "n", "sum1", "sum2", "tokens", "orders", "parity"],
+                    [own.column("doc_id"), own.column("row"), pa.array(n), *map(pa.array, total), tokens, _parity(text, hashes, n)],
+                    ["doc_id", "row", "n", "sum1", "sum2", "tokens", "parity"],
                 )
 
-    return docs.mapInArrow(profile, "doc_id long, row long, n long, sum1 long, sum2 long, tokens array<long>, orders binary, parity binary")
+    return docs.mapInArrow(profile, "doc_id long, row long, n long, sum1 long, sum2 long, tokens array<long>, parity binary")
 
 
 def _tokens(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -139,13 +129,11 @@ class _Nodes(NamedTuple):
     row: np.ndarray
     part: np.ndarray
     n: np.ndarray
-    orders: np.ndarray
     parity: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def _nodes(table: pa.Table, finer: int) -> _Nodes:
     n = table["n"].to_numpy()
-    orders = np.frombuffer(b"".join(table["orders"].to_pylist()), np.uint64).reshape(len(n), MORE_ORDERS, -1)
     level, sketches = _parity_bits(n, finer), table["parity"].to_pylist()
     parity = {}
     for size in np.unique(np.concatenate([level, np.maximum(level // 2, finer * LEAST_PARITY_BITS)])).tolist():
@@ -155,14 +143,13 @@ def _nodes(table: pa.Table, finer: int) -> _Nodes:
             where[i] = len(rows)
             rows.append(own if level[i] == size else own[: size // 64] ^ own[size // 64 :])
         parity[size] = where, np.array(rows, np.uint64).reshape(len(rows), size // 64)
-    return _Nodes(table["row"].to_numpy(), table["part"].to_numpy(), n, orders, parity)
+    return _Nodes(table["row"].to_numpy(), table["part"].to_numpy(), n, parity)
 
 
 def _close(nodes: _Nodes, a: np.ndarray, b: np.ndarray, percent: int, finer: int) -> tuple[np.ndarray, np.ndarray]:
     """Which pairs pass every filter, and in how many bits those differ."""
     small, large = np.minimum(nodes.n[a], nodes.n[b]), np.maximum(nodes.n[a], nodes.n[b])
     keep = np.flatnonzero((100 * small >= percent * large) & (nodes.part[a] != nodes.part[b]))
-    keep = keep[((nodes.orders[a[keep]] & nodes.orders[b[keep]]) != 0).any(2).all(1)]
     apart, level = np.zeros(len(keep), np.int64), _parity_bits(small[keep], finer)
     for size in np.unique(level).tolist():
         where, rows = nodes.parity[size]
@@ -278,7 +265,7 @@ def _groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
     profiles = persist_table(_profiles(docs, size, percent), "profiles")
     same = ["n", "sum1", "sum2"]
     sets = persist_table(profiles.where("n > 0").groupBy(same).agg(F.min("row").alias("row"), F.min("doc_id").alias("least")), "sets")
-    nodes = profiles.select("row", "n", "tokens", "orders", "parity").join(sets.select("row"), "row", "left_semi").dropDuplicates(["row"])
+    nodes = profiles.select("row", "n", "tokens", "parity").join(sets.select("row"), "row", "left_semi").dropDuplicates(["row"])
     nodes = persist_table(nodes, "nodes")
 
     total = nodes.agg(F.sum(F.size("tokens"))).first()[0] or 1
@@ -305,10 +292,10 @@ def _groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
             keep = np.flatnonzero(shared(batch))
             of = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())[keep]
             for k in range(0, len(keep), 8192):
-                rest = [batch.column(c).take(pa.array(of[k : k + 8192])) for c in ("row", "part", "n", "orders", "parity")]
-                yield pa.RecordBatch.from_arrays([pa.array(tokens[keep[k : k + 8192]]), *rest], ["token", "row", "part", "n", "orders", "parity"])
+                rest = [batch.column(c).take(pa.array(of[k : k + 8192])) for c in ("row", "part", "n", "parity")]
+                yield pa.RecordBatch.from_arrays([pa.array(tokens[keep[k : k + 8192]]), *rest], ["token", "row", "part", "n", "parity"])
 
-    schema = "token long, row long, part long, n long, orders binary, parity binary"
+    schema = "token long, row long, part long, n long, parity binary"
     texts = docs.select("row", "text")
     tree = persist_table(_pairs(nodes.withColumn("part", F.col("row")).mapInArrow(keys, schema), percent, False), "pairs")
     links = persist_table(_verified(tree, texts, size, percent), "links")

op12_collocations: add up equal phrases as plain strings

Symptom: Counting phrases takes most of the CPU time of op12_collocations, and more per GB on larger tables.
Evidence: Python workers spent four fifths of the counting step grouping phrases held as Arrow large strings, which Arrow groups about four times slower than strings.
Fix: Phrases are cast to strings before equal ones are added up.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 876 -> 944 s, shuffle 2.65 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 3.36 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 12448 -> 7921 s, shuffle 30.30 -> 29.96 GB, spill 12.37 -> 0.00 GB, read 26.64 -> 33.42 GB, longest task 175 -> 67 s, peak JVM execution memory of a task 1040 -> 973 MB; with hot keys, at 0.6 GB of input CPU 469 -> 409 s, shuffle 0.58 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.90 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -166,7 +166,10 @@ _COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", p
 
 
 def _added_up(found: Iterator[pa.Table], most: int) -> Iterator[pa.RecordBatch]:
-    """Add up `n` of equal sequences, as far as that leaves about `most` of them; otherwise they are passed on."""
+    """Add up `n` of equal sequences, as far as that leaves about `most` of them; otherwise they are passed on.
+
+    Arrow groups strings several times faster than the large strings that phrases are cut into.
+    """
     waiting, held = [], 0
 
     def add_up() -> pa.Table:
@@ -174,15 +177,15 @@ def _added_up(found: Iterator[pa.Table], most: int) -> Iterator[pa.RecordBatch]:
         return sums.rename_columns(["lang", "phrase", "words", "n"])
 
     for table in found:
-        waiting.append(table)
+        waiting.append(table.cast(_COUNTS))
         held += len(table)
         if held > most:
             waiting, held = [add_up()], 0
             if len(waiting[0]) > most:
-                yield from waiting[0].cast(_COUNTS).to_batches()
+                yield from waiting[0].to_batches()
                 waiting = []
     if waiting:
-        yield from add_up().cast(_COUNTS).to_batches()
+        yield from add_up().to_batches()
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:

@@ -65,3 +65,12 @@ def test_rare_sequences_are_passed_on_before_they_fill_a_task():
     assert batch.num_rows and len(taken) <= 16
     again = collocations._added_up(iter([pa.table({"lang": ["en"], "phrase": pa.array(["a"], pa.large_string()), "words": [1], "n": [2]})] * 9), 3)
     assert [b.to_pylist() for b in again] == [[{"lang": "en", "phrase": "a", "words": 1, "n": 18}]]
+
+
+def test_sequences_are_grouped_as_plain_strings(monkeypatch):
+    grouped, concat = [], pa.concat_tables
+    monkeypatch.setattr(pa, "concat_tables", lambda tables: grouped.append(concat(tables)) or grouped[-1])
+    found = [pa.table({"lang": ["en", "de"], "phrase": pa.array(["a b", ""], pa.large_string()), "words": [2, 1], "n": [k, 1]}) for k in (2, 3)]
+    rows = pa.Table.from_batches(collocations._added_up(iter(found), 9)).to_pylist()
+    assert rows == [{"lang": "en", "phrase": "a b", "words": 2, "n": 5}, {"lang": "de", "phrase": "", "words": 1, "n": 2}]
+    assert [t.schema.field("phrase").type for t in grouped] == [pa.string()]

op12_collocations: rule out rare long phrases before counting them as text

Symptom: The shuffle of op12_collocations grows faster than its input.
Evidence: On five times the documents, three-word phrases below the threshold sent eight times the rows, 16 of 49 million on 0.51 GB. Their word pairs are frequent, so the bitmap of words and pairs let them through.
Fix: Sequences of three words or more that consist of frequent pairs are now counted by hash first, in few bytes each, and only those that reach the threshold are counted as text.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 876 -> 944 s, shuffle 2.65 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 3.36 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 12448 -> 7921 s, shuffle 30.30 -> 29.96 GB, spill 12.37 -> 0.00 GB, read 26.64 -> 33.42 GB, longest task 175 -> 67 s, peak JVM execution memory of a task 1040 -> 973 MB; with hot keys, at 0.6 GB of input CPU 469 -> 409 s, shuffle 0.58 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.90 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -7,8 +7,10 @@ the dictionary, weighted by these. A sequence belongs to the chunk in whose own
 that a chunk shares with the next one only complete it, so nothing is counted twice.
 
 Most sequences are rare. A first pass counts hashes of words and word pairs, in few bytes each, and keeps
-a bitmap of those that reach the threshold. Only sequences made of them are then counted as text, which
-is exact: a shared bit can let a rare sequence through, but never hide a frequent one.
+a bitmap of those that reach the threshold. A second pass does the same for longer sequences made of them,
+since the larger a corpus, the more of these are rare although their pairs are not. Only what the bitmap
+holds is then counted as text, which is exact: a shared bit can let a rare sequence through, but never hide
+a frequent one.
 """
 
 from collections.abc import Iterator
@@ -17,6 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -100,8 +103,22 @@ def _sequences(batch: pa.RecordBatch, part: TextSlice, longest: int) -> _Sequenc
     return _Sequences(starts, ends, row, column("frequency"), prefix_sums(word_hashes(part.data, starts, ends)), at)
 
 
-def _frequent(chunks: DataFrame, least: int, buckets: int) -> np.ndarray:
-    """Packed bitmap of the hashes of words and word pairs that occur at least `least` times (up to 255)."""
+def _holds(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    cell = hashes >> np.uint64(64 - BITMAP_BITS)
+    return (bitmap[(cell >> np.uint64(3)).astype(np.int64)] >> (7 - (cell & np.uint64(7))).astype(np.uint8)) & 1 == 1
+
+
+def _possible(s: _Sequences, bitmap: np.ndarray) -> list[np.ndarray]:
+    """For each length, the words at which a sequence starts whose words and pairs are in the bitmap."""
+    word, pair = (_holds(bitmap, range_hashes(s.hashes, at, at + k + 1)) for k, at in enumerate((np.arange(len(s.starts)), np.arange(len(s.starts) - 1))))
+    return [first[word[first] if size == 1 else np.logical_and.reduce([pair[first + k] for k in range(size - 1)])] for size, first in enumerate(s.at, 1)]
+
+
+def _frequent(chunks: DataFrame, sizes: range, least: int, buckets: int, known: Broadcast | None = None) -> np.ndarray:
+    """Packed bitmap of the hashes of sequences of `sizes` words that occur at least `least` times (up to 255).
+
+    With a bitmap of frequent words and pairs, `known`, only sequences made of these are counted.
+    """
     shift = np.uint64(64 - (buckets.bit_length() - 1))
 
     def add_up(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,9 +142,11 @@ def _frequent(chunks: DataFrame, least: int, buckets: int) -> np.ndarray:
 
         for batch in batches:
             for part in slices(batch.column("chunk")):
-                s = _sequences(batch, part, 2)
-                for k, at in enumerate(s.at):
-                    waiting.append((range_hashes(s.hashes, at, at + k + 1), np.minimum(s.weight[at], least).astype(np.uint8)))
+                s = _sequences(batch, part, sizes[-1])
+                starts = _possible(s, known.value) if known else s.at
+                for size in sizes:
+                    at = starts[size - 1]
+                    waiting.append((range_hashes(s.hashes, at, at + size), np.minimum(s.weight[at], least).astype(np.uint8)))
                     held += len(at)
                 if held > 4 * GATHERED:
                     yield from settle()
@@ -198,20 +217,21 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     total = chunks.agg(F.sum(F.octet_length("chunk"))).first()[0] or 0
     # A bucket holds the hashes of some 4 MB of text.
     buckets = 1 << int(np.clip(np.ceil(np.log2(max(total, 1) / (1 << 22))), 6, 20))
-    bitmap = docs.sparkSession.sparkContext.broadcast(_frequent(chunks, min(least, 255), buckets))
-
-    def is_frequent(hashes: np.ndarray) -> np.ndarray:
-        cell = hashes >> np.uint64(64 - BITMAP_BITS)
-        return (bitmap.value[(cell >> np.uint64(3)).astype(np.int64)] >> (7 - (cell & np.uint64(7))).astype(np.uint8)) & 1 == 1
+    share = docs.sparkSession.sparkContext.broadcast
+    bitmap = share(_frequent(chunks, range(1, 3), min(least, 255), buckets))
+    if longest > 2:
+        pairs = bitmap
+        bitmap = share(pairs.value | _frequent(chunks, range(3, longest + 1), min(least, 255), buckets, pairs))
+        pairs.destroy()
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
             for part in slices(batch.column("chunk")):
                 s = _sequences(batch, part, longest)
                 lang = batch.column("lang").slice(part.first, len(part.offsets) - 1).dictionary_encode()
-                word, pair = (is_frequent(range_hashes(s.hashes, at, at + k + 1)) for k, at in enumerate((np.arange(len(s.starts)), np.arange(len(s.starts) - 1))))
-                for size, first in enumerate(s.at, 1):
-                    first = first[word[first] if size == 1 else np.logical_and.reduce([pair[first + k] for k in range(size - 1)])]
+                for size, first in enumerate(_possible(s, bitmap.value), 1):
+                    if size > 2:
+                        first = first[_holds(bitmap.value, range_hashes(s.hashes, first, first + size))]
                     last = first + size - 1
                     length = s.ends[last] - s.starts[first]
                     offsets = np.concatenate([[0], np.cumsum(length)])

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -74,3 +75,11 @@ def test_sequences_are_grouped_as_plain_strings(monkeypatch):
     rows = pa.Table.from_batches(collocations._added_up(iter(found), 9)).to_pylist()
     assert rows == [{"lang": "en", "phrase": "a b", "words": 2, "n": 5}, {"lang": "de", "phrase": "", "words": 1, "n": 2}]
     assert [t.schema.field("phrase").type for t in grouped] == [pa.string()]
+
+
+def test_rare_sequences_of_frequent_pairs_are_ruled_out(spark):
+    docs = [("en", t) for t in ["a b, b c"] * 10 + ["a b c"] * 9 + ["d e f"] * 10]
+    chunks = collocations._dictionary(spark.createDataFrame(docs, "lang string, text string"), 3)
+    pairs = collocations._frequent(chunks, range(1, 3), 10, 64)
+    longer = collocations._frequent(chunks, range(3, 4), 10, 64, spark.sparkContext.broadcast(pairs))
+    assert [int(np.unpackbits(x).sum()) for x in (pairs, longer)] == [10, 1]

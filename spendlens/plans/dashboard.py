wallet_monthly_cube: shuffle each customer's month once for all subtotals

Symptom: wallet_monthly_cube shuffles about nine times what it reads.
Evidence: Seven of the eight combinations of labels shuffled all customers again to count them, 448 of 710 MB written, and each read the whole table of customers from the shuffle first.
Fix: A customer's month is brought into one task. There the first successful row of each combination counts the customer, so that counts add up and all subtotals come from one small table.
Effect: at 1 GB of input CPU 1469 -> 735 s, shuffle 7.53 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5424 -> 3126 s, shuffle 46.70 -> 22.56 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 6.43 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1017 -> 754 s, shuffle 6.54 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 from itertools import product
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from spendlens.operators.star import lookup, one_spelling
@@ -20,9 +22,9 @@ def wallet_monthly_cube(tx: DataFrame, scenario: DataFrame, platform: DataFrame,
     """Rows, successes, successful amount and successful customers per month and combination of labels.
 
     Each label may also be ``all``. Distinct customers cannot be added up, so rows are first reduced to one
-    per month, labels and customer. Each of the eight combinations reduces these again to one per customer, and
-    only then are customers counted. Every combination has tasks of its own, so that none holds eight copies
-    of its rows. A busy customer is small from the first step on.
+    per month, labels and customer. For each of the eight combinations, only the first of a customer's
+    successful rows with the same labels then counts the customer. These counts add up like the other
+    measures, so that all subtotals come from one small table. A busy customer is small from the first step on.
     """
     rows = distinct_rows(tx.select("transaction_id", "customer_id", "scenario_id", "platform_id", "payment_channel_id",
                                    "status_id", "charged_amount", "transaction_time"), unique)
@@ -34,16 +36,24 @@ def wallet_monthly_cube(tx: DataFrame, scenario: DataFrame, platform: DataFrame,
     per = rows.groupBy(*month, *[F.coalesce(c, F.lit(UNKNOWN)).alias(c) for c in LABELS], "customer_id").agg(
         F.count(F.lit(1)).alias("total_trans"), F.count(F.when(success, 1)).alias("success_trans"),
         F.sum(F.when(success, F.col("charged_amount"))).alias("success_amount"))
-    sums = [F.sum(c).alias(c) for c in ("total_trans", "success_trans", "success_amount")]
-    keys = ["year", "month", *LABELS]
-
-    def view(gone: tuple[bool, ...]) -> DataFrame:
-        kept = ["year", "month", *[c for c, out in zip(LABELS, gone) if not out]]
-        cells = per.groupBy(*kept, "customer_id").agg(*sums).groupBy(*kept).agg(*sums, F.count(F.when(F.col("success_trans") > 0, 1)).alias("customers"))
-        return cells.withColumns({c: F.lit(ALL) for c, out in zip(LABELS, gone) if out}).select(
-            *keys, "total_trans", "success_trans", "success_amount", "customers")
-
-    return reduce(DataFrame.union, [view(gone) for gone in product((False, True), repeat=len(LABELS))])
+    # A customer has at most one row per combination of labels here. Looking back over these takes one sort;
+    # they are brought together first, so that the structs below are not shuffled.
+    per = per.repartition("customer_id", "year", "month").withColumn("_success", F.col("success_trans") > 0)
+    earlier = W.partitionBy("customer_id", "year", "month", "_success").orderBy(*LABELS).rowsBetween(W.unboundedPreceding, -1)
+    per = per.withColumn("_earlier", F.collect_list(F.struct(*LABELS)).over(earlier))
+
+    def is_first(kept: list[str]) -> Column:
+        same = lambda row: reduce(and_, [row[c] == F.col(c) for c in kept], F.lit(True))
+        return F.col("_success") & ~F.exists("_earlier", same)
+
+    views = [[c for c, out in zip(LABELS, gone) if not out] for gone in product((False, True), repeat=len(LABELS))]
+    measures = ["total_trans", "success_trans", "success_amount"]
+    cells = per.groupBy("year", "month", *LABELS).agg(
+        *[F.sum(c).alias(c) for c in measures], *[F.count_if(is_first(kept)).alias(f"_customers_{i}") for i, kept in enumerate(views)])
+    customers = [F.when(F.grouping_id() == i, F.sum(f"_customers_{i}")) for i in range(len(views))]
+    cube = cells.groupingSets([["year", "month", *kept] for kept in views], "year", "month", *LABELS).agg(
+        *[F.sum(c).alias(c) for c in measures], F.coalesce(*customers).alias("customers"))
+    return cube.withColumns({c: F.coalesce(c, F.lit(ALL)) for c in LABELS})
 
 
 def write_cube(cube: DataFrame, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import Window as W
@@ -104,6 +105,21 @@ def test_cube_is_replaced_on_rerun(spark, tmp_path):
     assert rows["all", "all", "all"] == (3, 2, 5, 1) and rows["Withdraw", "android", "unknown"] == (1, 1, None, 1)
 
 
+def test_cube_shuffles_customers_once_for_all_subtotals(spark):
+    platform, channel = (spark.createDataFrame([], DIM_SCHEMAS[name]) for name in ("dim_platform", "dim_payment_channel"))
+    cube = dashboard.wallet_monthly_cube(tx(spark, [(1, "SC01", 1, 5, "2019-01-01 10:00:00")]), dims_of(spark)[0], platform, channel, unique=True)
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(.*customer_id", plan)) == 2
+
+
+def test_cube_counts_a_customer_once_in_each_subtotal(spark):
+    platform, channel = (spark.createDataFrame([], DIM_SCHEMAS[name]) for name in ("dim_platform", "dim_payment_channel"))
+    df = tx(spark, [(c, scenario, status, 5, f"2019-01-0{day} 10:00:00") for day, (c, scenario, status) in enumerate(
+        [(1, "SC01", 1), (1, "SC17", 1), (1, "SC01", 1), (2, "SC17", -9), (2, "SC01", 1), (None, "SC01", 1), (None, "SC17", 1), (3, "SC17", -9)], 1)])
+    rows = dashboard.wallet_monthly_cube(df.union(df), dims_of(spark)[0], platform, channel).filter("payment_platform = 'all' AND payment_method = 'all'").collect()
+    assert {r["transaction_type"]: (r["total_trans"], r["customers"]) for r in rows} == {"all": (8, 3), "Payment": (4, 3), "Withdraw": (4, 2)}
+
+
 def test_shuffles_grow_with_the_table(spark):
     name = "spark.sql.shuffle.partitions"
     own = spark.conf.get(name)

customer_live_state: merge customers once per batch, and read only what they need

Symptom: customer_live_state repeats the same work within a batch.
Evidence: Each batch merged old and new customers twice, once to find open failures and once to write the state, and so also read the customer table before it twice. Repeats were removed on all nine columns, of which five are used.
Fix: Merged customers are kept until the batch is written, and unused columns are dropped before repeats are removed.
Effect: at 1 GB of input CPU 789 -> 771 s, shuffle 3.35 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 6.90 -> 4.77 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 570 -> 369 MB; at 6 GB of input CPU 2848 -> 2180 s, shuffle 20.06 -> 12.90 GB, spill 0.00 -> 0.00 GB, read 41.34 -> 28.53 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 921 -> 743 s, shuffle 3.06 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 6.86 -> 4.73 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 570 -> 369 MB.

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendlens.sources.wallet import FACT_REQUIRED, FACT_SCHEMA
+from spendlens.sources.wallet import FACT_REQUIRED, FACT_SCHEMA, distinct_rows
 
 _IDS = "transaction_id long, batch int, month date"
 _OPEN = "customer_id long, transaction_time timestamp_ntz, transaction_id long"
@@ -39,7 +39,8 @@ def _before(spark: SparkSession, root: str, table: str, schema: str, batch_id: i
 def _unseen(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
     """The complete rows of the batch, each once, that no earlier batch counted."""
     spark = batch.sparkSession
-    rows = batch.dropna(subset=FACT_REQUIRED).distinct().withColumn("month", F.trunc(F.to_date("transaction_time"), "month"))
+    rows = distinct_rows(batch.dropna(subset=FACT_REQUIRED).select(*FACT_REQUIRED, "charged_amount"))
+    rows = rows.withColumn("month", F.trunc(F.to_date("transaction_time"), "month"))
     if batch_id == 0:
         return rows
     months = rows.select("month").distinct()
@@ -51,6 +52,7 @@ def update_state(batch: DataFrame, batch_id: int, root: str) -> None:
     """Bring the tables under ``root`` from batch ``batch_id - 1`` to ``batch_id``."""
     spark = batch.sparkSession
     fresh = _unseen(batch, batch_id, root).persist()
+    customers = None
     try:
         fresh.select("transaction_id", "month").write.mode("overwrite").partitionBy("month").parquet(f"{root}/ids/batch={batch_id}")
         success = F.col("status_id") == 1
@@ -61,7 +63,7 @@ def update_state(batch: DataFrame, batch_id: int, root: str) -> None:
         old = _before(spark, root, "customers", _CUSTOMERS, batch_id).drop("failed_since_success")
         customers = old.unionByName(new).groupBy("customer_id").agg(
             F.max("last").alias("last"), F.max("success").alias("success"), F.sum("success_trans").alias("success_trans"),
-            F.sum("success_amount").alias("success_amount"))
+            F.sum("success_amount").alias("success_amount")).persist()
 
         failures = fresh.filter(~success).select("customer_id", "transaction_time", "transaction_id")
         failures = _before(spark, root, "open", _OPEN, batch_id).unionByName(failures)
@@ -75,6 +77,8 @@ def update_state(batch: DataFrame, batch_id: int, root: str) -> None:
         state.write.mode("overwrite").parquet(f"{root}/customers/batch={batch_id}")
         spark.range(1).write.mode("overwrite").parquet(f"{root}/done/batch={batch_id}")
     finally:
+        if customers is not None:
+            customers.unpersist()
         fresh.unpersist()
 
 

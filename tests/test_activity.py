@@ -151,6 +151,23 @@ def test_live_state_with_late_and_repeated_rows_and_a_restart(spark, tmp_path, f
     assert_same(customer_state.read_state(spark, root), str(tmp_path), sql)
 
 
+def test_live_state_reads_the_customers_before_once(spark, tmp_path, monkeypatch):
+    read, before = spark.sparkContext.accumulator(0), customer_state._before
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(customer_state, "_before", lambda spark, root, table, schema, batch_id: (
+        before(spark, root, table, schema, batch_id).mapInArrow(counted, schema) if table == "customers" else before(spark, root, table, schema, batch_id)))
+    for batch_id, day in enumerate((1, 2)):
+        batch = tx(spark, [(c, "SC01", status, 5, f"2020-01-0{day} 10:00:00") for c in range(9) for status in (1, -9)])
+        customer_state.update_state(batch.union(batch), batch_id, str(tmp_path))
+    assert read.value == 9
+    assert {tuple(r)[4:] for r in customer_state.read_state(spark, str(tmp_path)).collect()} == {(2, 10, 1)}
+
+
 def test_products_of_an_order_cut_into_blocks(spark):
     orders = {1: range(1, 41), 2: [1, 2, 2], 3: [3]}
     lines = spark.createDataFrame([(o, p) for o, ps in orders.items() for p in ps], "SalesOrderID long, ProductID long")
